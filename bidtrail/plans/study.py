@@ -14,7 +14,7 @@ from bidtrail.plans import tables
 from bidtrail.session import concurrently
 from bidtrail.settings import PILOT, Settings
 from bidtrail.sources.parquet import SourceTables
-from bidtrail.sources.scratch import materialize, scratch_path
+from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 
 
@@ -60,7 +60,7 @@ class Study:
     ) -> None:
         self.spark = spark
         self.sources = source if isinstance(source, Mapping) else SourceTables(spark, source)
-        self.warehouse = Warehouse(spark, destination or scratch_path(spark, "tables"))
+        self.warehouse = Warehouse(spark, destination)
         self.settings = settings
 
     def store(self, result: Step, rows: DataFrame | None = None, **notes: Any) -> DataFrame:

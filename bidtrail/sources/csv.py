@@ -1,4 +1,4 @@
-"""CSV at the edges: extracts handed from one system to the next, and the hand-kept house list."""
+"""CSV at the edges: extracts handed from one system to the next, and files that are kept by hand."""
 
 from __future__ import annotations
 
@@ -49,6 +49,12 @@ def read_house_list(spark: SparkSession, path: str, line_end: str = "\r\n") -> D
     return reader.csv(path, multiLine=True, lineSep=line_end, nullValue="", mode="FAILFAST")
 
 
+def read_text_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Read a hand-made upload of prices and fees per lot, leaving the money columns as the text they are."""
+    schema = "lot_id BIGINT, hammer_price STRING, opening_price STRING, buyers_premium STRING, commission STRING"
+    return spark.read.schema(schema).options(**_DIALECT).csv(path, mode="FAILFAST", enforceSchema=False)
+
+
 def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})

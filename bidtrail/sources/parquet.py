@@ -11,11 +11,15 @@ from bidtrail.sources.schemas import SCHEMAS
 
 
 class SourceTables(Mapping[str, DataFrame]):
-    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    When a table is read as a stream, one micro-batch takes at most ``files_per_batch`` of its files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -26,11 +30,11 @@ class SourceTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files in order of arrival, at most ``files_per_batch`` of them in one micro-batch."""
+    def stream(self, name: str) -> DataFrame:
+        """The table's files as a stream, in order of arrival."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A file stream takes a plain path for a folder; as a glob the path may also name a single file.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         return reader.parquet(f"{folder}/{{{name}.parquet}}")

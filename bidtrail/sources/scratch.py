@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,14 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).create_temporary_subfolder("bidtrail")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).create_temporary_subfolder("bidtrail") + f"/{purpose}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

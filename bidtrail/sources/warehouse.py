@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidtrail.sources.files import Folder
+from bidtrail.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,11 @@ class Manifest:
 
 
 class Warehouse:
-    """The stored tables under one destination folder."""
+    """The stored tables under one folder. Without a ``root`` they last only as long as the application."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = str(root or scratch_path(spark, "tables")).rstrip("/")
         self._files = Folder(spark, self.root)
 
     def manifest(self, table: Table) -> Manifest | None:
