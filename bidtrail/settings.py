@@ -62,8 +62,8 @@ class Settings:
             raise ValueError("period_start must lie before period_end")
         if self.lookback_months < 0 or self.match_tolerance_seconds < 0:
             raise ValueError("lookback_months and match_tolerance_seconds must not be negative")
-        if not 0 < self.tier_percentiles[0] <= self.tier_percentiles[1] < 100:
-            raise ValueError("tier_percentiles must be ascending and lie between 0 and 100")
+        if len(self.tier_percentiles) != 2 or not 0 < self.tier_percentiles[0] <= self.tier_percentiles[1] < 100:
+            raise ValueError("tier_percentiles must be two ascending numbers between 0 and 100")
         for month in self.excluded_months:
             first_day_of(month)
 

@@ -8,11 +8,12 @@ from pyspark.sql.types import StringType, StructType
 
 from bidtrail.sources.schemas import SCHEMAS
 
-# UTF-8 with a header and doubled quotes. Spark would otherwise trim values as it writes them.
+# UTF-8 with a header and doubled quotes. By default Spark trims values, and drops NUL next to a quote.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,11 +41,14 @@ def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return _rewrite_text(rows, r"\A\\(\\+N)\z", "$1")
 
 
-def read_house_list(spark: SparkSession, path: str, line_end: str = "\r\n") -> DataFrame:
+def read_house_list(spark: SparkSession, path: str) -> DataFrame:
     """Read the spreadsheet export that lists the auction houses.
 
     Its header is typed by hand, so columns are taken by position. Empty fields are null.
     """
+    # Spark can detect the line end itself, but then also rewrites the line breaks inside quoted values.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     reader = spark.read.schema(SCHEMAS["houses"]).options(**_DIALECT)
     return reader.csv(path, multiLine=True, lineSep=line_end, nullValue="", mode="FAILFAST")
 

@@ -18,11 +18,12 @@ class SourceTables(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        # Spark reads every path as a glob.
+        self._folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder).rstrip("/"))
         self.files_per_batch = files_per_batch
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -35,6 +36,5 @@ class SourceTables(Mapping[str, DataFrame]):
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream takes a plain path for a folder; as a glob the path may also name a single file.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        # A file stream takes a plain path for a folder; in braces it may also name a single file.
+        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")

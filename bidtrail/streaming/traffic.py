@@ -17,9 +17,9 @@ from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 from bidtrail.streaming.runner import catch_up, checkpoint_folder
 
-ALLOWED_DELAY = "48 hours"
+ALLOWED_DELAY_HOURS = 48
 # A day more than the allowed delay, for loads that land slightly out of order.
-WATERMARK_DELAY = "72 hours"
+WATERMARK_DELAY = f"{ALLOWED_DELAY_HOURS + 24} hours"
 VISIT_GAP = "30 minutes"
 BURST_WINDOW, BURST_SLIDE, BURST_CLICKS = "10 minutes", "5 minutes", 30
 
@@ -33,7 +33,9 @@ BURST_ALERTS = Table("burst_alerts", "Each burst once, as it stood when it was f
 
 def is_on_time() -> Column:
     """Whether the row was loaded after it happened, and no more than the allowed delay later."""
-    return F.expr(f"loaded_at BETWEEN ts AND ts + INTERVAL {ALLOWED_DELAY}")
+    # Adding an interval instead would count days by the session's zone, which may have 23 or 25 hours.
+    delay = F.unix_micros("loaded_at") - F.unix_micros("ts")
+    return delay.between(0, ALLOWED_DELAY_HOURS * 3_600 * 1_000_000)
 
 
 def keep_hourly_traffic(warehouse: Warehouse, clicks: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
