@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _ORIGIN = r"\A[A-Za-z][A-Za-z0-9+.-]*+://[^/]*+"
+_FINAL_DIGITS = r"(?<![0-9])[0-9]++\z"
 _LAST_DIGITS = r"(?<![0-9])[0-9]++(?=[^0-9]*+\z)"
 _LOT_PARAMETER = r"(?s)\A[^?]*+\?(?:.*?&)??lot=([0-9]++)(?:&|\z)"
 
@@ -34,14 +35,17 @@ def without_query(url: Column | str) -> Column:
     return F.substring_index(url, "?", 1)
 
 
-def url_lot_id(url: Column | str, pattern: str) -> Column:
-    """The lot id of a tracked page: the digits that ``pattern`` finds before the query."""
-    return F.regexp_substr(without_query(url), F.lit(pattern)).try_cast("bigint")
+def url_lot_id(url: Column | str, pattern: str | None = None) -> Column:
+    """The lot id of a tracked page: the number that ends its path, or else the first group of a house's ``pattern``."""
+    if pattern:
+        return parse_integer(F.regexp_extract(url, pattern, 1))
+    # Searching only the last segment takes less than half the time, on the largest table.
+    return F.regexp_substr(_last_segment(without_query(url)), F.lit(_FINAL_DIGITS)).try_cast("bigint")
 
 
-def listing_lot_id(url: Column | str) -> Column:
-    """The lot id of a catalogue URL, which must be its whole last segment."""
-    return parse_integer(F.substring_index(url, "/", -1))
+def listing_lot_id(url: Column | str, pattern: str | None = None) -> Column:
+    """The lot id of a catalogue URL: its whole last segment, or else the first group of a house's ``pattern``."""
+    return url_lot_id(url, pattern) if pattern else parse_integer(_last_segment(url))
 
 
 def any_house_lot_id(url: Column | str) -> Column:
@@ -55,3 +59,7 @@ def any_house_lot_id(url: Column | str) -> Column:
 def url_shape(url: Column | str) -> Column:
     """The URL's format: no query, and ``{n}`` in place of each number."""
     return F.regexp_replace(without_query(url), "[0-9]+", "{n}")
+
+
+def _last_segment(url: Column | str) -> Column:
+    return F.substring_index(url, "/", -1)

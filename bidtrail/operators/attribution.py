@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import is_partner
-from bidtrail.operators.keyed import lookup
+from bidtrail.operators.keyed import lookup, stack
 from bidtrail.settings import Settings
 
 
@@ -50,13 +50,18 @@ def attribute_first_touch(bids: DataFrame, settings: Settings) -> DataFrame:
 
     Other bids keep their own source. The label does not carry over to the bidder's other lots.
     """
+    from_partner = is_partner("source", settings)
     referred = (
         bids.groupBy("lot_id", "user_id")
-        .agg(F.min(F.struct("ts", "amount", "source"))["source"].alias("first_touch"))
-        .where(is_partner("first_touch", settings))
+        .agg(
+            F.expr("min(struct(ts, amount, source)).source AS first_touch"),
+            F.bool_and(from_partner).alias("is_all_partner"),
+        )
+        .where(is_partner("first_touch", settings) & ~F.col("is_all_partner"))
     )
+    may_change = ~from_partner & F.col("user_id").isNotNull()
     return (
-        lookup(bids, referred, ["lot_id", "user_id"])
+        stack(bids.where(~may_change), lookup(bids.where(may_change), referred, ["lot_id", "user_id"]))
         .withColumn("user_source", F.coalesce("first_touch", "source"))
-        .drop("first_touch")
+        .drop("first_touch", "is_all_partner")
     )

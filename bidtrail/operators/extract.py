@@ -63,22 +63,16 @@ def extract_placed_bids(event_log: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def label_lot_ids(bids: DataFrame) -> DataFrame:
-    """The lot that each program's label stands for: the lowest id seen with it."""
-    identified = bids.where("label IS NOT NULL")
-    return identified.groupBy("program_id", "label").agg(F.min("lot_id").alias("label_lot_id"))
-
-
 def backfill_lot_ids(bids: DataFrame) -> DataFrame:
-    """Give bids placed away from the lot's page, whose URL has no id, the lot that their label stands for.
+    """Give bids placed away from the lot's page, whose URL has no id, the lowest id seen with their label.
 
-    A null label is never filled, because that would put the bid on an unrelated lot.
+    A null label is never filled, because that would put the bid on an unrelated lot. Bids that have an id, which
+    is nearly all, are not shuffled.
     """
-    return (
-        lookup(bids, label_lot_ids(bids), ["program_id", "label"])
-        .withColumn("lot_id", F.coalesce("lot_id", "label_lot_id"))
-        .drop("label_lot_id")
-    )
+    label = ["program_id", "label"]
+    lowest_ids = bids.groupBy(label).agg(F.min("lot_id").alias("lot_id"))
+    filled = lookup(bids.where("lot_id IS NULL").drop("lot_id"), lowest_ids, label)
+    return bids.where("lot_id IS NOT NULL").unionByName(filled)
 
 
 def extract_tracked_bids(event_log: DataFrame, settings: Settings) -> DataFrame:
@@ -102,7 +96,7 @@ def extract_listings(
             "store",
             "listing_id",
             "title",
-            listing_lot_id("url").alias("lot_id"),
+            listing_lot_id("url", settings.lot_id_pattern).alias("lot_id"),
             "url",
             "house_id",
             "category_id",

@@ -1,6 +1,7 @@
 """The funnel from clicks to revenue: sixteen metrics per traffic source.
 
-Every metric is computed per ``period``: all report months together, or each month on its own.
+Every metric is computed per ``period``: all report months together, or each month on its own. Users and lots are
+first reduced to one row per period and source, after which every metric but the two averages is a plain sum.
 """
 
 from __future__ import annotations
@@ -8,21 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidtrail.functions.numbers import money_total, rounded_ratio, total
+from bidtrail.functions.numbers import exact_money, rounded_ratio, total
 from bidtrail.functions.terms import TOTAL, is_partner, is_win, shown_source
 from bidtrail.functions.times import month_of
 from bidtrail.operators.keyed import stack
 from bidtrail.settings import Settings
 
-METRICS = [
-    "clicks",
-    "total_items_with_bids",
-    "registered",
-    "bidders",
-    "bid",
-    "unique_underbidders",
-    "avg_bids_per_user",
-    "users_bid_more_than_one_lot",
+BIDDER_METRICS = ["bidders", "bid", "unique_underbidders", "avg_bids_per_user", "users_bid_more_than_one_lot"]
+WINNER_METRICS = [
     "winners",
     "total_winning_lots",
     "total_winning_value",
@@ -32,70 +26,45 @@ METRICS = [
     "total_commission",
     "uplift",
 ]
-BIDDER_METRICS = METRICS[METRICS.index("bidders") : METRICS.index("winners")]
-WINNER_METRICS = METRICS[METRICS.index("winners") :]
+METRICS = ["clicks", "total_items_with_bids", "registered", *BIDDER_METRICS, *WINNER_METRICS]
 HEADLINE_METRICS = ["clicks", "registered", "bidders", "winners", "total_winning_value"]
 
 _FEES = ["buyers_premium", "commission", "total_commission"]
-_AVERAGES = ["avg_bids_per_user", "avg_winning_lots_per_user"]
 _NOT_BY_SOURCE = ["clicks", "total_items_with_bids"]
 _SHARED_OF_TOTAL = ["registered", "bidders", "bid", "winners", "total_winning_lots", "total_winning_value"]
 _SHARED_OF_CLICKS = ["registered", "bidders", "winners"]
 _GROUP = ["period", "user_source"]
 
 
-def bidder_stats(
-    attributed_bids: DataFrame, outcomes: DataFrame, settings: Settings, *, monthly: bool = False
-) -> DataFrame:
-    """Bidding metrics per period and source.
+def bidder_stats(attributed_bids: DataFrame, outcomes: DataFrame, settings: Settings) -> DataFrame:
+    """Bidding metrics of the report months per source.
 
-    A user counts under every source they bid from. An underbidder won nothing in the period, under any source.
+    A user counts under every source they bid from. An underbidder won nothing in those months, under any source.
     """
-    users = (
-        _in_periods(attributed_bids, settings, monthly)
-        .groupBy(*_GROUP, "user_id")
-        .agg(F.expr("count(*) AS bids"), F.expr("min(lot_id) <> max(lot_id) AS on_several_lots"))
-    )
-    buyers = _in_periods(outcomes, settings, monthly).where(is_win()).select("period", "user_id").distinct()
+    activity = _in_periods(stack(_bids(attributed_bids), _wins(outcomes)), settings)
     return (
-        users.join(buyers.withColumn("has_won", F.lit(True)), ["period", "user_id"], "left")
-        .groupBy(*_GROUP)
-        .agg(
-            F.expr("count(user_id) AS bidders"),
-            F.expr("sum(bids) AS bid"),
-            F.expr("count(user_id) FILTER (WHERE has_won IS NULL) AS unique_underbidders"),
-            F.expr("count(user_id) FILTER (WHERE on_several_lots) AS users_bid_more_than_one_lot"),
-        )
+        _user_measures(activity)
+        .where("bid > 0")
+        .groupBy("user_source")
+        .agg(*_sums(BIDDER_METRICS))
         .withColumn("avg_bids_per_user", F.zeroifnull(_bids_per_user()))
-        .select(*_GROUP, *BIDDER_METRICS)
+        .select("user_source", *BIDDER_METRICS)
     )
 
 
-def winner_stats(
-    outcomes: DataFrame, uplift: DataFrame, settings: Settings, *, monthly: bool = False
-) -> DataFrame:
-    """Winning metrics per period and source, also for sources that only lost.
+def winner_stats(outcomes: DataFrame, uplift: DataFrame, settings: Settings) -> DataFrame:
+    """Winning metrics of the report months per source, also for sources that only lost.
 
     A lot with several wins adds its price and fees once per win. Uplift counts for the winner's source.
     """
-    amounts = ["user_id", "lot_id", "hammer_price", *_FEES]
-    won = is_win()
-    wins = (
-        _in_periods(outcomes, settings, monthly)
-        .select(*_GROUP, *[F.when(won, F.col(name)).alias(name) for name in amounts])
-        .groupBy(*_GROUP)
-        .agg(
-            F.count_distinct("user_id").alias("winners"),
-            F.count_distinct("lot_id").alias("total_winning_lots"),
-            total("hammer_price").alias("total_winning_value"),
-            *[money_total(fee) for fee in _FEES],
-        )
-    )
-    uplifts = _in_periods(uplift, settings, monthly).groupBy(*_GROUP).agg(F.sum("uplift").alias("uplift"))
+    wins = _in_periods(_wins(outcomes), settings)
+    others = stack(outcomes.select("month", "user_source"), uplift.select("month", "user_source", "uplift"))
     return (
-        wins.join(uplifts, _GROUP, "left")
-        .withColumns({"avg_winning_lots_per_user": _lots_per_winner(), "uplift": F.zeroifnull("uplift")})
-        .select(*_GROUP, *WINNER_METRICS)
+        stack(_user_measures(wins), _lot_measures(wins), _in_periods(others, settings))
+        .groupBy("user_source")
+        .agg(*_sums(WINNER_METRICS))
+        .withColumn("avg_winning_lots_per_user", _lots_per_winner())
+        .select("user_source", *WINNER_METRICS)
     )
 
 
@@ -114,28 +83,24 @@ def funnel_wide(
     Clicks and registrations belong to the month they happened in, all else to the auction's month. ``Total``
     adds the source rows up, so a user under two sources counts twice.
     """
-    clicks = clicks.select(month_of("ts").alias("month"))
-    registrations = registrations.withColumns({"month": month_of("ts"), "user_source": F.col("source")})
-    measures = stack(
-        _in_periods(clicks, settings, monthly).groupBy("period").agg(F.count("*").alias("clicks")),
-        _in_periods(attributed_bids, settings, monthly)
-        .groupBy("period")
-        .agg(F.count_distinct("lot_id").alias("total_items_with_bids")),
-        _in_periods(registrations, settings, monthly)
-        .groupBy(*_GROUP)
-        .agg(F.count("session_id").alias("registered")),
-        bidder_stats(attributed_bids, outcomes, settings, monthly=monthly),
-        winner_stats(outcomes, uplift, settings, monthly=monthly),
+    activity = _in_periods(stack(_bids(attributed_bids), _wins(outcomes)), settings, monthly)
+    month = month_of("ts").alias("month")
+    registered = F.expr("int(session_id IS NOT NULL) AS registered")
+    others = stack(
+        registrations.select(month, F.col("source").alias("user_source"), registered),
+        uplift.select("month", "user_source", "uplift"),
     )
-    sums = measures.groupingSets([_GROUP, ["period"]], *_GROUP).agg(
-        (F.grouping("user_source") == 1).alias("is_total"),
-        *[total(name).alias(name) for name in METRICS if name not in _FEES + _AVERAGES],
-        *[money_total(fee) for fee in _FEES],
+    measures = stack(
+        _user_measures(activity),
+        _lot_measures(activity),
+        _in_periods(others, settings, monthly),
+        _in_periods(clicks.select(month, F.lit(1).alias("clicks")), settings, monthly),
     )
-    period = Window.partitionBy("period")
-    is_total = F.col("is_total")
+    period, is_total = Window.partitionBy("period"), F.col("is_total")
     return (
-        sums.withColumns(
+        measures.groupingSets([_GROUP, ["period"]], *_GROUP)
+        .agg(F.expr("grouping(user_source) = 1 AS is_total"), *_sums(METRICS))
+        .withColumns(
             {
                 **{name: F.max(name).over(period) for name in _NOT_BY_SOURCE},
                 "sources": F.count("user_source").over(period),
@@ -144,39 +109,36 @@ def funnel_wide(
             }
         )
         .where("sources > 0 AND (is_total OR user_source IS NOT NULL)")
-        .select("period", F.coalesce("user_source", F.lit(TOTAL)).alias("user_source"), *METRICS)
+        .fillna(TOTAL, "user_source")
+        .selectExpr(*_GROUP, *METRICS)
     )
 
 
 def source_funnel(wide: DataFrame, settings: Settings) -> DataFrame:
     """The dashboard's form of a one-period funnel: a row per metric and source, with the partner's shares."""
-    totals = F.max(F.when(F.col("user_source") == TOTAL, F.struct(*METRICS)))
-    from_partner = is_partner("user_source", settings)
+    metric, source, value = F.col("event_type"), F.col("user_source"), F.col("value")
+    total_value = F.max(F.when(source == TOTAL, value)).over(Window.partitionBy("period", metric))
 
-    def share(metric: str, of: str, among: list[str]) -> Column:
-        if metric not in among:
-            return F.lit(None).cast("double")
-        return F.when(from_partner, rounded_ratio(F.col(metric), F.col(of), 4))
+    def share(divisor: str, metrics: list[str]) -> Column:
+        is_shown = is_partner("user_source", settings) & metric.isin(metrics)
+        return F.when(is_shown, rounded_ratio(value, F.col(divisor), 4))
 
-    cells = [
-        F.struct(
-            F.lit(position).alias("event_order"),
-            F.col(metric).cast("double").alias("value"),
-            F.col(f"totals.{metric}").cast("double").alias("total_value"),
-            share(metric, f"totals.{metric}", _SHARED_OF_TOTAL).alias("percentage_of_total"),
-            share(metric, "clicks", _SHARED_OF_CLICKS).alias("percentage_of_clicks"),
-        ).alias(metric)
-        for position, metric in enumerate(METRICS, 1)
-    ]
-    known = F.array(*map(F.lit, (settings.partner_source, settings.other_source, settings.unknown_source)))
-    source_order = F.nullifzero(F.array_position(known, F.col("user_source"))).asc_nulls_last()
+    leading_sources = F.lit([settings.partner_source, settings.other_source, settings.unknown_source])
+    source_order = F.nullifzero(F.array_position(leading_sources, source)).asc_nulls_last()
     return (
-        wide.withColumn("totals", totals.over(Window.partitionBy("period")))
-        .select("user_source", *cells)
-        .unpivot("user_source", METRICS, "event_type", "cell")
-        .select("event_type", "user_source", "cell.*")
-        .coalesce(1)
-        .sortWithinPartitions("event_order", F.col("user_source") == TOTAL, source_order, "user_source")
+        wide.withColumn("all_clicks", F.col("clicks"))
+        .unpivot([*_GROUP, "all_clicks"], METRICS, "event_type", "value")
+        .withColumn("total_value", total_value)
+        .select(
+            metric,
+            source,
+            F.array_position(F.lit(METRICS), metric).cast("int").alias("event_order"),
+            value,
+            "total_value",
+            share("total_value", _SHARED_OF_TOTAL).alias("percentage_of_total"),
+            share("all_clicks", _SHARED_OF_CLICKS).alias("percentage_of_clicks"),
+        )
+        .orderBy("event_order", source == TOTAL, source_order, source)
     )
 
 
@@ -208,17 +170,58 @@ def headline_results(wide: DataFrame, settings: Settings) -> DataFrame:
     return wide.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def _in_periods(rows: DataFrame, settings: Settings, monthly: bool) -> DataFrame:
+def _in_periods(rows: DataFrame, settings: Settings, monthly: bool = False) -> DataFrame:
     """The rows of the covered months, with their ``period`` and with any ``user_source`` as it is shown."""
     month = F.col("month")
     is_covered = month.isin(settings.months if monthly else settings.report_months)
-    whole_period = F.lit(f"{settings.period_start}/{settings.period_end}")
-    columns = {"period": F.when(is_covered, month if monthly else whole_period)}
+    columns = {"period": F.when(is_covered, month if monthly else f"{settings.period_start}/{settings.period_end}")}
     if "user_source" in rows.columns:
         columns["user_source"] = shown_source("user_source", settings)
     return rows.where(is_covered).withColumns(columns)
 
 
+def _bids(attributed_bids: DataFrame) -> DataFrame:
+    return attributed_bids.selectExpr("month", "user_source", "user_id", "lot_id", "false AS is_win")
+
+
+def _wins(outcomes: DataFrame) -> DataFrame:
+    wins = outcomes.where(is_win()).withColumns({fee: exact_money(fee) for fee in _FEES})
+    return wins.selectExpr("month", "user_source", "user_id", "lot_id", "true AS is_win", "hammer_price", *_FEES)
+
+
+def _user_measures(activity: DataFrame) -> DataFrame:
+    """What each user adds to a source's metrics. Rows without a user add bids and money, but no people."""
+    return (
+        activity.groupBy(*_GROUP, "user_id")
+        .agg(
+            F.expr("count_if(NOT is_win) AS bid"),
+            F.expr("any(is_win) AS has_won"),
+            F.expr("min(lot_id) FILTER (WHERE NOT is_win) < max(lot_id) FILTER (WHERE NOT is_win) AS has_lots"),
+            F.expr("sum(hammer_price) AS total_winning_value"),
+            *[F.sum(fee).alias(fee) for fee in _FEES],
+        )
+        .selectExpr(
+            "*",
+            "int(user_id IS NOT NULL AND bid > 0) AS bidders",
+            "int(user_id IS NOT NULL AND has_won) AS winners",
+            "int(user_id IS NOT NULL AND has_lots) AS users_bid_more_than_one_lot",
+            "any(has_won) OVER (PARTITION BY period, user_id) AS is_buyer",
+        )
+        .withColumn("unique_underbidders", F.expr("IF(is_buyer, 0, bidders)"))
+    )
+
+
+def _lot_measures(activity: DataFrame) -> DataFrame:
+    """Each lot once per source that won it, and once without a source if it has bids."""
+    lots = activity.selectExpr("period", "IF(is_win, user_source, NULL) AS user_source", "lot_id", "is_win").distinct()
+    return lots.selectExpr(*_GROUP, "int(is_win) AS total_winning_lots", "int(NOT is_win) AS total_items_with_bids")
+
+
+def _sums(metrics: list[str]) -> list[Column]:
+    types = {name: "double" if name in _FEES else "bigint" for name in metrics if not name.startswith("avg_")}
+    return [F.expr(f"CAST(coalesce(sum({name}), 0) AS {kind}) AS {name}") for name, kind in types.items()]
+
+
 def _bids_per_user() -> Column:
     return rounded_ratio(F.col("bid"), F.col("bidders"), 2)
 

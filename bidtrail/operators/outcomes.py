@@ -9,6 +9,24 @@ from bidtrail.functions.terms import NOT_WIN, WIN, is_win
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.settings import Settings
 
+FACT_COLUMNS = [
+    "lot_id",
+    "month",
+    "hammer_price",
+    "opening_price",
+    "buyers_premium",
+    "commission",
+    "total_commission",
+    "amount",
+    "ts",
+    "ledger_bid_id",
+    "user_id",
+    "source",
+    "user_source",
+    "winning_sign",
+]
+_IS_NAMED = "((ledger_bid_id = winning_bid_id) IS TRUE)"
+
 
 def flag_winners(attributed_bids: DataFrame) -> DataFrame:
     """The bids on sold lots, each with its ``winning_sign``.
@@ -17,13 +35,16 @@ def flag_winners(attributed_bids: DataFrame) -> DataFrame:
     hammer price wins, so a lot can have no winner or several.
     """
     sold = attributed_bids.where("hammer_price IS NOT NULL")
-    recorded = sold.where("ledger_bid_id = winning_bid_id").select("lot_id").distinct()
-    wins = F.expr("IF(is_recorded, ledger_bid_id = winning_bid_id, amount >= hammer_price)")
-    return (
-        lookup(sold, recorded.withColumn("is_recorded", F.lit(True)), ["lot_id"])
+    named = sold.where(_IS_NAMED).select("lot_id").distinct().withColumn("has_named_bid", F.lit(True))
+    # Most bids lose whatever else happened on their lot, and need not be shuffled to find that out.
+    may_win = F.expr(f"({_IS_NAMED} OR amount >= hammer_price) IS TRUE")
+    wins = F.expr(f"{_IS_NAMED} OR has_named_bid IS NULL")
+    contenders = (
+        lookup(sold.where(may_win), named, ["lot_id"])
         .withColumn("winning_sign", F.when(wins, WIN).otherwise(NOT_WIN))
-        .drop("is_recorded")
+        .drop("has_named_bid")
     )
+    return contenders.unionByName(sold.where(~may_win).withColumn("winning_sign", F.lit(NOT_WIN)))
 
 
 def clean_outcomes(flagged: DataFrame) -> DataFrame:
@@ -39,17 +60,15 @@ def clean_outcomes(flagged: DataFrame) -> DataFrame:
     return wins.withColumn("amount", F.col("hammer_price")).unionByName(losses)
 
 
-def synthetic_wins(cleaned: DataFrame) -> DataFrame:
+def synthetic_wins(attributed_bids: DataFrame) -> DataFrame:
     """A win for the recorded buyer of each sold lot whose bids all lost and stop below the hammer price.
 
-    The tracker never saw this bid, so it has no page, session, time or source.
+    It copies the lot's highest bid. The tracker never saw it, so it has no page, session, time or source.
     """
-    unwon = (
-        cleaned.groupBy("lot_id")
-        .agg((~F.bool_or(is_win()) & F.expr("max(amount) < max(hammer_price)")).alias("is_unwon"))
-        .where("is_unwon")
-    )
-    highest = first_per_key(lookup(cleaned, unwon, ["lot_id"], "left_semi"), ["lot_id"], [F.desc("amount")])
+    sold = attributed_bids.where("hammer_price IS NOT NULL")
+    # If a lot has any winner, its first row in this order is one.
+    strongest = first_per_key(sold, ["lot_id"], [F.expr(_IS_NAMED).desc(), F.desc("amount")])
+    highest = strongest.where(f"NOT {_IS_NAMED} AND amount < hammer_price")
     return highest.drop("url", "source", "user_source", "session_id", "ts", "bid_type").withColumns(
         {
             "amount": F.col("hammer_price"),
@@ -62,9 +81,9 @@ def synthetic_wins(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def add_synthetic_wins(cleaned: DataFrame) -> DataFrame:
-    """The cleaned outcomes together with their synthetic wins."""
-    return stack(cleaned, synthetic_wins(cleaned))
+def add_synthetic_wins(cleaned: DataFrame, attributed_bids: DataFrame) -> DataFrame:
+    """The cleaned outcomes, and the synthetic wins for the bids they were made from."""
+    return stack(cleaned, synthetic_wins(attributed_bids))
 
 
 def add_commissions(outcomes: DataFrame, settings: Settings) -> DataFrame:

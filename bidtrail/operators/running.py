@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidtrail.operators.keyed import stack
 from bidtrail.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def with_preceding(
     """Add, for each row, aggregates over the rows of the same ``keys`` that come before it in ``order``.
 
     The rows are cut into ranges of about equal size, so a hot key spreads over many tasks. Each range is
-    scanned alone and then corrected by a summary of the key's earlier ranges.
+    scanned alone, starting from one extra row that sums up the key's earlier ranges.
 
     Args:
         rows: The input. Its ``keys`` must not be null.
@@ -39,23 +40,19 @@ def with_preceding(
 
     before = (Window.unboundedPreceding, -1)
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(*before)
     # Only a key that crosses a boundary has anything to carry: at most one row per range.
     carried = (
         ranges.groupBy(*keys, "_range")
         .agg(*[fold(name).alias(name) for name, fold in folds.items()])
-        .select(
-            *keys,
-            "_range",
-            F.count("*").over(earlier_ranges).alias("_earlier"),
-            F.struct([fold(name).over(earlier_ranges).alias(name) for name, fold in folds.items()]).alias(
-                "_carried"
-            ),
-        )
-        .where("_earlier > 0")
+        .withColumns({name: fold(name).over(earlier_ranges) for name, fold in folds.items()})
+        .withColumn("_is_carried", F.count("*").over(earlier_ranges) > 0)
+        .where("_is_carried")
+    )
+    earlier_rows = Window.partitionBy(*keys, "_range").orderBy(F.desc("_is_carried"), *order).rowsBetween(*before)
+    return (
+        stack(ranges, carried)
+        .withColumns({name: fold(name).over(earlier_rows) for name, fold in folds.items()})
+        .where("_is_carried IS NULL")
+        .withColumns({name: F.zeroifnull(name) for name in sums})
+        .drop("_range", "_is_carried")
     )
-    results = {name: F.greatest(F.max(name).over(earlier_rows), f"_carried.{name}") for name in greatest}
-    for name in sums:
-        results[name] = F.zeroifnull(F.sum(name).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
-    joined = ranges.join(carried, [*keys, "_range"], "left")
-    return joined.withColumns(results).drop("_range", "_earlier", "_carried")

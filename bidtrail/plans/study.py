@@ -168,9 +168,16 @@ class Study:
         """Flagged bids without surplus wins and invalid losses."""
         return outcomes.clean_outcomes(self.flagged_bids)
 
-    @step(tables.OUTCOMES, shared=True)
+    @step(tables.OUTCOMES)
     def outcomes(self) -> DataFrame:
-        return outcomes.add_commissions(outcomes.add_synthetic_wins(self.cleaned_outcomes), self.settings)
+        completed = outcomes.add_synthetic_wins(self.cleaned_outcomes, self.attributed_bids)
+        return outcomes.add_commissions(completed, self.settings)
+
+    @step()
+    def outcome_facts(self) -> DataFrame:
+        """The half of the outcomes' columns that analyses use, for those that read them more than once."""
+        facts = self.outcomes.selectExpr(outcomes.FACT_COLUMNS)
+        return facts if self.is_stored(Study.outcomes) else materialize(facts, "outcomes")
 
     @step(tables.TIERS)
     def tiers(self) -> DataFrame:
@@ -186,7 +193,7 @@ class Study:
 
     @step(tables.UPLIFT)
     def uplift(self) -> DataFrame:
-        return uplift.price_uplift(self.outcomes, self.tiers, self.settings)
+        return uplift.price_uplift(self.outcome_facts, self.tiers, self.settings)
 
     @step(tables.FUNNEL)
     def funnel(self) -> DataFrame:
@@ -194,5 +201,5 @@ class Study:
 
     def wide_funnel(self, *, monthly: bool = False) -> DataFrame:
         """The sixteen metrics side by side, for the report months together or for every month on its own."""
-        inputs = (self.clicks, self.registrations, self.attributed_bids, self.outcomes, self.uplift)
+        inputs = (self.clicks, self.registrations, self.attributed_bids, self.outcome_facts, self.uplift)
         return funnel.funnel_wide(*inputs, self.settings, monthly=monthly)

@@ -31,7 +31,8 @@ class Settings:
         partner_source: The traffic source whose value is being measured.
         other_source: The source it is compared with.
         unknown_source: How reports show a missing source.
-        lot_id_pattern: Java regular expression for the lot id in a bid's URL, once the query is cut off.
+        lot_id_pattern: For a house whose URLs do not end in the lot id, a Java regular expression whose first
+            group finds it in tracked and in listed URLs.
         match_tolerance_seconds: Clock difference up to which a tracked and a ledger bid match strictly.
         default_currency: Currency of sales that the tracker never saw.
         default_is_client: Client flag of sales that the tracker never saw.
@@ -49,7 +50,7 @@ class Settings:
     partner_source: str = "partner"
     other_source: str = "other"
     unknown_source: str = "uncertain"
-    lot_id_pattern: str = r"(?<![0-9])[0-9]++\z"
+    lot_id_pattern: str | None = None
     match_tolerance_seconds: int = 1
     default_currency: str = "SEK"
     default_is_client: bool = True

@@ -45,7 +45,7 @@ def test_tracked_lot_id_is_the_number_that_ends_the_path(spark):
         "/" + "1" * 5000 + "/8": 8,
         **dict.fromkeys(["/12/", "/12#top", "/12\n", "/" + "9" * 20, "?lot=4", "", None]),
     }
-    assert evaluate(spark, parsing.url_lot_id("text", PILOT.lot_id_pattern), cases) == cases
+    assert evaluate(spark, parsing.url_lot_id("text"), cases) == cases
 
 
 def test_listed_lot_id_is_the_whole_last_segment(spark):
@@ -53,6 +53,12 @@ def test_listed_lot_id_is_the_whole_last_segment(spark):
     assert evaluate(spark, parsing.listing_lot_id("text"), cases) == cases
 
 
+def test_a_houses_own_pattern_serves_tracked_and_listed_urls(spark):
+    cases = {"/view?lot=12&page=3": 12, "/lot/12": None, None: None}
+    for lot_id in (parsing.url_lot_id, parsing.listing_lot_id):
+        assert evaluate(spark, lot_id("text", r"[?&]lot=(\d+)"), cases) == cases
+
+
 def test_any_houses_lot_id_ignores_host_and_fragment(spark):
     cases = {
         "https://h2.example/item/12/#photo3": 12,
