@@ -33,11 +33,13 @@ class KeyedTable:
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key columns have the values of a row of ``among``."""
-        changes = self.warehouse.read(self.table)
+        manifest = self.warehouse.manifest(self.table)
+        changes = self.warehouse.read(self.table, manifest)
         if among is not None:
             changes = lookup(changes, among.distinct(), among.columns, "left_semi", nulls_match=True)
-        latest = first_per_key(changes, self.keys, [F.desc("_version")])
-        return latest.where("NOT _deleted").drop("_version", "_deleted")
+        if len(manifest.folders) > 1:
+            changes = first_per_key(changes, self.keys, [F.desc("_version")])
+        return changes.where("NOT _deleted").drop("_version", "_deleted")
 
     def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None, **notes: Any) -> None:
         """Insert or replace ``rows``, at most one per key, and delete the rows with the other keys given."""

@@ -20,6 +20,7 @@ from bidtrail.functions.times import clock_gap
 from bidtrail.models.training import Fit, split_by_time
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.operators.running import with_preceding
+from bidtrail.session import concurrently
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 
@@ -37,8 +38,12 @@ def fit_bid_linkage(
     orphans = lookup(tracked_bids, ledger_bids.select(*BID_KEY).distinct(), BID_KEY, "left_anti")
     claimed = matched_bids.where("has_ledger_match").select("ledger_bid_id")
     unclaimed = ledger_bids.join(claimed, "ledger_bid_id", "left_anti")
-    pairs = stack(_neighbours(known, ledger_bids), _neighbours(orphans.select(_TRACKED).distinct(), unclaimed))
-    examples = materialize(_examples(pairs, strict, settings), "examples")
+    pairs = concurrently(
+        tracked_bids.sparkSession,
+        lambda: _neighbours(known, ledger_bids),
+        lambda: _neighbours(orphans.select(_TRACKED).distinct(), unclaimed),
+    )
+    examples = materialize(_examples(stack(*pairs), strict, settings), "examples")
 
     training = examples.where("split = 'train'")
     if training.select("label").distinct().count() < 2:

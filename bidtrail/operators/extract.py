@@ -14,6 +14,8 @@ from bidtrail.settings import Settings
 
 def house_id_of(houses: DataFrame, settings: Settings) -> int | None:
     """The catalogue's id for the studied house, which need not equal its program id."""
+    if settings.house_id is not None:
+        return settings.house_id
     house = _of_program(houses, settings).select("house_id").first()
     return house.house_id if house else None
 
@@ -152,12 +154,8 @@ def extract_ledger_bids(
         .join(_settled_auctions(auctions, settings), "auction_id")
         .drop("start_date")
     )
-    return (
-        entered_bids.where("bid_time IS NOT NULL")
-        .join(lots, "lot_id")
-        .select(
-            "auction_id", "end_date", "lot_id", "ledger_bid_id", "user_id", "amount", "bid_time", "bid_type"
-        )
+    return lookup(entered_bids.where("bid_time IS NOT NULL"), lots, ["lot_id"], "inner").select(
+        "auction_id", "end_date", "lot_id", "ledger_bid_id", "user_id", "amount", "bid_time", "bid_type"
     )
 
 

@@ -19,11 +19,21 @@ from bidtrail.settings import PILOT, Settings
 
 
 def full_refresh(
-    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = PILOT,
+    *,
+    database: str | None = None,
 ) -> DataFrame:
-    """Rebuild every raw, processed and analytics table from the source tables, and return the funnel."""
+    """Rebuild every raw, processed and analytics table from the source tables, and return the funnel.
+
+    With ``database``, each table also becomes a view of that name in Spark's catalog, for dashboards to query.
+    """
     study = Study(spark, source, destination, settings)
     refresh.refresh(study)
+    if database:
+        refresh.register_tables(study, database)
     return study.funnel
 
 

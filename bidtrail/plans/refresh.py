@@ -14,6 +14,7 @@ from bidtrail.plans.study import Step, Study
 from bidtrail.session import concurrently
 from bidtrail.sources.csv import export_csv, load_csv
 from bidtrail.sources.files import Folder
+from bidtrail.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
 
@@ -99,8 +100,17 @@ def load_through_csv(study: Study) -> None:
 
 def stored_tables(study: Study, *layers: Layer) -> dict[str, DataFrame]:
     """The layers' tables by name, read back from the destination."""
-    stored = (result.table for layer in layers for wave in layer for result in wave)
-    return {table.name: study.warehouse.read(table) for table in stored}
+    return {table.name: study.warehouse.read(table) for table in _tables_of(*layers)}
+
+
+def register_tables(study: Study, database: str) -> None:
+    """Point a view in the catalog's database at the current version of every table."""
+    for table in _tables_of(RAW, PROCESSED, ANALYTICS):
+        study.warehouse.register(table, database)
+
+
+def _tables_of(*layers: Layer) -> list[Table]:
+    return [result.table for layer in layers for wave in layer for result in wave]
 
 
 def _store_together(study: Study, results: Sequence[Step], **notes: Any) -> None:

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.numbers import total
-from bidtrail.functions.terms import is_win, shown_source
+from bidtrail.functions.terms import is_reported, is_win, shown_source
 from bidtrail.functions.times import month_of, months_apart
+from bidtrail.operators.attribution import attribute_first_touch, infer_source
+from bidtrail.operators.keyed import stack
+from bidtrail.operators.outcomes import add_synthetic_wins, clean_outcomes, flag_winners
 from bidtrail.settings import Settings
+from bidtrail.sources.scratch import materialize
 
 
 def revenue_reconciliation(lots: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -90,3 +94,40 @@ def settlement_month_shift(attributed_bids: DataFrame, settings: Settings) -> Da
         )
         .select(*keys, shift, "bids", "lots", "bidders")
     )
+
+
+def untracked_wins(outcomes: DataFrame, ledger_bids: DataFrame) -> DataFrame:
+    """The wins that were filled in from the sale record, with the way the ledger says the winning bid came in.
+
+    The tracker cannot see phone, absentee and automatic bids. A missed web bid points to a gap in the tracking.
+    """
+    wins = outcomes.where(is_win()).where("match_type IN ('winning', 'synthetic')").drop("bid_type")
+    winning_bids = ledger_bids.select("lot_id", "ledger_bid_id", "bid_type", "bid_time")
+    return wins.join(winning_bids, ["lot_id", "ledger_bid_id"], "left").select(
+        "lot_id", "month", "hammer_price", "user_id", "user_source", "match_type", "bid_type", "bid_time"
+    )
+
+
+def source_provenance(filled_bids: DataFrame, user_sources: DataFrame, settings: Settings) -> DataFrame:
+    """Each source's reported bids and wins by what its claim rests on, from observation down to inference."""
+    sourced = infer_source(filled_bids.withColumn("tracked_source", F.col("source")), user_sources)
+    basis = (
+        F.when(F.expr("user_source IS DISTINCT FROM source"), "first_touch")
+        .when(F.expr("tracked_source IS NOT NULL"), "tracked")
+        .otherwise("inferred")
+    )
+    bids = attribute_first_touch(sourced, settings).where(is_reported(settings)).withColumn("basis", basis)
+    bids = materialize(bids, "bids")
+    wins = add_synthetic_wins(clean_outcomes(flag_winners(bids)), bids).where(is_win())
+    return (
+        stack(bids.select("user_source", "basis"), wins.select("user_source", "basis", "hammer_price"))
+        .groupBy(
+            shown_source("user_source", settings).alias("user_source"),
+            F.expr("IF(user_source IS NULL, 'none', basis) AS basis"),
+        )
+        .agg(
+            F.expr("count_if(hammer_price IS NULL) AS bids"),
+            F.expr("count(hammer_price) AS wins"),
+            total("hammer_price").alias("winning_value"),
+        )
+    )

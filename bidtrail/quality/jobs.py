@@ -122,3 +122,27 @@ def settlement_month_shift(
     """Show how many bids are reported in another month than the one they were placed in."""
     study = Study(spark, source, destination, settings)
     return attribution.settlement_month_shift(study.attributed_bids, settings)
+
+
+def backfilled_bids(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
+) -> DataFrame:
+    """List the bids whose lot id had to come from their label, and whether the ledger confirms that lot."""
+    study = Study(spark, source, destination, settings)
+    return tracker.backfilled_bids(study.tracked_bids, study.ledger_bids, settings)
+
+
+def untracked_wins(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
+) -> DataFrame:
+    """List the wins that the tracker never saw, with the kind of ledger bid behind each."""
+    study = Study(spark, source, destination, settings)
+    return attribution.untracked_wins(study.outcomes, study.ledger_bids)
+
+
+def source_provenance(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
+) -> DataFrame:
+    """Show how much of each source's bids and winning value was tracked, inferred or given by first touch."""
+    study = Study(spark, source, destination, settings)
+    return attribution.source_provenance(study.filled_bids, study.user_sources, settings)

@@ -10,11 +10,12 @@ from bidtrail.functions.times import day_of
 from bidtrail.operators.keyed import lookup, stack
 from bidtrail.operators.percentiles import summarise_with_percentiles
 from bidtrail.settings import Settings
+from bidtrail.sources.scratch import materialize
 
 
 def ambiguous_matches(candidates: DataFrame, settings: Settings) -> DataFrame:
     """All strict candidates of the tracked bids that have several, and which of them the match chose."""
-    strict = candidates.where(F.col("gap_seconds") <= settings.match_tolerance_seconds)
+    strict = materialize(candidates.where(F.col("gap_seconds") <= settings.match_tolerance_seconds), "candidates")
     contested = (
         strict.groupBy(*BID_KEY)
         .agg(

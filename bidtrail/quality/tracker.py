@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.functions.parsing import has_text, parse_integer, url_shape
-from bidtrail.functions.terms import is_bid_event
+from bidtrail.functions.parsing import has_text, parse_integer, url_lot_id, url_shape
+from bidtrail.functions.terms import BID_KEY, is_bid_event
 from bidtrail.operators.keyed import lookup
+from bidtrail.settings import Settings
 
 ACCEPTED = "ok"
 
@@ -71,3 +72,15 @@ def conflicting_labels(placed_bids: DataFrame) -> DataFrame:
         )
         .where("id_count > 1")
     )
+
+
+def backfilled_bids(tracked_bids: DataFrame, ledger_bids: DataFrame, settings: Settings) -> DataFrame:
+    """The bids whose URL has no lot id, and whether the ledger bears out the lot that their label gave them."""
+    entered = ledger_bids.select(*BID_KEY).distinct().withColumn("is_entered", F.lit(True))
+    verdict = (
+        F.when(F.expr("lot_id IS NULL"), "unfilled").when(F.col("is_entered"), "confirmed").otherwise("unconfirmed")
+    )
+    without_id = tracked_bids.where(url_lot_id("url", settings.lot_id_pattern).isNull())
+    return lookup(without_id, entered, BID_KEY).select(
+        "label", "url", *BID_KEY, "source", "session_id", "ts", verdict.alias("verdict")
+    )

@@ -42,6 +42,22 @@ def click_to_bid(clean_bids: DataFrame, clicks: DataFrame, settings: Settings) -
     )
 
 
+def placement_performance(clicks: DataFrame, credited_bids: DataFrame, settings: Settings) -> DataFrame:
+    """Clicks of the report months by where the link was shown, and the partner bids that ``click_to_bid`` gives them.
+
+    Spellings of a placement that differ in case or outer spaces are one, and empty text is null.
+    """
+    rows = stack(
+        clicks.selectExpr("dimension1 AS placement", "ts AS click_ts"),
+        credited_bids.select("placement", "click_ts", "lag_seconds"),
+    )
+    rows = rows.where(month_of("click_ts").isin(settings.report_months))
+    rows = rows.withColumn("placement", F.expr("nullif(lower(trim(placement)), '')"))
+    counts = {"clicks": F.expr("count_if(lag_seconds IS NULL)"), "bids": F.count("lag_seconds")}
+    summary = summarise_with_percentiles(rows, ["placement"], "lag_seconds", {"median_lag_seconds": 50}, counts)
+    return summary.withColumn("bids_per_click", F.try_divide("bids", "clicks"))
+
+
 def registration_conversion(
     registrations: DataFrame, tracked_bids: DataFrame, outcomes: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -99,14 +99,21 @@ def click_to_bid(
     return conversion.click_to_bid(study.clean_bids, study.clicks, settings)
 
 
+def placement_performance(
+    spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
+) -> DataFrame:
+    """Compare the places where the partner shows its links by the bids that their clicks lead to."""
+    study = Study(spark, source, destination, settings)
+    credited_bids = conversion.click_to_bid(study.clean_bids, study.clicks, settings)
+    return conversion.placement_performance(study.clicks, credited_bids, settings)
+
+
 def registration_conversion(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
 ) -> DataFrame:
     """Follow newly registered sessions on to a first bid and a win, by month and traffic source."""
     study = Study(spark, source, destination, settings)
-    return conversion.registration_conversion(
-        study.registrations, study.tracked_bids, study.outcomes, settings
-    )
+    return conversion.registration_conversion(study.registrations, study.tracked_bids, study.outcomes, settings)
 
 
 def attribution_model_comparison(
@@ -114,9 +121,7 @@ def attribution_model_comparison(
 ) -> DataFrame:
     """Show how each source's winning value changes under other attribution rules than the reported one."""
     study = Study(spark, source, destination, settings)
-    return conversion.attribution_model_comparison(
-        study.attributed_bids, study.outcomes, study.user_sources, settings
-    )
+    return conversion.attribution_model_comparison(study.attributed_bids, study.outcomes, study.user_sources, settings)
 
 
 def all_houses_clean_bids(

@@ -1,7 +1,7 @@
 WITH located AS (
     SELECT *, split_part(url, '#', 1) AS page,
-           regexp_extract_all(regexp_replace(split_part(page, '?', 1), '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''), '[0-9]+')
-               AS numbers,
+           regexp_replace(split_part(page, '?', 1), '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', '') AS path,
+           regexp_extract_all(path, '[0-9]+') AS numbers,
            [p[5:] FOR p IN string_split(regexp_extract(page, '(?s)\?(.*)', 1), '&')
                   IF regexp_full_match(p, 'lot=[0-9]+')] AS parameters,
            try_cast(coalesce(numbers[-1], parameters[1]) AS BIGINT) AS own_id

@@ -21,6 +21,7 @@ class Settings:
 
     Attributes:
         program_id: The house's tracking program.
+        house_id: The house's id in the catalogue. By default it is looked up by program in the house list.
         period_start: First day on which a reported auction may end.
         period_end: First day after the period.
         excluded_months: Months (``yyyy-MM``) left out of the funnel because tracking was down.
@@ -42,6 +43,7 @@ class Settings:
     """
 
     program_id: str = "7001"
+    house_id: int | None = None
     period_start: date = date(2025, 1, 1)
     period_end: date = date(2026, 1, 1)
     excluded_months: tuple[str, ...] = ("2025-06", "2025-07")

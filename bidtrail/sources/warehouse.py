@@ -45,7 +45,8 @@ class Table:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute and sort the rows for this layout, spreading a hot key over several tasks."""
         if self.ordered_by:
-            ranges = rows.repartitionByRange(*self.ordered_by, F.xxhash64(*rows.columns))
+            # The input partition divides even identical rows and, unlike a random salt, is the same on a retry.
+            ranges = rows.repartitionByRange(*self.ordered_by, F.spark_partition_id())
             return ranges.sortWithinPartitions(*self.ordered_by)
         if self.clustered_by:
             return rows.hint("rebalance", *self.clustered_by).sortWithinPartitions(*self.clustered_by)
@@ -85,9 +86,10 @@ class Warehouse:
         manifest = self.manifest(table)
         return manifest.notes if manifest else {}
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
-        return self._scan(table, self._required_manifest(table))
+    def read(self, table: Table, manifest: Manifest | None = None) -> DataFrame:
+        """The table as it is now, or in the given version. Later writes do not affect the returned frame."""
+        manifest = manifest or self._required_manifest(table)
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*self._paths(table, manifest))
 
     def replace(self, table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
@@ -132,7 +134,7 @@ class Warehouse:
         )
         name = f"{table.name}/manifests/{manifest.version:010d}.json"
         self._files.create_text(name, json.dumps(asdict(manifest), indent=1))
-        return self._scan(table, manifest)
+        return self.read(table, manifest)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex
@@ -153,7 +155,3 @@ class Warehouse:
 
     def _paths(self, table: Table, manifest: Manifest) -> list[str]:
         return [f"{self.root}/{table.name}/data/{folder}" for folder in manifest.folders]
-
-    def _scan(self, table: Table, manifest: Manifest) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.parquet(*self._paths(table, manifest))

@@ -31,7 +31,8 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 def test_running_aggregates_carry_across_the_ranges_of_a_hot_key(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     rng = random.Random(1)
-    rows = [(rng.choice([7, 7, rng.randrange(20)]), turn, rng.choice([None, rng.randrange(-99, 99)])) for turn in range(600)]
+    keys = [rng.choice([7, 7, rng.randrange(20)]) for _ in range(600)]
+    rows = [(key, turn, rng.choice([None, rng.randrange(-99, 99)])) for turn, key in enumerate(keys)]
     seen, expected = defaultdict(list), []
     for key, turn, value in rows:
         expected.append((key, turn, value, max(seen[key], default=None), sum(seen[key])))

@@ -187,7 +187,12 @@ def test_price_effect_equals_least_squares_with_one_column_per_category(any_tabl
 
 @pytest.mark.parametrize(
     ("size", "has_partner", "opening_price"),
-    [(60, "id % 3 = 0", "id + 1"), (60, "id % 2 = 0", "70"), (60, "id % 2 = 0", "30 + id % 2"), (5, "id < 1", "id + 1")],
+    [
+        pytest.param(60, "id % 3 = 0", "id + 1", id="partner follows the category"),
+        pytest.param(60, "id % 2 = 0", "70", id="one opening price"),
+        pytest.param(60, "id % 2 = 0", "30 + id % 2", id="opening price follows the partner"),
+        pytest.param(5, "id < 1", "id + 1", id="too few lots"),
+    ],
 )
 def test_price_effect_is_null_when_the_data_does_not_determine_it(spark, size, has_partner, opening_price):
     uplift = spark.range(size).selectExpr(
@@ -218,7 +223,8 @@ def test_bid_source_ignores_the_sources_of_test_bids(tables):
 
     is_late = F.col("ts") >= midnight(training.first_test_day(PILOT))
     relabelled = F.when(is_late, "other").otherwise(F.col("source"))
-    assert_same_rows(probabilities(lambda rows: rows.withColumn("source", relabelled)), probabilities(lambda rows: rows))
+    unchanged = probabilities(lambda rows: rows)
+    assert_same_rows(probabilities(lambda rows: rows.withColumn("source", relabelled)), unchanged)
 
 
 def test_hammer_price_beats_the_median_on_held_out_lots(tables):

@@ -112,7 +112,8 @@ def test_table_can_be_replaced_with_its_own_rows(spark, tmp_path):
     reopened = Warehouse(spark, str(tmp_path))
     assert_same_rows(reopened.read(NUMBERS), [(0,), (2,), (4,)])
     assert_same_rows(before, [(0,), (1,), (2,)])
-    assert (reopened.manifest(NUMBERS).description, reopened.notes(NUMBERS)) == (NUMBERS.description, {"step": "doubled"})
+    assert reopened.manifest(NUMBERS).description == NUMBERS.description
+    assert reopened.notes(NUMBERS) == {"step": "doubled"}
     assert len(reopened.unused_folders(NUMBERS)) == 1
 
 

@@ -28,14 +28,14 @@ SALES = [(1, 300, 13, 1), (2, 500, 29, 3), (3, 400, 31, 2), (4, 200, None, 4)]
 
 
 def write_example(folder, partner=P):
-    events = [bid_event(lot, amount, s, source=partner if source == P else source) for lot, amount, source, s, *_ in BIDS]
+    names, fees = {P: partner, O: O}, (Decimal(20), Decimal(10))
     tables = {
-        "event_log": events,
+        "event_log": [bid_event(lot, amount, s, source=names.get(source)) for lot, amount, source, s, *_ in BIDS],
         "entered_bids": [(bid, user, lot, amount, at(s), "web") for lot, amount, _, s, bid, user in BIDS if bid],
         "houses": [("7001", 71, "House", True, None)],
         "auctions": [(1, at(0), at(100))],
         "inventory": [(lot, 1, None, at(100)) for lot in range(1, 7)],
-        "won_lots": [(lot, lot, Decimal(price), bid, user, Decimal(20), Decimal(10)) for lot, price, bid, user in SALES],
+        "won_lots": [(lot, lot, Decimal(price), bid, user, *fees) for lot, price, bid, user in SALES],
         "winner_refs": [(user, user) for *_, user in SALES],
         "bid_audit": [(lot, Decimal(100)) for lot in range(1, 7)],
     }
