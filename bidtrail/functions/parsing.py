@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 _ORIGIN = r"\A[A-Za-z][A-Za-z0-9+.-]*+://[^/]*+"
-_FINAL_DIGITS = r"(?<![0-9])[0-9]++\z"
-_LAST_DIGITS = r"(?<![0-9])[0-9]++(?=[^0-9]*+\z)"
+_FINAL_DIGITS = r"(?<![0-9])([0-9]++)\z"
+_LAST_DIGITS = r"(?<![0-9])([0-9]++)(?=[^0-9]*+\z)"
 _LOT_PARAMETER = r"(?s)\A[^?]*+\?(?:.*?&)??lot=([0-9]++)(?:&|\z)"
 
 
@@ -40,7 +40,7 @@ def url_lot_id(url: Column | str, pattern: str | None = None) -> Column:
     if pattern:
         return parse_integer(F.regexp_extract(url, pattern, 1))
     # Searching only the last segment takes less than half the time, on the largest table.
-    return F.regexp_substr(_last_segment(without_query(url)), F.lit(_FINAL_DIGITS)).try_cast("bigint")
+    return _first_match(_last_segment(without_query(url)), _FINAL_DIGITS).try_cast("bigint")
 
 
 def listing_lot_id(url: Column | str, pattern: str | None = None) -> Column:
@@ -52,8 +52,7 @@ def any_house_lot_id(url: Column | str) -> Column:
     """The lot id in any house's URL format: the path's last number, else the query parameter ``lot``."""
     page = F.substring_index(url, "#", 1)
     path = F.regexp_replace(without_query(page), _ORIGIN, "")
-    in_query = F.nullif(F.regexp_extract(page, _LOT_PARAMETER, 1), F.lit(""))
-    return F.coalesce(F.regexp_substr(path, F.lit(_LAST_DIGITS)), in_query).try_cast("bigint")
+    return F.coalesce(_first_match(path, _LAST_DIGITS), _first_match(page, _LOT_PARAMETER)).try_cast("bigint")
 
 
 def url_shape(url: Column | str) -> Column:
@@ -61,5 +60,10 @@ def url_shape(url: Column | str) -> Column:
     return F.regexp_replace(without_query(url), "[0-9]+", "{n}")
 
 
+def _first_match(text: Column, pattern: str) -> Column:
+    """The pattern's group, or null. ``regexp_substr`` would search twice wherever a filter uses the result."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def _last_segment(url: Column | str) -> Column:
     return F.substring_index(url, "/", -1)

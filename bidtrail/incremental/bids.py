@@ -87,4 +87,5 @@ def _locate(candidates: DataFrame, applied: int) -> tuple[DataFrame, DataFrame]:
         bids.where(is_new).select(*BID_KEY),
         moved.selectExpr("explode(array(lot_id, former_lot_id)) AS lot_id", "amount"),
     )
-    return bids, affected.distinct()
+    # Knowing their true size, Spark can test the history against a small load's keys without shuffling it.
+    return bids, materialize(affected.distinct(), "affected-bids")

@@ -58,9 +58,10 @@ def winner_stats(outcomes: DataFrame, uplift: DataFrame, settings: Settings) ->
     A lot with several wins adds its price and fees once per win. Uplift counts for the winner's source.
     """
     wins = _in_periods(_wins(outcomes), settings)
-    others = stack(outcomes.select("month", "user_source"), uplift.select("month", "user_source", "uplift"))
+    others = stack(outcomes.select("month", "user_source"), _uplifts(uplift))
+    measures = stack(_user_measures(wins), _lot_measures(wins), _in_periods(others, settings))
     return (
-        stack(_user_measures(wins), _lot_measures(wins), _in_periods(others, settings))
+        stack(_counts(measures), _money(wins))
         .groupBy("user_source")
         .agg(*_sums(WINNER_METRICS))
         .withColumn("avg_winning_lots_per_user", _lots_per_winner())
@@ -88,7 +89,7 @@ def funnel_wide(
     registered = F.expr("int(session_id IS NOT NULL) AS registered")
     others = stack(
         registrations.select(month, F.col("source").alias("user_source"), registered),
-        uplift.select("month", "user_source", "uplift"),
+        _uplifts(uplift),
     )
     measures = stack(
         _user_measures(activity),
@@ -98,7 +99,8 @@ def funnel_wide(
     )
     period, is_total = Window.partitionBy("period"), F.col("is_total")
     return (
-        measures.groupingSets([_GROUP, ["period"]], *_GROUP)
+        stack(_counts(measures), _money(activity))
+        .groupingSets([_GROUP, ["period"]], *_GROUP)
         .agg(F.expr("grouping(user_source) = 1 AS is_total"), *_sums(METRICS))
         .withColumns(
             {
@@ -185,26 +187,30 @@ def _bids(attributed_bids: DataFrame) -> DataFrame:
 
 
 def _wins(outcomes: DataFrame) -> DataFrame:
-    wins = outcomes.where(is_win()).withColumns({fee: exact_money(fee) for fee in _FEES})
+    wins = outcomes.where(is_win())
     return wins.selectExpr("month", "user_source", "user_id", "lot_id", "true AS is_win", "hammer_price", *_FEES)
 
 
+def _uplifts(uplift: DataFrame) -> DataFrame:
+    """A lot that nobody won has no uplift, and must not show up as an unknown source."""
+    return uplift.where("uplift IS NOT NULL").select("month", "user_source", "uplift")
+
+
 def _user_measures(activity: DataFrame) -> DataFrame:
-    """What each user adds to a source's metrics. Rows without a user add bids and money, but no people."""
+    """What each user adds to a source's metrics. Rows without a user add bids, but no people."""
     return (
         activity.groupBy(*_GROUP, "user_id")
         .agg(
             F.expr("count_if(NOT is_win) AS bid"),
             F.expr("any(is_win) AS has_won"),
-            F.expr("min(lot_id) FILTER (WHERE NOT is_win) < max(lot_id) FILTER (WHERE NOT is_win) AS has_lots"),
-            F.expr("sum(hammer_price) AS total_winning_value"),
-            *[F.sum(fee).alias(fee) for fee in _FEES],
+            F.expr("min(lot_id) FILTER (WHERE NOT is_win) < max(lot_id) FILTER (WHERE NOT is_win) AS on_several"),
         )
         .selectExpr(
             "*",
             "int(user_id IS NOT NULL AND bid > 0) AS bidders",
             "int(user_id IS NOT NULL AND has_won) AS winners",
-            "int(user_id IS NOT NULL AND has_lots) AS users_bid_more_than_one_lot",
+            "int(user_id IS NOT NULL AND on_several) AS users_bid_more_than_one_lot",
+            # By now a user has only one row per source.
             "any(has_won) OVER (PARTITION BY period, user_id) AS is_buyer",
         )
         .withColumn("unique_underbidders", F.expr("IF(is_buyer, 0, bidders)"))
@@ -217,6 +223,16 @@ def _lot_measures(activity: DataFrame) -> DataFrame:
     return lots.selectExpr(*_GROUP, "int(is_win) AS total_winning_lots", "int(NOT is_win) AS total_items_with_bids")
 
 
+def _counts(measures: DataFrame) -> DataFrame:
+    return measures.groupBy(_GROUP).agg(*_sums([name for name in METRICS if name in measures.columns]))
+
+
+def _money(activity: DataFrame) -> DataFrame:
+    """Kept apart from the counts, because decimal sums are slow even over nulls."""
+    fees = [F.sum(exact_money(fee)).alias(fee) for fee in _FEES]
+    return activity.where("is_win").groupBy(_GROUP).agg(F.expr("sum(hammer_price) AS total_winning_value"), *fees)
+
+
 def _sums(metrics: list[str]) -> list[Column]:
     types = {name: "double" if name in _FEES else "bigint" for name in metrics if not name.startswith("avg_")}
     return [F.expr(f"CAST(coalesce(sum({name}), 0) AS {kind}) AS {name}") for name, kind in types.items()]

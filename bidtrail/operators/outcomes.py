@@ -9,6 +9,7 @@ from bidtrail.functions.terms import NOT_WIN, WIN, is_win
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.settings import Settings
 
+# What analyses of the outcomes need; the remaining columns only describe the lot, the house and the page.
 FACT_COLUMNS = [
     "lot_id",
     "month",
@@ -25,6 +26,7 @@ FACT_COLUMNS = [
     "user_source",
     "winning_sign",
 ]
+# Whether the row is the bid that the sale record names.
 _IS_NAMED = "((ledger_bid_id = winning_bid_id) IS TRUE)"
 
 

@@ -1,9 +1,8 @@
-SELECT table_name, count(*) AS row_count, count(DISTINCT lot_id) AS lot_count, sum(amount)::BIGINT AS amount_sum
-FROM (
-    SELECT 'merge_listings' AS table_name, lot_id, NULL::BIGINT AS amount FROM merge_listings
-    UNION ALL SELECT 'clean_bids', lot_id, amount FROM clean_bids
-    UNION ALL SELECT 'normalize_amounts', lot_id, NULL FROM normalize_amounts
-    UNION ALL SELECT 'attach_bids', lot_id, amount FROM attach_bids
-    UNION ALL SELECT 'attributed_bids', lot_id, amount FROM attributed_bids
-    UNION ALL SELECT 'lot_outcomes', lot_id, amount FROM lot_outcomes
-) GROUP BY ALL
+SELECT 'clean_bids' AS table_name, count(*) AS row_count, count(DISTINCT lot_id) AS lot_count,
+       sum(amount)::BIGINT AS amount_sum
+FROM clean_bids
+UNION ALL SELECT 'merge_listings', count(*), count(DISTINCT lot_id), NULL FROM merge_listings
+UNION ALL SELECT 'normalize_amounts', count(*), count(DISTINCT lot_id), NULL FROM normalize_amounts
+UNION ALL SELECT 'attach_bids', count(*), count(DISTINCT lot_id), sum(amount)::BIGINT FROM attach_bids
+UNION ALL SELECT 'attributed_bids', count(*), count(DISTINCT lot_id), sum(amount)::BIGINT FROM attributed_bids
+UNION ALL SELECT 'lot_outcomes', count(*), count(DISTINCT lot_id), sum(amount)::BIGINT FROM lot_outcomes

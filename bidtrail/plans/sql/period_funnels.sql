@@ -14,6 +14,7 @@ WITH months AS (
         FROM lot_outcomes
         UNION ALL BY NAME
         SELECT 'uplift' AS kind, month, user_source, uplift FROM price_uplift
+        WHERE lot_id IN (SELECT lot_id FROM lot_outcomes WHERE winning_sign = 'win')
         UNION ALL BY NAME
         SELECT 'registration' AS kind, strftime(ts, '%Y-%m') AS month, source AS user_source, session_id
         FROM extract_registrations

@@ -110,6 +110,7 @@ def attribution_model_comparison(
             F.expr("min(first).source AS first_touch"),
             F.expr("max(last).source AS last_touch"),
             F.expr("sum(touches) AS all_touches"),
+            # One entry per source, not per bid.
             F.expr("collect_list(struct(source, touches)) AS by_source"),
         )
     )

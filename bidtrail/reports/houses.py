@@ -10,14 +10,17 @@ from bidtrail.functions.terms import BID_KEY, is_partner, is_registration
 from bidtrail.functions.times import month_of, within
 from bidtrail.operators.extract import backfill_lot_ids, placed_bids
 from bidtrail.settings import Settings
+from bidtrail.sources.scratch import materialize
 
 
 def all_houses_clean_bids(event_log: DataFrame, houses: DataFrame, settings: Settings) -> DataFrame:
     """The earliest bid per program, lot and amount, with the number of ``copies`` it stands for."""
     events = event_log.where(within("ts", settings.lookback_start, settings.period_end))
-    bids = placed_bids(events, settings).withColumn("lot_id", any_house_lot_id("url"))
+    bids = placed_bids(events.where("program_id IS NOT NULL"), settings).withColumn("lot_id", any_house_lot_id("url"))
+    # The backfill reads its input three times, and parsing these URLs costs more than writing the ids down.
+    bids = materialize(bids.select("program_id", *BID_KEY, "label", "ts", "session_id", "source", "currency"), "bids")
     return (
-        backfill_lot_ids(bids.where("program_id IS NOT NULL"))
+        backfill_lot_ids(bids)
         .dropna(subset=BID_KEY)
         .groupBy("program_id", *BID_KEY)
         .agg(F.expr("min(struct(ts, session_id, source, currency)) AS first"), F.expr("count(*) AS copies"))

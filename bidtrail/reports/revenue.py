@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidtrail.functions.numbers import money_total, total
+from bidtrail.functions.numbers import exact_money, money_total, total
 from bidtrail.functions.terms import TOTAL, is_partner, is_reported, is_win, shown_source
 from bidtrail.operators.keyed import lookup
 from bidtrail.operators.percentiles import summarise_with_percentiles
@@ -14,15 +14,21 @@ from bidtrail.settings import Settings
 
 def revenue_by_month_and_source(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """Wins, buyers, value and fees per month and source, with subtotals. Buyers are distinct on every row."""
+    fees = ("buyers_premium", "commission", "total_commission", "house_fee")
     return (
         outcomes.where(is_win())
-        .withColumn("user_source", shown_source("user_source", settings))
-        .cube("month", "user_source")
+        .groupBy("month", shown_source("user_source", settings).alias("user_source"), "user_id")
         .agg(
             F.count("*").alias("wins"),
+            F.sum("hammer_price").alias("winning_value"),
+            *[F.sum(exact_money(fee)).alias(fee) for fee in fees],
+        )
+        .cube("month", "user_source")
+        .agg(
+            F.sum("wins").alias("wins"),
             F.count_distinct("user_id").alias("buyers"),
-            total("hammer_price").alias("winning_value"),
-            *map(money_total, ("buyers_premium", "commission", "total_commission", "house_fee")),
+            F.sum("winning_value").alias("winning_value"),
+            *map(money_total, fees),
         )
         .fillna(TOTAL, ["month", "user_source"])
     )

@@ -17,12 +17,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_EXPORT_DIALECT = {
-    **_DIALECT,
-    "lineSep": "\n",
-    "nullValue": r"\N",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+_EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n", "nullValue": r"\N"}
+# ISO 8601 with microseconds, which Spark reads fastest when it is given no format.
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def export_csv(rows: DataFrame, path: str) -> None:
@@ -31,7 +28,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
     Null is written as ``\N``. Text that looks like that marker gets one more backslash.
     """
     escaped = _rewrite_text(rows, r"\A(\\+N)\z", r"\\$1")
-    escaped.write.options(**_EXPORT_DIALECT).csv(path, quoteAll=True)
+    escaped.write.options(**_EXPORT_DIALECT).csv(path, quoteAll=True, timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -93,18 +93,18 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
-        return self._commit(table, self.manifest(table), rows, [], notes)
+        return self.read(table, self._commit(table, self.manifest(table), rows, [], notes))
 
-    def append(self, table: Table, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows`` to the table, creating it if absent; return the whole table."""
+    def append(self, table: Table, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows`` to the table, creating it if absent."""
         current = self.manifest(table)
-        return self._commit(table, current, rows, current.folders if current else [], notes)
+        self._commit(table, current, rows, current.folders if current else [], notes)
 
-    def replace_division(self, table: Table, value: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def replace_division(self, table: Table, value: str, rows: DataFrame, **notes: Any) -> None:
         """Replace the rows with one value of ``table.divided_by``, leaving all other files untouched."""
         current = self._required_manifest(table)
         kept = [folder for folder in current.folders if not folder.endswith(f"/division={value}")]
-        return self._commit(table, current, rows.where(F.col(table.divided_by) == value), kept, notes)
+        self._commit(table, current, rows.where(F.col(table.divided_by) == value), kept, notes)
 
     def register(self, table: Table, database: str) -> None:
         """Show the table's current version, with its description, to SQL users as a catalog view."""
@@ -122,7 +122,7 @@ class Warehouse:
 
     def _commit(
         self, table: Table, current: Manifest | None, rows: DataFrame, kept: list[str], notes: dict[str, Any]
-    ) -> DataFrame:
+    ) -> Manifest:
         manifest = Manifest(
             version=current.version + 1 if current else 1,
             description=table.description,
@@ -134,7 +134,7 @@ class Warehouse:
         )
         name = f"{table.name}/manifests/{manifest.version:010d}.json"
         self._files.create_text(name, json.dumps(asdict(manifest), indent=1))
-        return self.read(table, manifest)
+        return manifest
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex

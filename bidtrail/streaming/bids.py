@@ -51,8 +51,7 @@ def keep_lot_leaders(warehouse: Warehouse, bids: DataFrame, settings: Settings)
         arrived = materialize(_standing_per_amount(batch, settings), "standings")
         stored = leaders.read(among=arrived.select(*_LOT)) if leaders.exists else arrived.where("false")
         changed = _combine(stored.unionByName(arrived)).subtract(stored)
-        log = append_once(warehouse, LOT_LEADER_CHANGES, changed.withColumn("batch", F.lit(batch_id)), batch_id)
-        leaders.merge(log.where(F.col("batch") == batch_id).drop("batch"))
+        leaders.merge(append_once(warehouse, LOT_LEADER_CHANGES, changed, batch_id))
 
     catch_up(warehouse, {LOT_LEADERS.name: bids.writeStream.foreachBatch(update)})
     return leaders.read()

@@ -61,18 +61,17 @@ def keep_bid_pairs(warehouse: Warehouse, tracked: DataFrame, entered: DataFrame,
     is_tracked = F.col("ledger_bid_id").isNull()
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch") == batch_id
-        history = append_once(warehouse, ARRIVED_BIDS, batch.withColumn("batch", F.lit(batch_id)), batch_id)
-        new = history.where(is_new)
-        nearby = _around(history, "time", new.select("time"), settings)
+        new = append_once(warehouse, ARRIVED_BIDS, batch, batch_id)
+        nearby = _around(warehouse.read(ARRIVED_BIDS), "time", new.select("time"), settings)
+        earlier = nearby.where(F.col("batch") < batch_id)
         pairs = stack(
             strict_pairs(new.where(is_tracked), nearby.where(~is_tracked), settings),
-            strict_pairs(nearby.where(is_tracked & ~is_new), new.where(~is_tracked), settings),
+            strict_pairs(earlier.where(is_tracked), new.where(~is_tracked), settings),
         )
         append_once(warehouse, BID_PAIRS, pairs, batch_id)
 
     catch_up(warehouse, {BID_PAIRS.name: arrivals.writeStream.foreachBatch(update)})
-    return warehouse.read(BID_PAIRS)
+    return warehouse.read(BID_PAIRS).drop("batch")
 
 
 def keep_user_sources(
@@ -91,17 +90,16 @@ def keep_user_sources(
         events = materialize(first_per_key(batch, [*BID_KEY, "second"], seniority), "events")
         entered = _around(entered_bids.where("user_id IS NOT NULL"), "bid_time", events.select("ts"), settings)
         cast = strict_pairs(events, entered, settings).select("user_id", "ledger_bid_id", *seniority)
-        ballots = append_once(warehouse, BALLOTS, cast.withColumn("batch", F.lit(batch_id)), batch_id)
-        voters = ballots.where(F.col("batch") == batch_id).select("user_id").distinct()
-        valid = first_per_key(lookup(ballots, voters, ["user_id"], "left_semi"), ["ledger_bid_id"], seniority)
-        sources.merge(infer_user_source(valid, settings, order=["ts"]))
+        voters = append_once(warehouse, BALLOTS, cast, batch_id).select("user_id").distinct()
+        ballots = lookup(warehouse.read(BALLOTS), voters, ["user_id"], "left_semi")
+        sources.merge(infer_user_source(first_per_key(ballots, ["ledger_bid_id"], seniority), settings, order=["ts"]))
 
     catch_up(warehouse, {USER_SOURCES.name: tracked.writeStream.foreachBatch(update)})
     return sources.read()
 
 
 def _around(rows: DataFrame, column: str, times: DataFrame, settings: Settings) -> DataFrame:
-    """The rows within reach of the span of ``times``. Literal bounds let the scan skip whole files."""
+    """The rows within reach of the span of ``times``. Literal bounds let the scan skip whole row groups."""
     second = F.unix_seconds(times[0])
     first, last = times.agg(F.min(second), F.max(second)).first()
     if first is None:

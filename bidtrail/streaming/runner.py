@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bidtrail.session import session_options
+from bidtrail.sources.files import Folder
 from bidtrail.sources.warehouse import Table, Warehouse
 
 STREAMING_OPTIONS = {
@@ -21,6 +24,7 @@ STREAMING_OPTIONS = {
     # Keeps the progress of a long catch-up for the check on dropped rows.
     "spark.sql.streaming.numRecentProgressUpdates": "100000",
 }
+_INCOMPLETE = "incomplete_streams"
 
 
 class OutOfOrderError(RuntimeError):
@@ -45,19 +49,27 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
     finally:
         for query in queries.values():
             query.stop()
-    for name, query in queries.items():
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderError(f"{name} is incomplete; rebuild it in a new destination, in a single batch")
+        incomplete = [name for name, query in queries.items() if _has_lost_rows(warehouse, name, query)]
+    if incomplete:
+        raise OutOfOrderError(f"rebuild {', '.join(incomplete)} in a new destination, in a single batch")
 
 
-def is_written(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
-    """Whether the table already reflects this micro-batch, which Spark repeats after a stop."""
-    return warehouse.notes(table).get("batch", -1) >= batch_id
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch's rows with their ``batch`` number, unless an earlier attempt did; return them as stored."""
+    if warehouse.notes(table).get("batch", -1) < batch_id:
+        warehouse.append(table, rows.withColumn("batch", F.lit(batch_id)), batch=batch_id)
+    manifest = warehouse.manifest(table)
+    last_write = warehouse.read(table, replace(manifest, folders=manifest.folders[-1:]))
+    return last_write.where(F.col("batch") == batch_id).drop("batch")
 
 
-def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a micro-batch's rows unless an earlier attempt did; return the whole table."""
-    if is_written(warehouse, table, batch_id):
-        return warehouse.read(table)
-    return warehouse.append(table, rows, batch=batch_id)
+def _has_lost_rows(warehouse: Warehouse, name: str, query: StreamingQuery) -> bool:
+    """Whether a watermark dropped rows in this run or an earlier one. Spark forgets that, so it is written down."""
+    files = Folder(warehouse.spark, warehouse.root)
+    if name in files.names(_INCOMPLETE):
+        return True
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    dropped = sum(state.numRowsDroppedByWatermark for state in states)
+    if dropped:
+        files.create_text(f"{_INCOMPLETE}/{name}", f"The watermark dropped at least {dropped} rows.\n")
+    return dropped > 0

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from bidtrail import PILOT
 from bidtrail.definitions import standalone
 from bidtrail.functions.times import midnight
-from bidtrail.models import inference, jobs, markov, sketches, training
+from bidtrail.models import inference, jobs, markov, segments, sketches, training
 from bidtrail.models.bid_source import fit_bid_source
 from bidtrail.models.hammer_price import fit_hammer_price
 from bidtrail.plans.jobs import approx_price_tiers
 from tests.comparison import assert_same_rows, connect, rows_of
-from tests.frames import at, frame
+from tests.frames import at, bid_event, frame
 from tests.tangled_tables import write_tables
 
 REPORTED = "month NOT IN ('2025-06', '2025-07')"
@@ -257,16 +257,16 @@ def test_listing_category_is_mostly_right_and_the_stored_model_takes_any_title(s
 
 
 def test_segments_are_tight_and_repeatable(tables):
-    segments = tables.result(jobs.bidder_segments).sort_values("user_id").segment.to_numpy()
+    found = tables.result(jobs.bidder_segments).sort_values("user_id").segment.to_numpy()
     points = np.log1p(tables.query("SELECT bids, lots, wins, winning_value FROM bidder_profiles ORDER BY user_id"))
     points = (points - points.mean(0)) / points.std(0)
-    assert set(segments) == set(range(5))
-    means = np.array([points[segments == segment].mean(0) for segment in range(5)])
-    assert ((points - means[segments]) ** 2).sum() <= 0.2 * (points**2).sum()
-    assert np.mean(((points[:, None] - means) ** 2).sum(2).argmin(1) == segments) >= 0.98
+    assert set(found) == set(range(5))
+    means = np.array([points[found == segment].mean(0) for segment in range(5)])
+    assert ((points - means[found]) ** 2).sum() <= 0.2 * (points**2).sum()
+    assert np.mean(((points[:, None] - means) ** 2).sum(2).argmin(1) == found) >= 0.98
     stored = tables.study.warehouse.read(jobs.SEGMENT_CENTRES).orderBy("segment").collect()
     assert np.allclose([row.centre for row in stored], means)
-    assert (tables.result(jobs.bidder_segments).sort_values("user_id").segment.to_numpy() == segments).all()
+    assert (tables.result(jobs.bidder_segments).sort_values("user_id").segment.to_numpy() == found).all()
 
 
 def test_learned_links_agree_with_the_amounts_that_a_person_reads(tables):
@@ -283,6 +283,41 @@ def test_learned_links_agree_with_the_amounts_that_a_person_reads(tables):
     assert report.precision >= 0.95 and report.recall >= 0.9
 
 
+def test_garbled_bids_find_their_ledger_bid_but_refused_and_resent_ones_do_not(spark, tmp_path):
+    events, entered = [], []
+    for number in range(300):
+        lot, user, amount, second = 1 + number % 10, number % 7, 100 * (number // 10), 600 * number
+        entered.append((number, user, lot, amount, at(second + 0.3), "web"))
+        lot, amount = {55: (lot, "500 kr"), 66: (None, amount), 77: (999, amount)}.get(number, (lot, amount))
+        events.append(bid_event(lot, amount, second, session_id=user))
+    events.append(bid_event(6, "500 kr", 600 * 55 + 5, session_id=55 % 7))
+    events += [bid_event(3, 12_345, 600 * 400), bid_event(None, "undefined", 0, session_id=None), events[55]]
+    tables = {
+        "event_log": events,
+        "entered_bids": [*entered, (-1, None, 1, None, at(-9999), None)],
+        "auctions": [(1, at(0), at(600 * 500))],
+        "inventory": [(lot, 1, None, None) for lot in range(1, 11)],
+    }
+    links = jobs.learned_bid_linkage(spark, write_tables(tables, tmp_path))
+    expected = [(55, "amount", at(600 * 55)), (66, "lot_id", at(600 * 66)), (77, "lot_id", at(600 * 77))]
+    assert_same_rows(links.select("ledger_bid_id", "garbled", "ts"), expected)
+
+
+def test_equal_bidders_share_a_segment_even_if_there_are_fewer_kinds_than_segments(spark):
+    schema = "user_id INT, usual_source STRING, bids INT, lots INT, wins INT, winning_value INT"
+    profiles = [(1, "other", 1, 1, 0, 0), (2, None, 1, 1, 0, -50), (3, "partner", 90, 1, 9, 9000)]
+    segmented = segments.segment_bidders(frame(spark, schema, profiles), 5)
+    assert_same_rows(segmented.select("user_id", "segment"), [(1, 0), (2, 0), (3, 1)])
+
+
+def test_share_interval_of_tiny_groups_stays_within_bounds(spark):
+    schema = "lot_id INT, price_tier STRING, hammer_price INT, is_partner_win INT, month STRING"
+    lots = [(1, "Low", 10, 1, "2025-03"), (2, "High", 90, 0, "2025-03"), (3, "Mid", 0, 1, "2025-03")]
+    intervals = inference.partner_share_interval(frame(spark, schema, [*lots, (4, "Mid", 5, 1, "2025-06")]), PILOT)
+    expected = [("Low", 1, 1.0, 1.0, 1.0), ("High", 1, 0.0, 0.0, 0.0), ("Total", 2, 0.1, 0.0, 1.0)]
+    assert_same_rows(intervals, expected)
+
+
 def test_predictions_cover_every_row_with_its_split(any_tables):
     def split(is_labelled, time):
         return f"if({is_labelled}, if({time} >= '2025-10-01', 'test', 'train'), 'unlabelled')"

@@ -164,7 +164,8 @@ def test_division_is_replaced_alone_even_by_nothing(spark):
     rows = frame(spark, "part STRING, n INT", [("a", 1), ("b", 2), ("c", 3)])
     before = warehouse.replace(table, rows)
     warehouse.replace_division(table, "b", rows.withColumn("n", F.lit(9)))
-    after = warehouse.replace_division(table, "c", rows.where("false"))
+    warehouse.replace_division(table, "c", rows.where("false"))
+    after = warehouse.read(table)
     assert_same_rows(after, [("a", 1), ("b", 9)])
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
 

@@ -128,5 +128,6 @@ def test_file_far_out_of_load_order_is_reported_rather_than_lost(inbox):
     month = 30 * 86_400
     for seconds in (month, month, 0):
         inbox.deliver("click_log", [click(seconds)])
-    with pytest.raises(OutOfOrderError):
-        inbox.run(jobs.stream_click_bursts)
+    for _ in range(2):
+        with pytest.raises(OutOfOrderError):
+            inbox.run(jobs.stream_click_bursts)

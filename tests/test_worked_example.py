@@ -140,3 +140,16 @@ def test_settings_change_partner_fee_and_tiers(spark, tmp_path):
     first_lot = study.uplift.where("lot_id = 1").select("uplift", "user_source", "tier_range")
     assert_same_rows(first_lot, [(200, "guide", "200 - 500")])
     assert study.outcomes.where("lot_id = 3").first().house_fee == 8.0
+
+
+def test_sold_lot_without_a_win_adds_no_unknown_source(spark, tmp_path):
+    tables = {
+        "auctions": [(1, at(0), at(100))],
+        "inventory": [(1, 1, None, None)],
+        "won_lots": [(1, 1, Decimal(100), None, None, None, None)],
+        "event_log": [bid_event(1, "unreadable", source=P)],
+    }
+    study = Study(spark, write_tables(tables, tmp_path))
+    study.attributed_bids = study.attributed_bids.fillna(7, "user_id")
+    assert_same_rows(study.uplift.select("lot_id", "user_source"), [(1, None)])
+    assert_same_rows(study.wide_funnel().select("user_source"), [(P,), ("Total",)])
