@@ -35,13 +35,14 @@ def fit_bid_linkage(
     """Link tracked bids that have no candidate to ledger bids that have no tracked bid, one to one."""
     strict = matched_bids.where("match_type = 'strict'")
     known = strict.selectExpr(*_TRACKED, "ledger_bid_id AS true_bid_id", "user_id AS true_user_id")
-    orphans = lookup(tracked_bids, ledger_bids.select(*BID_KEY).distinct(), BID_KEY, "left_anti")
+    entered = ledger_bids.select(*BID_KEY).distinct()
+    orphans = lookup(tracked_bids.select(_TRACKED).distinct(), entered, BID_KEY, "left_anti")
     claimed = matched_bids.where("has_ledger_match").select("ledger_bid_id")
     unclaimed = ledger_bids.join(claimed, "ledger_bid_id", "left_anti")
     pairs = concurrently(
         tracked_bids.sparkSession,
         lambda: _neighbours(known, ledger_bids),
-        lambda: _neighbours(orphans.select(_TRACKED).distinct(), unclaimed),
+        lambda: _neighbours(orphans, unclaimed),
     )
     examples = materialize(_examples(stack(*pairs), strict, settings), "examples")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import is_win, shown_source
-from bidtrail.operators.keyed import lookup, stack
+from bidtrail.operators.keyed import stack
 from bidtrail.operators.running import with_preceding
 from bidtrail.settings import Settings
 
@@ -34,9 +34,12 @@ def journey_transitions(outcomes: DataFrame, tiers: DataFrame, settings: Setting
         shown_source(F.max(F.struct(order))["source"], settings).alias("origin"), F.bool_or(is_win()).alias("won")
     )
     return (
-        lookup(stack(onward, ends), tiers.select("lot_id", "price_tier"), ["lot_id"])
-        .groupBy("price_tier", "origin", "target")
+        stack(onward, ends)
+        .groupBy("lot_id", "origin", "target")
         .agg(F.count("*").alias("moves"), F.count_if("won").alias("wins"))
+        .join(tiers, "lot_id")
+        .groupBy("price_tier", "origin", "target")
+        .agg(F.sum("moves").alias("moves"), F.sum("wins").alias("wins"))
     )
 
 

@@ -68,13 +68,10 @@ def _lot_summaries(outcomes: DataFrame, settings: Settings) -> DataFrame:
 
 def _prior_bids(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """Per lot, the highest bid that is both earlier and lower than the partner's first."""
-    entries = (
-        outcomes.where(is_partner("user_source", settings))
-        .groupBy("lot_id")
-        .agg(F.min(F.struct("ts", "amount")).alias("entry"))
-    )
+    from_partner = is_partner("user_source", settings)
+    entries = outcomes.where(from_partner).groupBy("lot_id").agg(F.min(F.struct("ts", "amount")).alias("entry"))
     return (
-        lookup(outcomes, entries, ["lot_id"], "inner")
+        lookup(outcomes.where(~from_partner), entries, ["lot_id"], "inner")
         .where("ts < entry.ts AND amount < entry.amount")
         .groupBy("lot_id")
         .agg(F.max("amount").alias("prior_bid"))

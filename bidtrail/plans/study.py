@@ -67,6 +67,10 @@ class Study:
         """Replace a result's table, by deriving it anew or with the given ``rows``, and continue from it."""
         rows = result.derive(self) if rows is None else rows
         stored = self.warehouse.replace(result.table, rows, settings=self._fingerprint(result), **notes)
+        # Results are declared in order of dependency, so only those below this one can have become stale.
+        declared = list(vars(Study))
+        for name in declared[declared.index(result.attrname) + 1 :]:
+            vars(self).pop(name, None)
         setattr(self, result.attrname, stored)
         return stored
 
@@ -81,15 +85,15 @@ class Study:
         # Excluding other months changes the funnel alone, so the tables it is made from stay valid.
         return repr(self.settings if result is Study.funnel else replace(self.settings, excluded_months=()))
 
+    @step(tables.HOUSES)
+    def houses(self) -> DataFrame:
+        return self.sources["houses"]
+
     @cached_property
     def house_id(self) -> int | None:
         """The catalogue's id for the studied house."""
         return extract.house_id_of(self.houses, self.settings)
 
-    @step(tables.HOUSES)
-    def houses(self) -> DataFrame:
-        return self.sources["houses"]
-
     @step(tables.CLICKS)
     def clicks(self) -> DataFrame:
         return extract.extract_clicks(self.sources["click_log"], self.settings)

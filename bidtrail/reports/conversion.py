@@ -74,7 +74,7 @@ def registration_conversion(
         outcomes.where(is_win()).selectExpr("session_id", "ts", "true AS is_win"),
     )
     progress = (
-        lookup(actions, sessions, ["session_id"], "inner")
+        lookup(actions.distinct(), sessions, ["session_id"], "inner")
         .where("ts >= registered_at")
         .groupBy("session_id")
         .agg(F.expr("min(ts) FILTER (WHERE NOT is_win) AS first_bid_at"), F.expr("any(is_win) AS has_won"))

@@ -12,7 +12,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bidtrail import PILOT
 from bidtrail.definitions import definition
+from bidtrail.functions.times import within
 from bidtrail.plans import imports
 from bidtrail.sources.csv import export_csv, load_csv
 from bidtrail.sources.files import Folder
@@ -96,6 +98,13 @@ def test_database_extract_equals_the_file_extract(spark, tangled, database):
     assert_matches_sql(imports.extract_from_database(spark, database), definition("extract_ledger_bids"), tangled)
 
 
+def test_period_is_filtered_in_the_database_when_the_session_is_in_utc(spark, tangled, database, configure):
+    configure({"spark.sql.session.timeZone": "UTC", "spark.sql.maxMetadataStringLength": "5000"})
+    auctions = database.read(spark, "auctions").where(within("end_date", PILOT.period_start, PILOT.period_end))
+    assert "*GreaterThanOrEqual(end_date" in auctions._jdf.queryExecution().executedPlan().toString()
+    assert_matches_sql(imports.extract_from_database(spark, database), definition("extract_ledger_bids"), tangled)
+
+
 def test_parallel_read_keeps_null_and_repeated_keys(spark, tangled, database):
     audit = database.read(spark, "bid_audit")
     assert audit.select(F.spark_partition_id()).distinct().count() == 3

@@ -153,3 +153,10 @@ def test_sold_lot_without_a_win_adds_no_unknown_source(spark, tmp_path):
     study.attributed_bids = study.attributed_bids.fillna(7, "user_id")
     assert_same_rows(study.uplift.select("lot_id", "user_source"), [(1, None)])
     assert_same_rows(study.wide_funnel().select("user_source"), [(P,), ("Total",)])
+
+
+def test_storing_a_result_renews_what_follows_from_it(spark, tmp_path):
+    study = Study(spark, write_example(tmp_path))
+    assert study.filled_bids.count() == 10
+    study.store(Study.clean_bids, study.clean_bids.where("lot_id <> 5"))
+    assert study.filled_bids.count() == 8
