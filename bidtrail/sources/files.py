@@ -15,6 +15,11 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder with its scheme and full path, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """Names in a subfolder, sorted and without hidden files; none if it does not exist."""
         path = self._new_path(self._path, subfolder)
@@ -32,12 +37,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Create a UTF-8 file as ``create_bytes`` does."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._new_path(self._path, name)
         draft = self._new_path(target.getParent(), f"_{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
