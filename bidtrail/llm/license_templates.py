@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # How each licence is named in a one-line notice.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
@@ -67,15 +69,16 @@ _TEXTS = {
         3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
         promote products derived from this software without specific prior written permission.
     """,
+    "GPL-1.0": _GNU_HEADER.format("General", "1"),
     "GPL-2.0": _GNU_HEADER.format("General", "2"),
     "GPL-3.0": _GNU_HEADER.format("General", "3"),
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.
     """,
+    "LGPL-2.0": _GNU_HEADER.format("Library General", "2"),
     "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -84,6 +87,13 @@ _TEXTS = {
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.
     """,
+    "MPL-1.1": """
+        The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+        use this file except in compliance with the License. You may obtain a copy of the License at
+        https://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, WITHOUT
+        WARRANTY OF ANY KIND, either express or implied. See the License for the specific language governing rights and
+        limitations under the License.
+    """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -96,6 +106,7 @@ _TEXTS = {
 }
 
 TEMPLATES = (
+    (RIGHTS_RESERVED, "All rights reserved."),
     *_TEXTS.items(),
     *_TITLES.items(),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.llm.batches import map_texts
-from bidtrail.llm.license_templates import TEMPLATES
+from bidtrail.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from bidtrail.operators.keyed import first_per_key, lookup
 from bidtrail.sources.scratch import materialize
 
@@ -47,8 +47,9 @@ def scan_licenses(
 
     A header is a run of lines or sentences that starts with licensing words, anywhere in a text. All headers, and
     the whole text, are compared with ``templates``, pairs of a licence and a wording, by the cosine of their TF-IDF
-    vectors. Of the matches that reach ``min_similarity``, that which covers the most wording decides, so the terms
-    of a licence beat the "All rights reserved" above them. Ties go to the earlier header and template.
+    vectors. Of the matches that reach ``min_similarity``, that which covers the most wording decides, and any
+    licence beats the "All rights reserved" that often stands above it. Ties go to the earlier header and template.
+    A licence that has no template but is worded much like one that has, such as an older version, passes for that one.
 
     ``origin`` says where the licence was read, and ``license_path`` in which file:
 
@@ -153,7 +154,7 @@ class _TemplateIndex:
         runs = [[[word for of_sentence in words for word in of_sentence]]]
         runs += (_header(words, start) for start, sentence in enumerate(sentences) if re.search(_CUE, sentence))
         matches = (match for run in runs for match in self._growing_matches(run) if match.similarity >= min_similarity)
-        return max(matches, key=lambda match: match.evidence, default=None)
+        return max(matches, key=lambda match: (match.license != RIGHTS_RESERVED, match.evidence), default=None)
 
     def _growing_matches(self, sentences: Iterable[list[str]]) -> Iterator[_Match]:
         """The nearest template of the first sentence, of the first two, and so on."""
