@@ -47,7 +47,7 @@ _FEATURE_BITS = 13
 _FEATURES = 1 << _FEATURE_BITS
 # The lengths of the byte n-grams, each with the odd multiplier that hashes it.
 _NGRAM_MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA6B, 4: 0xC2B2AE35}
-_PIECE_BYTES = 1 << 17
+_PIECE_BYTES = 1 << 16
 # Each sampled text is learned whole, and through excerpts of these lengths, which stand for short documents.
 _EXCERPT_CHARACTERS = (12, 60)
 _COST, _EPOCHS = 4.0, 12
