@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.models.training import Fit, split_by_time, words
+from bidtrail.operators.keyed import lookup
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 
@@ -17,9 +18,9 @@ _SHOWN = ["listing_id", "split", "category_name"]
 
 def fit_listing_category(archive: DataFrame, live: DataFrame, categories: DataFrame, settings: Settings) -> Fit:
     """Give every listing of either catalogue a ``predicted_category``, by naive Bayes on its title's words."""
+    listings = live.unionByName(archive.join(live, "listing_id", "left_anti"))
     examples = (
-        live.unionByName(archive.join(live, "listing_id", "left_anti"))
-        .join(categories.withColumnRenamed("name", "category_name"), "category_id", "left")
+        lookup(listings, categories.withColumnRenamed("name", "category_name"), ["category_id"])
         .withColumn("split", split_by_time(F.col("category_name").isNotNull(), "created", settings))
         .select(*_SHOWN, "title")
     )

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import is_partner
-from bidtrail.operators.keyed import lookup, stack
+from bidtrail.operators.keyed import lookup
 from bidtrail.settings import Settings
 
+_JOURNEY = ["lot_id", "user_id"]
+
 
-def infer_user_source(
-    bids: DataFrame, settings: Settings, order: Sequence[str] = ("ts", "lot_id", "amount")
-) -> DataFrame:
+def infer_user_source(bids: DataFrame, settings: Settings) -> DataFrame:
     """Each bidder's usual source: partner or other by majority, and on a tie that of their first bid.
 
-    Any third source casts no vote, but can win a tie by coming first in ``order``.
+    Any third source casts no vote, but can win a tie by coming first.
     """
     votes = (
         bids.where("user_id IS NOT NULL AND source IS NOT NULL")
@@ -25,9 +23,14 @@ def infer_user_source(
         .agg(
             F.count_if(F.col("source") == settings.partner_source).alias("partner_votes"),
             F.count_if(F.col("source") == settings.other_source).alias("other_votes"),
-            F.min(F.struct(*order, "source"))["source"].alias("first_source"),
+            F.expr("min(struct(ts, lot_id, amount, source)).source AS first_source"),
         )
     )
+    return with_majority(votes, settings)
+
+
+def with_majority(votes: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``inferred_source`` that follows from ``partner_votes``, ``other_votes`` and ``first_source``."""
     majority = (
         F.when(F.expr("partner_votes > other_votes"), settings.partner_source)
         .when(F.expr("other_votes > partner_votes"), settings.other_source)
@@ -38,30 +41,31 @@ def infer_user_source(
 
 def infer_source(bids: DataFrame, user_sources: DataFrame) -> DataFrame:
     """Fill each missing source with the bidder's usual one. A known source is never replaced."""
-    usual = user_sources.selectExpr("user_id", "inferred_source AS source")
-    # Only the few bids that can gain a source are shuffled by user.
-    is_fillable = F.expr("source IS NULL AND user_id IS NOT NULL")
-    filled = lookup(bids.where(is_fillable).drop("source"), usual, ["user_id"])
-    return bids.where(~is_fillable).unionByName(filled)
+    usual = lookup(bids, user_sources.select("user_id", "inferred_source"), ["user_id"])
+    return usual.withColumn("source", F.coalesce("source", "inferred_source")).drop("inferred_source")
+
 
+def attribute_bids(bids: DataFrame, user_sources: DataFrame, settings: Settings) -> DataFrame:
+    """Fill missing sources as ``infer_source`` does, and add ``user_source`` by the rule of the first touch.
 
-def attribute_first_touch(bids: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``user_source``: the partner for all of a bidder's bids on a lot it brought them to.
+    That is the partner for all of a bidder's bids on a lot it brought them to. Other bids keep their own source, and
+    the label does not carry over to the bidder's other lots.
 
-    Other bids keep their own source. The label does not carry over to the bidder's other lots.
+    Both rules are worked out on five columns. The whole rows then meet, once, only the journeys that change.
     """
-    from_partner = is_partner("source", settings)
-    referred = (
-        bids.groupBy("lot_id", "user_id")
+    narrow = bids.where("user_id IS NOT NULL").selectExpr(*_JOURNEY, "ts", "amount", "source", "source AS tracked")
+    journeys = (
+        infer_source(narrow, user_sources)
+        .groupBy(*_JOURNEY)
         .agg(
+            F.expr("max(source) FILTER (WHERE tracked IS NULL) AS usual_source"),
             F.expr("min(struct(ts, amount, source)).source AS first_touch"),
-            F.bool_and(from_partner).alias("is_all_partner"),
+            F.bool_and(is_partner("source", settings)).alias("is_all_partner"),
         )
-        .where(is_partner("first_touch", settings) & ~F.col("is_all_partner"))
-    )
-    may_change = ~from_partner & F.col("user_id").isNotNull()
-    return (
-        stack(bids.where(~may_change), lookup(bids.where(may_change), referred, ["lot_id", "user_id"]))
-        .withColumn("user_source", F.coalesce("first_touch", "source"))
-        .drop("first_touch", "is_all_partner")
+        .withColumn("is_referred", is_partner("first_touch", settings) & ~F.col("is_all_partner"))
+        .where("is_referred OR usual_source IS NOT NULL")
     )
+    source = F.coalesce("source", "usual_source")
+    user_source = F.when(F.col("is_referred"), settings.partner_source).otherwise(source)
+    changed = lookup(bids, journeys, _JOURNEY).withColumns({"source": source, "user_source": user_source})
+    return changed.select(*bids.columns, "user_source")

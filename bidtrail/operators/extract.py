@@ -10,6 +10,7 @@ from bidtrail.functions.terms import is_placed_bid, is_registration
 from bidtrail.functions.times import month_of, within
 from bidtrail.operators.keyed import first_per_key, lookup
 from bidtrail.settings import Settings
+from bidtrail.sources.scratch import materialize
 
 
 def house_id_of(houses: DataFrame, settings: Settings) -> int | None:
@@ -79,33 +80,36 @@ def backfill_lot_ids(bids: DataFrame) -> DataFrame:
 
 def extract_tracked_bids(event_log: DataFrame, settings: Settings) -> DataFrame:
     """The program's placed bids, repeats included, each with the lot id of its URL or else of its label."""
-    return backfill_lot_ids(extract_placed_bids(event_log, settings))
+    # The backfill reads its input three times. Writing the parsed bids down keeps it to one pass over the log.
+    return backfill_lot_ids(materialize(extract_placed_bids(event_log, settings), "placed-bids"))
 
 
 def extract_listings(
     archive: DataFrame, live: DataFrame, categories: DataFrame, house_id: int | None, settings: Settings
 ) -> DataFrame:
     """The house's listings with lot id and category name, each from the catalogue in charge of its date."""
+    archived = extract_catalogue("archive", archive, categories, house_id, settings)
+    return archived.unionByName(extract_catalogue("live", live, categories, house_id, settings))
+
+
+def extract_catalogue(
+    store: str, listings: DataFrame, categories: DataFrame, house_id: int | None, settings: Settings
+) -> DataFrame:
+    """The part of ``extract_listings`` that one ``store`` is in charge of: the archive or the live catalogue."""
     cutover = min(max(settings.catalogue_cutover, settings.lookback_start), settings.period_end)
-    archived = archive.where(within("created", settings.lookback_start, cutover))
-    current = live.where(within("created", cutover, settings.period_end))
-    return (
-        archived.withColumn("store", F.lit("archive"))
-        .unionByName(current.withColumn("store", F.lit("live")))
-        .where(F.col("house_id") == F.lit(house_id))
-        .join(categories, "category_id", "left")
-        .select(
-            "store",
-            "listing_id",
-            "title",
-            listing_lot_id("url", settings.lot_id_pattern).alias("lot_id"),
-            "url",
-            "house_id",
-            "category_id",
-            F.col("name").alias("category_name"),
-            "created",
-            "updated",
-        )
+    start, end = {"archive": (settings.lookback_start, cutover), "live": (cutover, settings.period_end)}[store]
+    own = listings.where(within("created", start, end) & (F.col("house_id") == F.lit(house_id)))
+    return lookup(own, categories, ["category_id"]).select(
+        F.lit(store).alias("store"),
+        "listing_id",
+        "title",
+        listing_lot_id("url", settings.lot_id_pattern).alias("lot_id"),
+        "url",
+        "house_id",
+        "category_id",
+        F.col("name").alias("category_name"),
+        "created",
+        "updated",
     )
 
 
@@ -123,25 +127,21 @@ def extract_lot_results(
     ``month`` is the auction's last month, in which the house settles all its sales.
     """
     lots = inventory.withColumnRenamed("end_date", "lot_end_date")
-    return (
-        lots.join(_settled_auctions(auctions, settings), "auction_id")
-        .join(categories, "category_id", "left")
-        .join(_sales(won_lots, winner_refs, bid_audit), "lot_id", "left")
-        .select(
-            "auction_id",
-            "start_date",
-            "end_date",
-            month_of("end_date").alias("month"),
-            "lot_id",
-            F.col("name").alias("ledger_category"),
-            "lot_end_date",
-            "winning_bid_id",
-            "winner_id",
-            "hammer_price",
-            "opening_price",
-            "buyers_premium",
-            "commission",
-        )
+    lots = lookup(lots.join(_settled_auctions(auctions, settings), "auction_id"), categories, ["category_id"])
+    return lots.join(_sales(won_lots, winner_refs, bid_audit), "lot_id", "left").select(
+        "auction_id",
+        "start_date",
+        "end_date",
+        month_of("end_date").alias("month"),
+        "lot_id",
+        F.col("name").alias("ledger_category"),
+        "lot_end_date",
+        "winning_bid_id",
+        "winner_id",
+        "hammer_price",
+        "opening_price",
+        "buyers_premium",
+        "commission",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import NOT_WIN, WIN, is_win
-from bidtrail.operators.keyed import first_per_key, lookup, stack
+from bidtrail.operators.keyed import first_per_key, lookup
 from bidtrail.settings import Settings
 
 # What analyses of the outcomes need; the remaining columns only describe the lot, the house and the page.
@@ -36,17 +36,7 @@ def flag_winners(attributed_bids: DataFrame) -> DataFrame:
     The bid that the ledger names wins. If that bid is not among a lot's rows, every bid that reaches the
     hammer price wins, so a lot can have no winner or several.
     """
-    sold = attributed_bids.where("hammer_price IS NOT NULL")
-    named = sold.where(_IS_NAMED).select("lot_id").distinct().withColumn("has_named_bid", F.lit(True))
-    # Most bids lose whatever else happened on their lot, and need not be shuffled to find that out.
-    may_win = F.expr(f"({_IS_NAMED} OR amount >= hammer_price) IS TRUE")
-    wins = F.expr(f"{_IS_NAMED} OR has_named_bid IS NULL")
-    contenders = (
-        lookup(sold.where(may_win), named, ["lot_id"])
-        .withColumn("winning_sign", F.when(wins, WIN).otherwise(NOT_WIN))
-        .drop("has_named_bid")
-    )
-    return contenders.unionByName(sold.where(~may_win).withColumn("winning_sign", F.lit(NOT_WIN)))
+    return _judged(attributed_bids).drop("tops_unwon_lot")
 
 
 def clean_outcomes(flagged: DataFrame) -> DataFrame:
@@ -62,30 +52,27 @@ def clean_outcomes(flagged: DataFrame) -> DataFrame:
     return wins.withColumn("amount", F.col("hammer_price")).unionByName(losses)
 
 
-def synthetic_wins(attributed_bids: DataFrame) -> DataFrame:
-    """A win for the recorded buyer of each sold lot whose bids all lost and stop below the hammer price.
+def resolve_outcomes(attributed_bids: DataFrame) -> DataFrame:
+    """The flagged and cleaned bids, and a synthetic win on each sold lot whose bids all stop below the hammer price.
 
-    It copies the lot's highest bid. The tracker never saw it, so it has no page, session, time or source.
+    That win goes to the recorded buyer and copies the lot's highest bid. The tracker never saw it, so it has no page,
+    session, time or source.
     """
-    sold = attributed_bids.where("hammer_price IS NOT NULL")
-    # If a lot has any winner, its first row in this order is one.
-    strongest = first_per_key(sold, ["lot_id"], [F.expr(_IS_NAMED).desc(), F.desc("amount")])
-    highest = strongest.where(f"NOT {_IS_NAMED} AND amount < hammer_price")
-    return highest.drop("url", "source", "user_source", "session_id", "ts", "bid_type").withColumns(
-        {
-            "amount": F.col("hammer_price"),
-            "ledger_bid_id": F.col("winning_bid_id"),
-            "user_id": F.col("winner_id"),
-            "has_ledger_match": F.lit(False),
-            "match_type": F.lit("synthetic"),
-            "winning_sign": F.lit(WIN),
-        }
+    synthetic = {
+        **dict.fromkeys(["url", "source", "user_source", "session_id", "ts", "bid_type"], "NULL"),
+        "ledger_bid_id": "winning_bid_id",
+        "user_id": "winner_id",
+        "has_ledger_match": "false",
+        "match_type": "'synthetic'",
+        "winning_sign": f"'{WIN}'",
+    }
+    copies = F.expr("explode(IF(tops_unwon_lot, array(false, true), array(false)))")
+    completed = (
+        _judged(attributed_bids)
+        .withColumn("is_copy", copies)
+        .withColumns({name: F.expr(f"IF(is_copy, {value}, {name})") for name, value in synthetic.items()})
     )
-
-
-def add_synthetic_wins(cleaned: DataFrame, attributed_bids: DataFrame) -> DataFrame:
-    """The cleaned outcomes, and the synthetic wins for the bids they were made from."""
-    return stack(cleaned, synthetic_wins(attributed_bids))
+    return clean_outcomes(completed.drop("tops_unwon_lot", "is_copy"))
 
 
 def add_commissions(outcomes: DataFrame, settings: Settings) -> DataFrame:
@@ -97,3 +84,15 @@ def add_commissions(outcomes: DataFrame, settings: Settings) -> DataFrame:
             "house_fee": F.when(is_win(), house_fee),
         }
     )
+
+
+def _judged(attributed_bids: DataFrame) -> DataFrame:
+    """The bids on sold lots with their ``winning_sign``, and whether each ``tops_unwon_lot``."""
+    sold = attributed_bids.where("hammer_price IS NOT NULL")
+    # One aggregate serves both. Only the minority of lots whose named bid is missing is joined back.
+    lots = sold.groupBy("lot_id").agg(F.expr(f"NOT any({_IS_NAMED}) AS is_open"), F.expr("max(amount) AS top_amount"))
+    return lookup(sold, lots.where("is_open"), ["lot_id"]).selectExpr(
+        *sold.columns,
+        f"IF({_IS_NAMED} OR is_open AND amount >= hammer_price, '{WIN}', '{NOT_WIN}') AS winning_sign",
+        "amount = top_amount AND amount < hammer_price AS tops_unwon_lot",
+    )

@@ -27,7 +27,7 @@ def clean_bids(tracked_bids: DataFrame, listings: DataFrame, houses: DataFrame)
     """
     bids = first_per_key(tracked_bids, BID_KEY, BID_SENIORITY)
     listed = lookup(bids, listings.select("lot_id", "house_id", "category_name"), ["lot_id"])
-    return listed.join(houses.select("program_id", "house_name", "is_client"), "program_id", "left").select(
+    return lookup(listed, houses.select("program_id", "house_name", "is_client"), ["program_id"]).select(
         "program_id",
         "house_id",
         "house_name",

@@ -37,7 +37,7 @@ def price_uplift(outcomes: DataFrame, tiers: DataFrame, settings: Settings) -> D
             "has_partner",
             baseline.alias("baseline_price"),
             "partner_final_bid",
-            F.try_subtract("partner_final_bid", baseline).alias("uplift"),
+            (F.col("partner_final_bid") - baseline).alias("uplift"),
             is_partner("user_source", settings).cast("int").alias("is_partner_win"),
             "user_source",
             "price_tier",

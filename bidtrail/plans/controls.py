@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.functions.numbers import total
+from bidtrail.functions.terms import TOTAL
 from bidtrail.operators.keyed import stack
 
 
@@ -35,7 +37,7 @@ def lot_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def totals(rows: DataFrame) -> DataFrame:
         return _having(rows, amount="bigint").selectExpr(
-            "count(*) AS row_count", "count(DISTINCT lot_id) AS lot_count", "try_sum(amount) AS amount_sum"
+            "count(*) AS row_count", "count(DISTINCT lot_id) AS lot_count", "sum(amount) AS amount_sum"
         )
 
     return _named({name: totals(rows) for name, rows in tables.items()})
@@ -54,6 +56,17 @@ def tier_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _named({name: totals(rows) for name, rows in tables.items()})
 
 
+def price_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and summed prices of the dashboard's tables; of the funnel, its total winning value."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        of_funnel = f"IF(event_type = 'total_winning_value' AND user_source = '{TOTAL}', bigint(value), NULL)"
+        price = next((name for name in ("hammer_price", "max_bid_price") if name in rows.columns), of_funnel)
+        return rows.agg(F.count("*").alias("row_count"), total(F.expr(price)).alias("price_sum"))
+
+    return _named({name: totals(rows) for name, rows in tables.items()})
+
+
 def _named(frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[rows.select(F.lit(name).alias("table_name"), "*") for name, rows in frames.items()])
 

@@ -6,6 +6,7 @@ holds for the same settings; what is not there is derived from the source tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,13 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators import funnel, tiers
 from bidtrail.plans import controls, refresh
+from bidtrail.plans.houses import House, across_houses, refresh_houses
 from bidtrail.plans.refresh import ANALYTICS, PROCESSED, RAW
 from bidtrail.plans.study import Study
+from bidtrail.plans.tables import DASHBOARD, FUNNEL
 from bidtrail.settings import PILOT, Settings
+from bidtrail.sources.catalog import read_view
+from bidtrail.sources.warehouse import Warehouse
 
 
 def full_refresh(
@@ -29,14 +34,60 @@ def full_refresh(
     """Rebuild every raw, processed and analytics table from the source tables, and return the funnel.
 
     With ``database``, each table also becomes a view of that name in Spark's catalog, for dashboards to query.
+    The views then follow every later job on this destination.
     """
     study = Study(spark, source, destination, settings)
-    refresh.refresh(study)
     if database:
-        refresh.register_tables(study, database)
+        study.warehouse.publish(refresh.tables_of(RAW, PROCESSED, ANALYTICS), database)
+    refresh.refresh(study)
     return study.funnel
 
 
+def publish_dashboard_tables(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = PILOT,
+    *,
+    database: str = "dashboard",
+) -> DataFrame:
+    """Publish the seven output tables under stable names in ``database``; return totals read through those names.
+
+    Tables that the destination lacks are built first. From then on every step, layer or resumed run renews the names
+    of the tables it writes, and a name shows the whole old or the whole new table.
+    """
+    study = Study(spark, source, destination, settings)
+    study.warehouse.publish(DASHBOARD, database)
+    refresh.build_missing(study, RAW, PROCESSED, ANALYTICS)
+    return controls.price_totals({table.name: read_view(spark, database, table.name) for table in DASHBOARD})
+
+
+def multi_house_attribution(
+    spark: SparkSession,
+    source: str,
+    destination: str | None = None,
+    settings: Settings = PILOT,
+    *,
+    houses: Sequence[str | House] = (),
+) -> DataFrame:
+    """Rebuild every table for each of several houses, and return the funnels of all houses in the destination.
+
+    A house is a ``House``, or ``PROGRAM=FOLDER`` if it has ``settings`` but for its program and keeps its ledger in
+    that folder. Without ``houses``, the house of ``settings`` is run on the ledger in ``source``.
+    """
+
+    def parse(house: str) -> House:
+        program_id, _, ledger = house.partition("=")
+        if not ledger:
+            raise ValueError(f"{house!r} is not of the form PROGRAM=FOLDER")
+        return House(replace(settings, program_id=program_id), ledger)
+
+    root = Warehouse(spark, destination).root
+    chosen = [parse(house) if isinstance(house, str) else house for house in houses]
+    refresh_houses(spark, source, root, chosen or [House(settings, source)])
+    return across_houses(spark, root, FUNNEL)
+
+
 def resume_refresh(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
 ) -> DataFrame:
@@ -135,11 +186,14 @@ def clean_bids(
 def normalize_amounts(
     spark: SparkSession, source: str, destination: str | None = None, settings: Settings = PILOT
 ) -> DataFrame:
-    """Rewrite the stored lot results in place, with whole-number prices and floating-point fees."""
+    """Rewrite the stored lot results in place, with whole-number prices and floating-point fees.
+
+    The same rows become the table of lots that all later steps read.
+    """
     study = Study(spark, source, destination, settings)
     if not study.is_stored(Study.lot_results):
         study.store(Study.lot_results)
-    return study.store(Study.lot_results, Study.lots.derive(study))
+    return study.store(Study.lot_results, study.store(Study.lots))
 
 
 def attach_bids(

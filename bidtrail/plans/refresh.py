@@ -62,7 +62,9 @@ def build_missing(study: Study, *layers: Layer, **notes: Any) -> list[str]:
     kept, is_intact = [], True
     for wave in (wave for layer in layers for wave in layer):
         missing = [result for result in wave if not (is_intact and study.is_stored(result, **notes))]
-        kept += [result.table.name for result in wave if result not in missing]
+        for table in (result.table for result in wave if result not in missing):
+            study.warehouse.renew_views(table)
+            kept.append(table.name)
         _store_together(study, missing, **notes)
         is_intact = not missing
     return kept
@@ -85,6 +87,13 @@ def refresh(study: Study, *, resume: bool = False, stop_after: Step | None = Non
     return build_missing(study, waves, refresh=number)
 
 
+def renew_stored(study: Study, fresh: Study) -> None:
+    """Replace each table that the destination holds with that of ``fresh``, so that all are of one generation."""
+    for wave in (*RAW, *PROCESSED, *ANALYTICS):
+        held = [result for result in wave if study.is_stored(result)]
+        concurrently(study.spark, *[partial(study.store, result, getattr(fresh, result.attrname)) for result in held])
+
+
 def load_through_csv(study: Study) -> None:
     """Export each raw table to a new folder under ``<destination>/exports`` and store it from those files."""
     folder = f"{study.warehouse.root}/exports/{uuid4().hex}"
@@ -100,16 +109,11 @@ def load_through_csv(study: Study) -> None:
 
 def stored_tables(study: Study, *layers: Layer) -> dict[str, DataFrame]:
     """The layers' tables by name, read back from the destination."""
-    return {table.name: study.warehouse.read(table) for table in _tables_of(*layers)}
-
-
-def register_tables(study: Study, database: str) -> None:
-    """Point a view in the catalog's database at the current version of every table."""
-    for table in _tables_of(RAW, PROCESSED, ANALYTICS):
-        study.warehouse.register(table, database)
+    return {table.name: study.warehouse.read(table) for table in tables_of(*layers)}
 
 
-def _tables_of(*layers: Layer) -> list[Table]:
+def tables_of(*layers: Layer) -> list[Table]:
+    """The layers' tables in the order in which they are written."""
     return [result.table for layer in layers for wave in layer for result in wave]
 
 

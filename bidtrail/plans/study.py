@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Callable
 from functools import cached_property, partial
 from typing import Any
 
@@ -13,10 +12,13 @@ from bidtrail.operators import attribution, extract, funnel, matching, outcomes,
 from bidtrail.plans import tables
 from bidtrail.session import concurrently
 from bidtrail.settings import PILOT, Settings
-from bidtrail.sources.parquet import SourceTables
+from bidtrail.sources.parquet import Source, source_tables
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 
+LOT_RESULT_TABLES = ("auctions", "inventory", "categories", "won_lots", "winner_refs", "bid_audit")
+LEDGER_BID_TABLES = ("auctions", "inventory", "entered_bids")
+
 
 class Step(cached_property):
     """One result of a study: read from its stored table if there is one, otherwise derived on first use."""
@@ -54,18 +56,21 @@ class Study:
     def __init__(
         self,
         spark: SparkSession,
-        source: str | Mapping[str, DataFrame],
+        source: Source,
         destination: str | None = None,
         settings: Settings = PILOT,
     ) -> None:
         self.spark = spark
-        self.sources = source if isinstance(source, Mapping) else SourceTables(spark, source)
+        self.sources = source_tables(spark, source)
         self.warehouse = Warehouse(spark, destination)
         self.settings = settings
 
     def store(self, result: Step, rows: DataFrame | None = None, **notes: Any) -> DataFrame:
         """Replace a result's table, by deriving it anew or with the given ``rows``, and continue from it."""
         rows = result.derive(self) if rows is None else rows
+        if result is Study.registrations:
+            # An ordered write samples its input first, which would be one more pass over the whole event log.
+            rows = materialize(rows, "registrations")
         stored = self.warehouse.replace(result.table, rows, settings=self._fingerprint(result), **notes)
         # Results are declared in order of dependency, so only those below this one can have become stale.
         declared = list(vars(Study))
@@ -82,8 +87,7 @@ class Study:
         return expected.items() <= self.warehouse.notes(result.table).items()
 
     def _fingerprint(self, result: Step) -> str:
-        # Excluding other months changes the funnel alone, so the tables it is made from stay valid.
-        return repr(self.settings if result is Study.funnel else replace(self.settings, excluded_months=()))
+        return repr(self.settings) if result is Study.funnel else self.settings.fingerprint
 
     @step(tables.HOUSES)
     def houses(self) -> DataFrame:
@@ -113,13 +117,11 @@ class Study:
 
     @step(tables.LOT_RESULTS)
     def lot_results(self) -> DataFrame:
-        names = ("auctions", "inventory", "categories", "won_lots", "winner_refs", "bid_audit")
-        return extract.extract_lot_results(*[self.sources[name] for name in names], self.settings)
+        return extract.extract_lot_results(*[self.sources[name] for name in LOT_RESULT_TABLES], self.settings)
 
     @step(tables.LEDGER_BIDS)
     def ledger_bids(self) -> DataFrame:
-        ledger = [self.sources[name] for name in ("auctions", "inventory", "entered_bids")]
-        return extract.extract_ledger_bids(*ledger, self.settings)
+        return extract.extract_ledger_bids(*[self.sources[name] for name in LEDGER_BID_TABLES], self.settings)
 
     @step(tables.LISTINGS)
     def listings(self) -> DataFrame:
@@ -159,8 +161,7 @@ class Study:
 
     @step(tables.ATTRIBUTED_BIDS, shared=True)
     def attributed_bids(self) -> DataFrame:
-        sourced = attribution.infer_source(self.filled_bids, self.user_sources)
-        return attribution.attribute_first_touch(sourced, self.settings)
+        return attribution.attribute_bids(self.filled_bids, self.user_sources, self.settings)
 
     @step()
     def flagged_bids(self) -> DataFrame:
@@ -174,8 +175,7 @@ class Study:
 
     @step(tables.OUTCOMES)
     def outcomes(self) -> DataFrame:
-        completed = outcomes.add_synthetic_wins(self.cleaned_outcomes, self.attributed_bids)
-        return outcomes.add_commissions(completed, self.settings)
+        return outcomes.add_commissions(outcomes.resolve_outcomes(self.attributed_bids), self.settings)
 
     @step()
     def outcome_facts(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from bidtrail.sources.warehouse import Table
 
 _BY_LOT_AND_HOUSE = ("lot_id", "house_id")
-_BY_TIER_AND_SOURCE = ("price_tier", "user_source")
+_BY_TIER_AND_SOURCE = {"clustered_by": ("price_tier", "user_source"), "divided_by": "price_tier"}
 
 # Raw layer
 HOUSES = Table("houses", "Auction houses, one row per tracking program")
@@ -24,10 +24,13 @@ OUTCOMES = Table("lot_outcomes", "Winning and losing bids of sold lots, with fee
 
 # Analytics layer
 TIERS = Table("price_tiers", "The price tier of each lot that has a bid or a sale", ordered_by=("lot_id",))
-TIERED_BIDS = Table("tiered_bids", "Attributed bids with their lot's price tier", _BY_TIER_AND_SOURCE)
-TIERED_OUTCOMES = Table("tiered_outcomes", "Bids on sold lots with the lot's price tier", _BY_TIER_AND_SOURCE)
+TIERED_BIDS = Table("tiered_bids", "Attributed bids with their lot's price tier", **_BY_TIER_AND_SOURCE)
+TIERED_OUTCOMES = Table("tiered_outcomes", "Bids on sold lots with the lot's price tier", **_BY_TIER_AND_SOURCE)
 UPLIFT = Table("price_uplift", "How far the partner's bidders raised each sold lot's price", ("lot_id",))
 FUNNEL = Table("source_funnel", "Sixteen metrics from clicks to revenue, by traffic source")
 
+# What a dashboard reads
+DASHBOARD = (ATTRIBUTED_BIDS, OUTCOMES, TIERS, TIERED_BIDS, TIERED_OUTCOMES, UPLIFT, FUNNEL)
+
 # Not part of a refresh
 UPLOADED_LOT_RESULTS = Table("uploaded_lot_results", "Prices and fees that were uploaded by hand")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from bidtrail.functions.numbers import total
 from bidtrail.functions.terms import is_reported, is_win, shown_source
 from bidtrail.functions.times import month_of, months_apart
-from bidtrail.operators.attribution import attribute_first_touch, infer_source
+from bidtrail.operators.attribution import attribute_bids
 from bidtrail.operators.keyed import stack
-from bidtrail.operators.outcomes import add_synthetic_wins, clean_outcomes, flag_winners
+from bidtrail.operators.outcomes import resolve_outcomes
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 
@@ -110,15 +110,14 @@ def untracked_wins(outcomes: DataFrame, ledger_bids: DataFrame) -> DataFrame:
 
 def source_provenance(filled_bids: DataFrame, user_sources: DataFrame, settings: Settings) -> DataFrame:
     """Each source's reported bids and wins by what its claim rests on, from observation down to inference."""
-    sourced = infer_source(filled_bids.withColumn("tracked_source", F.col("source")), user_sources)
+    bids = attribute_bids(filled_bids.withColumn("tracked_source", F.col("source")), user_sources, settings)
     basis = (
         F.when(F.expr("user_source IS DISTINCT FROM source"), "first_touch")
         .when(F.expr("tracked_source IS NOT NULL"), "tracked")
         .otherwise("inferred")
     )
-    bids = attribute_first_touch(sourced, settings).where(is_reported(settings)).withColumn("basis", basis)
-    bids = materialize(bids, "bids")
-    wins = add_synthetic_wins(clean_outcomes(flag_winners(bids)), bids).where(is_win())
+    bids = materialize(bids.where(is_reported(settings)).withColumn("basis", basis), "bids")
+    wins = resolve_outcomes(bids).where(is_win())
     return (
         stack(bids.select("user_source", "basis"), wins.select("user_source", "basis", "hammer_price"))
         .groupBy(

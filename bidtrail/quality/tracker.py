@@ -15,7 +15,7 @@ ACCEPTED = "ok"
 
 def mark_known_programs(events: DataFrame, houses: DataFrame) -> DataFrame:
     """Add ``is_known``: true if the house list has the row's program, else null."""
-    return events.join(houses.selectExpr("program_id", "true AS is_known"), "program_id", "left")
+    return lookup(events, houses.selectExpr("program_id", "true AS is_known"), ["program_id"])
 
 
 def judge_events(event_log: DataFrame, houses: DataFrame) -> DataFrame:

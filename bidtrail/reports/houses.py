@@ -9,6 +9,7 @@ from bidtrail.functions.parsing import any_house_lot_id
 from bidtrail.functions.terms import BID_KEY, is_partner, is_registration
 from bidtrail.functions.times import month_of, within
 from bidtrail.operators.extract import backfill_lot_ids, placed_bids
+from bidtrail.operators.keyed import lookup
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 
@@ -19,23 +20,22 @@ def all_houses_clean_bids(event_log: DataFrame, houses: DataFrame, settings: Set
     bids = placed_bids(events.where("program_id IS NOT NULL"), settings).withColumn("lot_id", any_house_lot_id("url"))
     # The backfill reads its input three times, and parsing these URLs costs more than writing the ids down.
     bids = materialize(bids.select("program_id", *BID_KEY, "label", "ts", "session_id", "source", "currency"), "bids")
-    return (
+    earliest = (
         backfill_lot_ids(bids)
         .dropna(subset=BID_KEY)
         .groupBy("program_id", *BID_KEY)
         .agg(F.expr("min(struct(ts, session_id, source, currency)) AS first"), F.expr("count(*) AS copies"))
-        .join(houses, "program_id", "left")
-        .select(
-            "program_id",
-            *BID_KEY,
-            "house_name",
-            "is_client",
-            "first.currency",
-            "first.source",
-            "first.session_id",
-            "first.ts",
-            "copies",
-        )
+    )
+    return lookup(earliest, houses, ["program_id"]).select(
+        "program_id",
+        *BID_KEY,
+        "house_name",
+        "is_client",
+        "first.currency",
+        "first.source",
+        "first.session_id",
+        "first.ts",
+        "copies",
     )
 
 

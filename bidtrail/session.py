@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The default encoding of timestamps has no statistics, so time filters could not skip row groups.
+TIMESTAMP_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,13 +24,13 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The default encoding of timestamps has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMESTAMP_STATISTICS,
     # A refresh compiles more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,6 +56,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

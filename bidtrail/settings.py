@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 
@@ -70,6 +70,11 @@ class Settings:
         for month in self.excluded_months:
             first_day_of(month)
 
+    @property
+    def fingerprint(self) -> str:
+        """Equal for settings that give the same tables up to the funnel, which alone depends on excluded months."""
+        return repr(replace(self, excluded_months=()))
+
     @property
     def lookback_start(self) -> date:
         """First day from which bids and listings are read."""

@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidtrail.sources.schemas import SCHEMAS
 
+# The folder of the Parquet source tables, or the tables themselves by name.
+Source = str | Mapping[str, DataFrame]
+# The hidden column of a source table that says when a row's file was written. A filter on it skips whole files.
+MODIFIED = "_metadata.file_modification_time"
+
+
+def source_tables(spark: SparkSession, source: Source) -> Mapping[str, DataFrame]:
+    """The tables of a source by name."""
+    return source if isinstance(source, Mapping) else SourceTables(spark, source)
+
 
 class SourceTables(Mapping[str, DataFrame]):
     """A folder that holds each source table as ``<name>.parquet``, a file or a folder of files.
@@ -31,6 +41,11 @@ class SourceTables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modified`` time of each file of the table. No file is opened."""
+        listing = self.spark.read.format("binaryFile").load(f"{self._folder}/{name}.parquet")
+        return listing.selectExpr("path", "length", "modificationTime AS modified")
+
     def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, in order of arrival."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

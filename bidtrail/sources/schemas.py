@@ -34,3 +34,5 @@ SCHEMAS = {
     ),
     "winner_refs": "winner_ref BIGINT, user_id BIGINT",
 }
+
+LEDGER_TABLES = ("auctions", "inventory", "entered_bids", "bid_audit", "won_lots", "winner_refs")

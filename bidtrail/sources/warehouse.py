@@ -1,4 +1,4 @@
-"""Stored output tables: Parquet folders, each published by a small manifest that is written last.
+"""Stored output tables: Parquet folders, each made current by a small manifest that is written last.
 
 Spark's own overwrite deletes a table before it writes the new one. That cannot rewrite a table from its
 own rows, and it leaves nothing to read if the job stops halfway. Here every write goes to a new folder, and
@@ -13,7 +13,8 @@ A table has one writer at a time. Nothing is deleted; ``unused_folders`` tells a
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from uuid import uuid4
 
@@ -21,19 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bidtrail.sources.catalog import point_view
 from bidtrail.sources.files import Folder
 from bidtrail.sources.scratch import scratch_path
 
+# This many appended folders of one generation are rewritten as one folder of the next.
+FOLDERS_PER_MERGE = 8
+
+_PUBLICATIONS, _SETTINGS = "publications", "settings"
+
 
 @dataclass(frozen=True)
 class Table:
     """Name, description and physical layout of a stored table.
 
     Attributes:
-        clustered_by: Rows that agree in these columns are stored together, and each file is sorted by them.
+        clustered_by: Rows that agree in these columns are stored together, and each file is sorted by them. Unless
+            the table is divided, each file holds its own range of them, so a search can skip all others.
         ordered_by: The files, in order of their names, are sorted by these columns from first row to last.
         divided_by: Each value of this column gets its own folder, which can be replaced alone. The values
-            must be plain words or dates that need no escaping in a path.
+            must be plain words, numbers or dates that need no escaping in a path.
     """
 
     name: str
@@ -42,15 +50,18 @@ class Table:
     ordered_by: tuple[str, ...] = ()
     divided_by: str | None = None
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute and sort the rows for this layout, spreading a hot key over several tasks."""
-        if self.ordered_by:
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write the rows in this layout, spreading a hot key over several tasks."""
+        order = self.ordered_by or self.clustered_by
+        if self.divided_by:
+            # Dividing by a copy keeps the column itself in the files, so each folder can be read on its own.
+            rows = (rows.hint("rebalance", *order) if order else rows).withColumn("division", F.col(self.divided_by))
+            rows.sortWithinPartitions("division", *order).write.partitionBy("division").parquet(folder)
+        elif order:
             # The input partition divides even identical rows and, unlike a random salt, is the same on a retry.
-            ranges = rows.repartitionByRange(*self.ordered_by, F.spark_partition_id())
-            return ranges.sortWithinPartitions(*self.ordered_by)
-        if self.clustered_by:
-            return rows.hint("rebalance", *self.clustered_by).sortWithinPartitions(*self.clustered_by)
-        return rows
+            rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order).write.parquet(folder)
+        else:
+            rows.write.parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -95,26 +106,65 @@ class Warehouse:
         """Make ``rows``, which may derive from the table itself, its whole content; return it as stored."""
         return self.read(table, self._commit(table, self.manifest(table), rows, [], notes))
 
-    def append(self, table: Table, rows: DataFrame, **notes: Any) -> None:
-        """Add ``rows`` to the table, creating it if absent."""
+    def append(
+        self,
+        table: Table,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **notes: Any,
+    ) -> None:
+        """Add ``rows`` to the last folder of an undivided table, creating it if absent.
+
+        Every 8th append takes in the folders of the 7 before it, every 64th those of the 63 before it, and so on.
+        Folders and rewrites per row thus grow with the logarithm of the history. ``condense`` may drop rows that
+        others supersede when they meet in such a merge.
+        """
         current = self.manifest(table)
-        self._commit(table, current, rows, current.folders if current else [], notes)
-
-    def replace_division(self, table: Table, value: str, rows: DataFrame, **notes: Any) -> None:
+        kept, count = (current.folders, current.version + 1) if current else ([], 1)
+        while count % FOLDERS_PER_MERGE == 0:
+            kept, count = kept[: 1 - FOLDERS_PER_MERGE], count // FOLDERS_PER_MERGE
+        if current and kept != current.folders:
+            rows = condense(self.read(table, replace(current, folders=current.folders[len(kept) :])).unionByName(rows))
+        self._commit(table, current, rows, kept, notes)
+
+    def replace_division(self, table: Table, value: str | int, rows: DataFrame, **notes: Any) -> None:
         """Replace the rows with one value of ``table.divided_by``, leaving all other files untouched."""
-        current = self._required_manifest(table)
-        kept = [folder for folder in current.folders if not folder.endswith(f"/division={value}")]
+        current = self.manifest(table)
+        kept = [folder for folder in current.folders if not folder.endswith(f"/division={value}")] if current else []
         self._commit(table, current, rows.where(F.col(table.divided_by) == value), kept, notes)
 
-    def register(self, table: Table, database: str) -> None:
-        """Show the table's current version, with its description, to SQL users as a catalog view."""
-        manifest = self._required_manifest(table)
-        scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self._paths(table, manifest))
-        comment = manifest.description.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table.name}` COMMENT '{comment}' AS {scans}")
+    def pin_settings(self, job: str, fingerprint: str) -> None:
+        """Record the settings of a job that builds on its own earlier output, and refuse any others later."""
+        if job not in self._files.names(_SETTINGS):
+            self._files.create_text(f"{_SETTINGS}/{job}", fingerprint)
+        elif (pinned := self._files.read_text(f"{_SETTINGS}/{job}")) != fingerprint:
+            raise ValueError(f"{job} was started in {self.root} with other settings; use a new destination or {pinned}")
+
+    def publish(self, tables: Sequence[Table], database: str) -> None:
+        """Show the tables to SQL users as views in a catalog database, from now on or as soon as they are stored.
+
+        The request is kept in the destination, so that every later write, by any job, renews the table's view.
+        """
+        if names := [table.name for table in tables if database not in self._databases(table)]:
+            self._files.create_text(f"{_PUBLICATIONS}/{uuid4().hex}.json", json.dumps([database, names]))
+        for table in tables:
+            self.renew_views(table)
+
+    def renew_views(self, table: Table) -> None:
+        """Point the table's views at its current version. They lag only if a job stopped just after a write."""
+        databases = self._databases(table)
+        if databases and (manifest := self.manifest(table)):
+            schema, paths = StructType.fromJson(manifest.schema), self._paths(table, manifest)
+            for database in databases:
+                home = f"{self._files.uri}/catalog"
+                point_view(self.spark, database, home, table.name, manifest.description, schema, paths)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Folders of superseded and unfinished writes. They may be removed while no job uses the table."""
+        """Folders of superseded and unfinished writes. They may be removed while no job uses the table.
+
+        The table's views are renewed first, so that none of them reads such a folder.
+        """
+        self.renew_views(table)
         manifest = self.manifest(table)
         used = {folder.partition("/")[0] for folder in manifest.folders} if manifest else set()
         written = self._files.names(f"{table.name}/data")
@@ -134,18 +184,18 @@ class Warehouse:
         )
         name = f"{table.name}/manifests/{manifest.version:010d}.json"
         self._files.create_text(name, json.dumps(asdict(manifest), indent=1))
+        self.renew_views(table)
         return manifest
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write_id = uuid4().hex
         folder = f"{table.name}/data/{write_id}"
-        if not table.divided_by:
-            table.arrange(rows).write.parquet(f"{self.root}/{folder}")
-            return [write_id]
-        # Dividing by a copy keeps the column itself in the files, so each folder can be read on its own.
-        divided = table.arrange(rows).withColumn("division", F.col(table.divided_by))
-        divided.write.partitionBy("division").parquet(f"{self.root}/{folder}")
-        return [f"{write_id}/{name}" for name in self._files.names(folder)]
+        table.write(rows, f"{self.root}/{folder}")
+        return [f"{write_id}/{name}" for name in self._files.names(folder)] if table.divided_by else [write_id]
+
+    def _databases(self, table: Table) -> set[str]:
+        texts = (self._files.read_text(f"{_PUBLICATIONS}/{name}") for name in self._files.names(_PUBLICATIONS))
+        return {database for database, names in map(json.loads, texts) if table.name in names}
 
     def _required_manifest(self, table: Table) -> Manifest:
         manifest = self.manifest(table)
@@ -154,4 +204,5 @@ class Warehouse:
         return manifest
 
     def _paths(self, table: Table, manifest: Manifest) -> list[str]:
-        return [f"{self.root}/{table.name}/data/{folder}" for folder in manifest.folders]
+        root = self._files.uri
+        return [f"{root}/{table.name}/data/{folder}" for folder in manifest.folders]

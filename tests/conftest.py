@@ -35,17 +35,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
     def apply(options: dict[str, str]) -> None:
         for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the supplied tables at a moderate size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -6,7 +6,8 @@ from bidtrail.cli import all_jobs
 from bidtrail.definitions import definition, statements
 from tests.comparison import assert_matches_sql
 
-DEFINED_JOBS = sorted(all_jobs().keys() & statements().keys())
+# The import needs databases, and is compared with its definition beside the other tests of those.
+DEFINED_JOBS = sorted(all_jobs().keys() & statements().keys() - {"import_catalogue_and_lots"})
 # These would replace tables of the shared destination with ones of other types, or must start from nothing.
 NEED_OWN_DESTINATION = {"normalize_amounts", "build_analytics_layer"}
 
@@ -19,8 +20,9 @@ def test_job_equals_its_definition(spark, refreshed, request, job, tables):
     assert_matches_sql(all_jobs()[job](spark, source, destination), definition(job), source)
 
 
-def test_funnel_is_the_same_without_any_stored_table(spark, tangled):
-    assert_matches_sql(all_jobs()["source_funnel"](spark, tangled), definition("source_funnel"), tangled)
+@pytest.mark.parametrize("job", ["source_funnel", "tiered_outcomes", "category_source_summary", "untracked_wins"])
+def test_job_is_the_same_without_any_stored_table(spark, tangled, job):
+    assert_matches_sql(all_jobs()[job](spark, tangled), definition(job), tangled)
 
 
 def test_tangled_tables_reach_every_branch(refreshed, tangled):

@@ -107,10 +107,17 @@ def test_missing_source_follows_the_majority_then_the_first_bid(spark):
 
 def test_first_touch_sticks_only_for_the_partner_and_only_within_the_lot(spark):
     rows = [(1, 1, P), (1, 1, O), (1, 2, O), (2, 1, O), (2, 1, P), (None, 1, P), (None, 1, O)]
-    attributed = attribution.attribute_first_touch(bids_in_turn(spark, rows), PILOT).orderBy("ts")
+    bids = bids_in_turn(spark, rows)
+    attributed = attribution.attribute_bids(bids, attribution.infer_user_source(bids, PILOT), PILOT).orderBy("ts")
     assert [row.user_source for row in attributed.collect()] == [P, P, O, O, P, P, O]
 
 
+def test_inferred_source_can_be_the_first_touch(spark):
+    bids = bids_in_turn(spark, [(1, 1, None), (1, 1, O), (1, 2, P), (1, 3, P)])
+    attributed = attribution.attribute_bids(bids, attribution.infer_user_source(bids, PILOT), PILOT)
+    assert_same_rows(attributed.where("lot_id = 1").select("source", "user_source"), [(P, P), (O, P)])
+
+
 def test_fees_are_exact_and_set_on_wins_only(spark):
     schema = "winning_sign STRING, hammer_price BIGINT, buyers_premium DOUBLE, commission DOUBLE"
     rows = frame(spark, schema, [("win", 1001, 200.0, None), ("win", 67, 1.5, 2.0), ("not_win", 100, 1.0, 1.0)])

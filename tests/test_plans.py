@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bidtrail import PILOT, Study
 from bidtrail.operators import attribution, extract, matching, outcomes, prepare, tiers, uplift
+from bidtrail.plans import jobs
 from bidtrail.plans.study import Step
 from bidtrail.sources.scratch import materialize
+from tests.measuring import rows_read
 
 STEPS = [name for name, member in vars(Study).items() if isinstance(member, Step)]
 
@@ -20,10 +24,10 @@ def plan_of(rows):
 def test_filters_and_columns_reach_the_scan(spark, sample, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     study = Study(spark, sample)
-    for scan in re.findall(r"PushedFilters: .*", plan_of(study.tracked_bids)):
-        for pushed in ("EqualTo(program_id,7001)", "EqualTo(action,placed)", "GreaterThanOrEqual(ts,", "LessThan(ts,"):
-            assert pushed in scan
-        assert "loaded_at" not in scan
+    (scan,) = re.findall(r"PushedFilters: .*", plan_of(extract.extract_placed_bids(study.sources["event_log"], PILOT)))
+    for pushed in ("EqualTo(program_id,7001)", "EqualTo(action,placed)", "GreaterThanOrEqual(ts,", "LessThan(ts,"):
+        assert pushed in scan
+    assert "loaded_at" not in scan
     assert "url" not in plan_of(study.registrations)
     assert plan_of(study.listing_extracts).count("EqualTo(house_id,7001)") == 2
 
@@ -34,6 +38,27 @@ def test_step_has_no_python_no_nested_loop_and_no_single_task(refreshed, sample,
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(("job", "passes"), [("extract_tracked_bids", 1), ("clean_bids", 1), ("full_refresh", 2)])
+def test_event_log_is_read_once_per_extract(spark, tangled, configure, job, passes):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    with rows_read(spark) as counts:
+        getattr(jobs, job)(spark, tangled)
+    of_log = sum(count for location, count in counts.items() if "event_log.parquet" in location)
+    assert of_log == passes * pq.read_metadata(f"{tangled}/event_log.parquet").num_rows
+
+
+@pytest.mark.parametrize("step", [Study.attributed_bids, Study.outcomes], ids=lambda step: step.attrname)
+def test_step_scans_its_saved_input_at_most_four_times(refreshed, sample, step):
+    assert plan_of(step.derive(refreshed(sample))).count("FileScan") <= 4
+
+
+def test_files_of_a_clustered_table_overlap_only_at_their_boundary_lots(spark, refreshed, sample, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = Study(spark, sample).store(Study.outcomes, refreshed(sample).outcomes.repartition(5))
+    spans = sorted(stored.groupBy(F.input_file_name()).agg(F.min("lot_id"), F.max("lot_id")).collect())
+    assert len(spans) == 8 and all(one[2] <= other[1] for one, other in pairwise(spans))
+
+
 def with_hot_key(rows, **hot_values):
     """The rows twenty times over, a third of them under one key."""
     copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).repartition(16)
@@ -46,10 +71,10 @@ HOT_JOINS = {
     "lot of bids": lambda s: prepare.attach_bids(s.lots, with_hot_key(s.clean_bids, lot_id=1)),
     "ledger amount": lambda s: matching.match_bids(s.lot_bids, with_hot_key(s.ledger_bids, lot_id=1, amount=1), PILOT),
     "user": lambda s: attribution.infer_source(with_hot_key(s.filled_bids, user_id=1, source=None), s.user_sources),
-    "journey": lambda s: attribution.attribute_first_touch(with_hot_key(s.filled_bids, lot_id=1, user_id=1), PILOT),
-    "lot of winners": lambda s: outcomes.clean_outcomes(
-        outcomes.flag_winners(with_hot_key(s.attributed_bids, lot_id=1, hammer_price=0))
+    "journey": lambda s: attribution.attribute_bids(
+        with_hot_key(s.filled_bids, lot_id=1, user_id=1), s.user_sources, PILOT
     ),
+    "lot of winners": lambda s: outcomes.resolve_outcomes(with_hot_key(s.attributed_bids, lot_id=1, hammer_price=0)),
     "lot of tiers": lambda s: tiers.tiered_bids(with_hot_key(s.attributed_bids, lot_id=1), s.tiers),
     "lot of uplift": lambda s: uplift.price_uplift(with_hot_key(s.outcomes, lot_id=1), s.tiers, PILOT),
 }

@@ -12,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bidtrail import PILOT
+from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
 from bidtrail.functions.times import within
 from bidtrail.plans import imports
@@ -20,6 +20,7 @@ from bidtrail.sources.csv import export_csv, load_csv
 from bidtrail.sources.files import Folder
 from bidtrail.sources.jdbc import Database
 from bidtrail.sources.parquet import SourceTables
+from bidtrail.sources.schemas import LEDGER_TABLES
 from bidtrail.sources.scratch import materialize, scratch_path, shared_folder
 from bidtrail.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -84,11 +85,12 @@ def test_uploaded_file_is_repaired(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, tangled):
-    """The tangled ledger in an embedded database, which needs no server."""
+    """The tangled ledger and catalogues in an embedded database, which needs no server."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
     options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    names = {**{name: name for name in imports.LEDGER_BID_TABLES}, "bid_audit": "audit_trail"}
+    names = {name: name for name in (*LEDGER_TABLES, "listings_archive", "listings_live", "categories")}
+    names["bid_audit"] = "audit_trail"
     for name, stored_as in names.items():
         spark.read.parquet(f"{tangled}/{name}.parquet").write.jdbc(url, stored_as, properties=options)
     return Database(url, options, names, connections=3)
@@ -98,6 +100,15 @@ def test_database_extract_equals_the_file_extract(spark, tangled, database):
     assert_matches_sql(imports.extract_from_database(spark, database), definition("extract_ledger_bids"), tangled)
 
 
+def test_imported_listings_and_lots_equal_the_file_extracts(spark, tangled, database, tmp_path):
+    databases = dict.fromkeys(("archive", "live", "ledger"), database)
+    paired = imports.import_catalogue_and_lots(spark, tangled, str(tmp_path), **databases)
+    assert_matches_sql(paired, definition("import_catalogue_and_lots"), tangled)
+    continued = Study(spark, str(tmp_path / "nowhere"), str(tmp_path))
+    assert_matches_sql(continued.listings, definition("merge_listings"), tangled)
+    assert_matches_sql(continued.lots, definition("normalize_amounts"), tangled)
+
+
 def test_period_is_filtered_in_the_database_when_the_session_is_in_utc(spark, tangled, database, configure):
     configure({"spark.sql.session.timeZone": "UTC", "spark.sql.maxMetadataStringLength": "5000"})
     auctions = database.read(spark, "auctions").where(within("end_date", PILOT.period_start, PILOT.period_end))
@@ -179,14 +190,14 @@ def test_division_is_replaced_alone_even_by_nothing(spark):
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 1
 
 
-def test_registered_table_shows_rows_and_description(spark, tmp_path):
-    warehouse = Warehouse(spark)
-    warehouse.append(NUMBERS, spark.range(1))
-    warehouse.append(NUMBERS, spark.range(1, 2))
-    spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path}'")
-    warehouse.register(NUMBERS, "dashboards")
-    assert_same_rows(spark.table("dashboards.numbers"), [(0,), (1,)])
-    assert spark.catalog.getTable("dashboards.numbers").description == NUMBERS.description
+def test_appended_folders_are_merged_as_they_pile_up(spark, monkeypatch):
+    monkeypatch.setattr("bidtrail.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    warehouse, folders = Warehouse(spark), []
+    for number in range(10):
+        warehouse.append(NUMBERS, spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(warehouse.manifest(NUMBERS).folders))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(warehouse.read(NUMBERS), spark.range(10))
 
 
 def test_scratch_files_go_to_the_sessions_checkpoint_folder(spark):
