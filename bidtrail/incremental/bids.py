@@ -1,91 +1,125 @@
 """Update the stored clean bids from each new load of tracker events.
 
-Clean bids alone are not enough to go on: when a label gains a lower lot id, its bids move to that lot, and
-repeats they had displaced come back. So each load first adds to a table of candidates, the earliest event per
-URL id, label and amount. The clean bids are then recomputed for just the lots and amounts that it affects.
+Clean bids alone are not enough to go on: when a label gains a lower lot id, its bids move to that lot, and repeats
+they had displaced come back. So two more tables are kept: each label's lowest id, and the candidates, the earliest
+event per URL id, label and amount, filed under their present lot. A load reads and recomputes only the lots that it
+can affect.
+
+Progress is recorded by file and not by ``loaded_at``, because a load's files need not land at the same time.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import BID_KEY
+from bidtrail.functions.times import within
 from bidtrail.incremental.keyed_table import KeyedTable
+from bidtrail.incremental.pruning import near
 from bidtrail.operators.extract import extract_placed_bids
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.operators.prepare import BID_SENIORITY, clean_bids
 from bidtrail.plans.study import Study
+from bidtrail.session import concurrently
+from bidtrail.sources.parquet import MODIFIED, SourceTables
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 
-BID_CANDIDATES = Table("bid_candidates", "Per load, the earliest bid event per URL id, label and amount")
+TAKEN_FILES = Table("taken_event_files", "The files of the event log that the current clean bids reflect")
+LABEL_LOTS = Table("label_lots", "The lowest lot id seen with each label, null if none yet", ("label_hash",))
+BID_CANDIDATES = Table("bid_candidates", "The earliest bid event per URL id, label and amount", ("lot_id",))
 CURRENT_CLEAN_BIDS = Table(
     "current_clean_bids", "The earliest bid per lot and amount, kept current by load", ("lot_id", "house_id")
 )
 
+_LABEL_KEY = ["label_hash", "label"]
+_CANDIDATE_KEY = ["lot_id", "url_id", "label", "amount"]
+
 
 def clean_bids_table(warehouse: Warehouse) -> KeyedTable:
     """The table that ``apply_load`` maintains."""
     return KeyedTable(warehouse, CURRENT_CLEAN_BIDS, BID_KEY)
 
 
-def applied_loads(warehouse: Warehouse) -> list[str]:
-    """The end of each load that the stored clean bids reflect, in ISO format."""
-    return warehouse.notes(CURRENT_CLEAN_BIDS).get("loads", [])
-
-
-def end_of_log(event_log: DataFrame) -> datetime:
-    """The first instant after the log's latest ``loaded_at``."""
-    micros = event_log.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros + 1)
-
+def apply_new_files(study: Study, tables: SourceTables, boundaries: Sequence[date]) -> None:
+    """Take in the event log's new or rewritten files, cut by ``loaded_at`` into one load per stretch of days.
 
-def apply_load(study: Study, until: datetime) -> None:
-    """Take in the events loaded since the last load and before ``until``, which must have a time zone.
-
-    A load that is already applied changes nothing, and one that stopped halfway is completed.
+    After a stop, the loads that were finished for the same files are skipped.
     """
     warehouse = study.warehouse
-    loads = warehouse.notes(BID_CANDIDATES).get("loads", [])
-    since = datetime.fromisoformat(loads[-1]) if loads else None
-    if since is None or since < until:
-        loads = [*loads, until.isoformat()]
-        candidates = _candidates(study, since, until).withColumn("load", F.lit(len(loads)))
-        warehouse.append(BID_CANDIDATES, candidates, loads=loads)
-
-    applied = applied_loads(warehouse)
-    if applied != loads:
-        bids, affected = _locate(warehouse.read(BID_CANDIDATES), len(applied))
-        contenders = lookup(bids, affected, BID_KEY, "left_semi", nulls_match=True)
-        fresh = materialize(clean_bids(contenders, study.listings, study.houses), "clean-bids")
-        clean_bids_table(warehouse).merge(fresh, affected.subtract(fresh.select(*BID_KEY)), loads=loads)
-
-
-def _candidates(study: Study, since: datetime | None, until: datetime) -> DataFrame:
-    events = study.sources["event_log"].where(F.col("loaded_at") < F.lit(until))
-    if since:
-        events = events.where(F.col("loaded_at") >= F.lit(since))
-    bids = extract_placed_bids(events, study.settings).drop("category", "action")
-    return first_per_key(bids, ["lot_id", "label", "amount"], BID_SENIORITY)
-
-
-def _locate(candidates: DataFrame, applied: int) -> tuple[DataFrame, DataFrame]:
-    """All candidates under their present lot, and the lots and amounts that the unapplied loads affect."""
-    is_new = F.col("load") > applied
-    identified = candidates.where("lot_id IS NOT NULL")
-    labels = identified.groupBy("label").agg(
-        F.min("lot_id").alias("lot_id"), F.min(F.when(~is_new, F.col("lot_id"))).alias("former_lot_id")
+    is_started = warehouse.manifest(TAKEN_FILES) is not None
+    files = tables.files("event_log")
+    files = materialize(files.subtract(warehouse.read(TAKEN_FILES)) if is_started else files, "new-files")
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    if is_started and not count:
+        return
+    # This skips old files unread. One that shares a time with a new file is read again, which changes nothing.
+    events = tables["event_log"].where(near(MODIFIED, files.select("modified")))
+    if not study.is_stored(Study.listings):
+        study.listings = materialize(study.listings.select("lot_id", "house_id", "category_name"), "listings")
+    loads = {f"{digest}/{start}/{end}": (start, end) for start, end in pairwise([None, *sorted(boundaries), None])}
+    applied = [name for name in warehouse.notes(LABEL_LOTS).get("loads", []) if name in loads]
+    for name, (start, end) in loads.items():
+        if name not in applied:
+            applied.append(name)
+            apply_load(study, events.where(within("loaded_at", start, end)), loads=applied)
+    warehouse.append(TAKEN_FILES, files)
+
+
+def apply_load(study: Study, events: DataFrame, **notes: object) -> None:
+    """Take in some rows of the event log. Loads may repeat, overlap or swap; repeating a stopped one completes it."""
+    labels = KeyedTable(study.warehouse, LABEL_LOTS, _LABEL_KEY)
+    candidates = KeyedTable(study.warehouse, BID_CANDIDATES, _CANDIDATE_KEY)
+    clean = clean_bids_table(study.warehouse)
+
+    bids = extract_placed_bids(events, study.settings).drop("category", "action").withColumn("url_id", F.col("lot_id"))
+    arrived = materialize(first_per_key(bids, _CANDIDATE_KEY, BID_SENIORITY), "arrived-bids")
+    ids = materialize(_label_ids(arrived, labels), "label-ids")
+    old_candidates = old_bids = None
+    listings = study.listings
+    if candidates.exists or clean.exists:
+        lots = materialize(_affected_lots(arrived, ids), "affected-lots")
+        nearby = near("lot_id", lots)
+        listings = listings.where(nearby)
+        old_candidates, old_bids = (
+            lookup(table.read(nearby), lots, ["lot_id"], "left_semi", nulls_match=True) if table.exists else None
+            for table in (candidates, clean)
+        )
+
+    filed = _filed(arrived if old_candidates is None else stack(arrived, old_candidates), ids)
+    fresh = materialize(first_per_key(filed, _CANDIDATE_KEY, BID_SENIORITY), "candidates")
+    concurrently(
+        study.spark,
+        lambda: clean.exchange(old_bids, clean_bids(fresh, listings, study.houses)),
+        lambda: candidates.exchange(old_candidates, fresh),
     )
-    labelled = lookup(candidates.where("lot_id IS NULL").drop("lot_id"), labels, ["label"])
-    labelled = materialize(labelled, "labelled-bids")
-    moved = labelled.where(~is_new).where("lot_id IS DISTINCT FROM former_lot_id")
-    bids = stack(identified, labelled)
-    affected = stack(
-        bids.where(is_new).select(*BID_KEY),
-        moved.selectExpr("explode(array(lot_id, former_lot_id)) AS lot_id", "amount"),
+    # The labels come last: until then, a repeat of this load finds the same lots affected.
+    moved = ids.where("NOT is_known OR label_id IS DISTINCT FROM former_id")
+    labels.merge(moved.select(*_LABEL_KEY, "label_id"), **notes)
+
+
+def _label_ids(arrived: DataFrame, labels: KeyedTable) -> DataFrame:
+    """Each label of the load with its ``label_id``, whether it ``is_known`` from earlier, and its ``former_id``."""
+    seen = arrived.where("label IS NOT NULL").selectExpr("xxhash64(label) AS label_hash", "label", "url_id")
+    lowest = seen.groupBy(*_LABEL_KEY).agg(F.min("url_id").alias("label_id"))
+    known = labels.read_among(seen.select("label_hash")) if labels.exists else lowest.where("false")
+    known = known.selectExpr(*_LABEL_KEY, "label_id AS former_id", "true AS is_known")
+    return lowest.join(known, _LABEL_KEY, "left").selectExpr(
+        *_LABEL_KEY, "least(label_id, former_id) AS label_id", "is_known IS TRUE AS is_known", "former_id"
     )
-    # Knowing their true size, Spark can test the history against a small load's keys without shuffling it.
-    return bids, materialize(affected.distinct(), "affected-bids")
+
+
+def _filed(candidates: DataFrame, ids: DataFrame) -> DataFrame:
+    """The candidates under the lot of their URL, or else under that of their label."""
+    labelled = lookup(candidates, ids.select("label", "label_id"), ["label"])
+    return labelled.withColumn("lot_id", F.coalesce("url_id", "label_id", "lot_id")).drop("label_id")
+
+
+def _affected_lots(arrived: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lots that gain a bid, and those from which a label's bids may move. Null is a lot like any other."""
+    return _filed(arrived, ids).select("lot_id").union(ids.where("is_known").select("former_id")).distinct()

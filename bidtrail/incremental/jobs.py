@@ -1,10 +1,12 @@
-"""Jobs that update stored tables in place. On an empty destination each first builds its starting table."""
+"""Jobs that update stored tables in place. On an empty destination each first builds its starting table.
+
+A job builds on its own earlier output, so it refuses settings other than those it was started with.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from bidtrail.incremental import bids, listings, restatement, settlement
 from bidtrail.plans.study import Study
 from bidtrail.session import concurrently
 from bidtrail.settings import PILOT, Settings
+from bidtrail.sources.parquet import SourceTables
 
 
 def upsert_listings(
@@ -28,7 +31,7 @@ def upsert_listings(
 
     Listings updated before ``batch_boundary`` form a first batch, and all others a second.
     """
-    study = Study(spark, source, destination, settings)
+    study = _open("upsert_listings", spark, source, destination, settings)
     table = listings.listings_table(study.warehouse)
     if not table.exists:
         listings.upsert_listings(study.warehouse, study.listing_extracts.where("store = 'archive'"))
@@ -49,13 +52,10 @@ def incremental_clean_bids(
 ) -> DataFrame:
     """Bring the stored clean bids up to date with the event log, letting late events correct earlier results.
 
-    What is not yet applied is taken in one load per boundary, by ``loaded_at``, and a last load for the rest.
+    The files not yet applied are taken in one load per boundary, by ``loaded_at``, and a last load for the rest.
     """
-    study = Study(spark, source, destination, settings)
-    end = bids.end_of_log(study.sources["event_log"])
-    boundaries = sorted(datetime.combine(day, time(), UTC) for day in load_boundaries)
-    for until in [*(boundary for boundary in boundaries if boundary < end), end]:
-        bids.apply_load(study, until)
+    study = _open("incremental_clean_bids", spark, source, destination, settings)
+    bids.apply_new_files(study, SourceTables(spark, source), load_boundaries)
     return bids.clean_bids_table(study.warehouse).read()
 
 
@@ -73,7 +73,7 @@ def replace_settlement_month(
 
     A table that does not exist yet starts with the auctions that ended before ``first_load_until``.
     """
-    study = Study(spark, source, destination, settings)
+    study = _open("replace_settlement_month", spark, source, destination, settings)
     if study.warehouse.manifest(settlement.SETTLED_LOTS) is None:
         settlement.store_months(study, first_load_until)
     settlement.replace_month(study, month, load_no)
@@ -90,12 +90,20 @@ def attribution_restatement(
 ) -> DataFrame:
     """Update the stored uplift from all events, and list the changed lots of the months before ``reported_on``.
 
-    If no uplift is stored, the table as it stood on that day is stored first.
+    If no uplift is stored, the table as it stood on that day is stored first. Any other table of the chain that the
+    destination holds is renewed with the uplift. Earlier lists stay in the table of restatements.
     """
+    study = _open("attribution_restatement", spark, source, destination, settings)
+
+    def store_reported() -> None:
+        if not study.is_stored(Study.uplift):
+            study.store(Study.uplift, restatement.study_as_of(study, reported_on).uplift)
+
+    fresh, _ = concurrently(spark, lambda: restatement.study_as_of(study), store_reported)
+    return restatement.restate(study, fresh, f"{reported_on:%Y-%m}")
+
+
+def _open(job: str, spark: SparkSession, source: str, destination: str | None, settings: Settings) -> Study:
     study = Study(spark, source, destination, settings)
-    current = partial(restatement.uplift_as_of, study)
-    if study.is_stored(Study.uplift):
-        uplift = current()
-    else:
-        uplift, _ = concurrently(spark, current, lambda: study.store(Study.uplift, current(reported_on)))
-    return restatement.restate(study, uplift, f"{reported_on:%Y-%m}")
+    study.warehouse.pin_settings(job, settings.fingerprint)
+    return study

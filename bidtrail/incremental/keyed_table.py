@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.incremental.pruning import near
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.sources.warehouse import Table, Warehouse
 
@@ -17,41 +18,57 @@ from bidtrail.sources.warehouse import Table, Warehouse
 class KeyedTable:
     """A stored table to which changes are appended; a key's latest change is its current row.
 
-    A merge writes only the changed rows, and takes effect whole or not at all. Once ``max_folders`` writes have
-    piled up, the table is rewritten with just its current rows.
+    A write holds only the changed rows, and takes effect whole or not at all. The table is to be clustered first by
+    a key column of integers or times, so that reading a few keys skips most files.
     """
 
     warehouse: Warehouse
     table: Table
     keys: Sequence[str]
-    max_folders: int = 32
 
     @property
     def exists(self) -> bool:
-        """Whether any merge has finished."""
+        """Whether any write has finished."""
         return self.warehouse.manifest(self.table) is not None
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key columns have the values of a row of ``among``."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition. If one change of a key meets it, all later ones must."""
         manifest = self.warehouse.manifest(self.table)
         changes = self.warehouse.read(self.table, manifest)
-        if among is not None:
-            changes = lookup(changes, among.distinct(), among.columns, "left_semi", nulls_match=True)
+        if where is not None:
+            changes = changes.where(where)
         if len(manifest.folders) > 1:
-            changes = first_per_key(changes, self.keys, [F.desc("_version")])
+            changes = self._latest(changes)
         return changes.where("NOT _deleted").drop("_version", "_deleted")
 
-    def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None, **notes: Any) -> None:
-        """Insert or replace ``rows``, at most one per key, and delete the rows with the other keys given."""
-        current = self.warehouse.manifest(self.table)
-        version = current.version + 1 if current else 1
-        changes = _stamped(rows, version, deleted=False)
-        if deleted_keys is not None:
-            changes = stack(changes, _stamped(deleted_keys, version, deleted=True))
-        self.warehouse.append(self.table, changes, **notes)
-        if current and len(current.folders) + 1 >= self.max_folders:
-            self.warehouse.replace(self.table, _stamped(self.read(), version, deleted=False), **notes)
+    def read_among(self, values: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``values``: some key columns, the first clustering one included."""
+        leading = self.table.clustered_by[0]
+        nearby = self.read(near(leading, values.select(leading)))
+        return lookup(nearby, values.distinct(), values.columns, "left_semi", nulls_match=True)
+
+    def merge(self, rows: DataFrame, **notes: Any) -> None:
+        """Insert or replace ``rows``, at most one per key."""
+        self._append(rows.withColumn("_deleted", F.lit(False)), notes)
 
+    def exchange(self, old: DataFrame | None, new: DataFrame, **notes: Any) -> None:
+        """Put ``new`` in the place of ``old``, some current rows. Only the differences are written."""
+        if old is None:
+            self.merge(new, **notes)
+            return
+        sides = stack(new.withColumn("_deleted", F.lit(False)), old.withColumn("_deleted", F.lit(True)))
+        row = F.struct(*new.columns)
+        changes = sides.groupBy(*self.keys).agg(
+            F.min_by(row, "_deleted").alias("_row"),
+            F.min("_deleted").alias("_deleted"),
+            ((F.count("*") == 1) | (F.min(row) != F.max(row))).alias("_differs"),
+        )
+        self._append(changes.where("_differs").select("_row.*", "_deleted"), notes)
+
+    def _append(self, changes: DataFrame, notes: dict[str, Any]) -> None:
+        current = self.warehouse.manifest(self.table)
+        stamped = changes.withColumn("_version", F.lit(current.version + 1 if current else 1))
+        self.warehouse.append(self.table, stamped, self._latest, **notes)
 
-def _stamped(rows: DataFrame, version: int, *, deleted: bool) -> DataFrame:
-    return rows.withColumns({"_version": F.lit(version), "_deleted": F.lit(deleted)})
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.keys, [F.desc("_version")])

@@ -30,8 +30,8 @@ def upsert_listings(warehouse: Warehouse, batch: DataFrame) -> None:
     if not table.exists:
         table.merge(_newest(arriving))
         return
-    stored = table.read(among=arriving.select("lot_id"))
-    table.merge(_newest(stored.unionByName(arriving)).subtract(stored))
+    stored = table.read_among(arriving.select("lot_id"))
+    table.exchange(stored, _newest(stored.unionByName(arriving)))
 
 
 def _newest(listings: DataFrame) -> DataFrame:

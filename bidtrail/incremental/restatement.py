@@ -13,30 +13,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.times import within
+from bidtrail.plans import refresh
 from bidtrail.plans.study import Study
 from bidtrail.plans.tables import UPLIFT
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table
 
-RESTATEMENTS = Table("attribution_restatement", "Reported lots whose attribution changed in the last update")
+RESTATEMENTS = Table(
+    "attribution_restatement",
+    "Reported lots whose attribution changed, by the version of the uplift table that each update replaced",
+    divided_by="run",
+)
 
 _COMPARED = ["user_source", "uplift", "price_tier"]
 
 
-def uplift_as_of(study: Study, loaded_before: date | None = None) -> DataFrame:
-    """The uplift table derived from the source tables, using only the events loaded before the given day."""
+def study_as_of(study: Study, loaded_before: date | None = None) -> Study:
+    """The study derived anew up to its uplift, from only the events loaded before the given day."""
     events = study.sources["event_log"].where(within("loaded_at", None, loaded_before))
-    return Study(study.spark, ChainMap({"event_log": events}, study.sources), settings=study.settings).uplift
+    fresh = Study(study.spark, ChainMap({"event_log": events}, study.sources), settings=study.settings)
+    fresh.uplift = materialize(fresh.uplift, "uplift")
+    return fresh
 
 
-def restate(study: Study, uplift: DataFrame, first_open_month: str) -> DataFrame:
-    """Make ``uplift`` the stored table, and store what that changes in the months before the given one."""
-    uplift = materialize(uplift, "uplift")
-    changes = uplift_changes(study.warehouse.read(UPLIFT), uplift).where(F.col("month") < first_open_month)
+def restate(study: Study, fresh: Study, first_open_month: str) -> DataFrame:
+    """Bring the stored tables up to ``fresh``, and log what that changes in the months before the given one.
+
+    Returns the list of the latest update that changed any lot, so running the job again returns the same list.
+    """
+    warehouse = study.warehouse
+    reported = warehouse.manifest(UPLIFT)
+    changes = materialize(uplift_changes(warehouse.read(UPLIFT, reported), fresh.uplift), "changes")
     # The list comes first: after a stop in between, the old table is still there to compare with.
-    stored = study.warehouse.replace(RESTATEMENTS, changes)
-    study.store(Study.uplift, uplift)
-    return stored
+    if warehouse.manifest(RESTATEMENTS) is None or not changes.isEmpty():
+        listed = changes.where(F.col("month") < first_open_month).withColumn("run", F.lit(reported.version))
+        warehouse.replace_division(RESTATEMENTS, reported.version, listed, run=reported.version)
+    refresh.renew_stored(study, fresh)
+    return warehouse.read(RESTATEMENTS).where(F.col("run") == warehouse.notes(RESTATEMENTS)["run"]).drop("run")
 
 
 def uplift_changes(old: DataFrame, new: DataFrame) -> DataFrame:

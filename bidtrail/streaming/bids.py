@@ -1,6 +1,6 @@
 """Follow the bidding as it arrives: the first sighting of each bid, and each lot's standing.
 
-No bid is too late to count, so these jobs have no watermark. What they remember is their result, no more.
+No bid is too late to count. What these jobs remember is their result, no more.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from bidtrail.operators.keyed import lookup
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
-from bidtrail.streaming.runner import append_once, catch_up
+from bidtrail.streaming.runner import append_once, catch_up, fold_once
 
-FIRST_BIDS = Table("first_bids", "The earliest bid per program, lot and amount, with its number of copies")
-LOT_LEADERS = Table("lot_leaders", "Each lot's highest tracked bid, the runner-up and the partner's best")
+FIRST_BIDS = Table("first_bids", "The earliest bid per program, lot and amount, with its copies", ("lot_id",))
+LOT_LEADERS = Table("lot_leaders", "Each lot's highest tracked bid, the runner-up and the partner's best", ("lot_id",))
 LOT_LEADER_CHANGES = Table("lot_leader_changes", "Every new standing of a lot, with the batch that caused it")
 
 _LOT = ["program_id", "lot_id"]
@@ -33,12 +33,16 @@ def readable_bids(events: DataFrame, settings: Settings) -> DataFrame:
 def keep_first_bids(warehouse: Warehouse, bids: DataFrame) -> DataFrame:
     """Update the stored first bids from a stream of readable bids; return the whole table."""
     table = KeyedTable(warehouse, FIRST_BIDS, [*_LOT, "amount"])
-    changes = (
-        bids.groupBy(*table.keys)
-        .agg(F.expr("min(struct(ts, session_id, source)) AS first"), F.expr("count(*) AS copies"))
-        .select(*table.keys, "first.*", "copies")
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+
+    def earliest(sightings: DataFrame) -> DataFrame:
+        return (
+            sightings.groupBy(*table.keys)
+            .agg(F.expr("min(struct(ts, session_id, source)) AS first"), F.expr("sum(copies) AS copies"))
+            .select(*table.keys, "first.*", "copies")
+        )
+
+    sightings = bids.withColumn("copies", F.lit(1))
+    writer = sightings.writeStream.foreachBatch(lambda batch, batch_id: fold_once(table, batch, earliest, batch_id))
     catch_up(warehouse, {FIRST_BIDS.name: writer})
     return table.read()
 
@@ -49,7 +53,7 @@ def keep_lot_leaders(warehouse: Warehouse, bids: DataFrame, settings: Settings)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_standing_per_amount(batch, settings), "standings")
-        stored = leaders.read(among=arrived.select(*_LOT)) if leaders.exists else arrived.where("false")
+        stored = leaders.read_among(arrived.select(*_LOT)) if leaders.exists else arrived.where("false")
         changed = _combine(stored.unionByName(arrived)).subtract(stored)
         leaders.merge(append_once(warehouse, LOT_LEADER_CHANGES, changed, batch_id))
 

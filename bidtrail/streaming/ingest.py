@@ -39,5 +39,5 @@ def ingest_events(warehouse: Warehouse, events: DataFrame, houses: DataFrame) ->
 def route_totals(routed: DataFrame) -> DataFrame:
     """Rows and bid amounts per route, program and month."""
     return routed.groupBy("route", "program_id", month_of("ts").alias("month")).agg(
-        F.count("*").alias("row_count"), F.try_sum("amount").alias("amount_sum")
+        F.count("*").alias("row_count"), F.sum("amount").alias("amount_sum")
     )

@@ -1,7 +1,8 @@
 """Streaming jobs. Each takes in the files that arrived since its last run and returns its whole result so far.
 
 Progress is kept in the destination, so a job can be scheduled, stopped and restarted at will. ``files_per_batch``
-divides a large backlog into several micro-batches.
+divides a large backlog into several micro-batches. Files may arrive in any order. A job refuses settings other
+than those it was started with.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def stream_event_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Sort arriving events into bid, registration and reject folders, and count what the folders hold."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_event_ingest", spark, source, destination, settings, files_per_batch)
     return ingest.route_totals(ingest.ingest_events(warehouse, tables.stream("event_log"), tables["houses"]))
 
 
@@ -36,7 +37,7 @@ def stream_first_bids(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Deduplicate placed bids as they arrive, keeping the earliest per house, lot and amount."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_first_bids", spark, source, destination, settings, files_per_batch)
     return bids.keep_first_bids(warehouse, bids.readable_bids(tables.stream("event_log"), settings))
 
 
@@ -49,7 +50,7 @@ def stream_lot_leaders(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Track each lot's highest tracked bid, its source and the partner's best bid while bidding goes on."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_lot_leaders", spark, source, destination, settings, files_per_batch)
     return bids.keep_lot_leaders(warehouse, bids.readable_bids(tables.stream("event_log"), settings), settings)
 
 
@@ -62,7 +63,7 @@ def stream_bid_matching(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair the tracker's bid stream with the ledger's within the clock tolerance, however late either comes."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_bid_matching", spark, source, destination, settings, files_per_batch)
     tracked = matching.program_bids(tables.stream("event_log"), settings)
     return matching.keep_bid_pairs(warehouse, tracked, tables.stream("entered_bids"), settings)
 
@@ -76,7 +77,7 @@ def stream_user_source(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each bidder's majority traffic source current as tracked bids arrive."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_user_source", spark, source, destination, settings, files_per_batch)
     tracked = matching.program_bids(tables.stream("event_log"), settings)
     return matching.keep_user_sources(warehouse, tracked, tables["entered_bids"], settings)
 
@@ -90,7 +91,7 @@ def stream_hourly_traffic(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count clicks, registrations and bids per house and hour, setting very late rows aside."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_hourly_traffic", spark, source, destination, settings, files_per_batch)
     clicks, events = tables.stream("click_log"), tables.stream("event_log")
     return traffic.keep_hourly_traffic(warehouse, clicks, events, settings)
 
@@ -104,7 +105,7 @@ def stream_visits(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Cut each browser's events into visits, with every visit's entry source, bids and registrations."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_visits", spark, source, destination, settings, files_per_batch)
     return traffic.keep_visits(warehouse, tables.stream("event_log"))
 
 
@@ -117,11 +118,13 @@ def stream_click_bursts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag the addresses that click in bursts and so inflate the click count on which the funnel rests."""
-    tables, warehouse = _open(spark, source, destination, files_per_batch)
+    tables, warehouse = _open("stream_click_bursts", spark, source, destination, settings, files_per_batch)
     return traffic.keep_click_bursts(warehouse, tables.stream("click_log"))
 
 
 def _open(
-    spark: SparkSession, source: str, destination: str | None, files_per_batch: int | None
+    job: str, spark: SparkSession, source: str, destination: str | None, settings: Settings, files_per_batch: int | None
 ) -> tuple[SourceTables, Warehouse]:
-    return SourceTables(spark, source, files_per_batch), Warehouse(spark, destination)
+    warehouse = Warehouse(spark, destination)
+    warehouse.pin_settings(job, settings.fingerprint)
+    return SourceTables(spark, source, files_per_batch), warehouse

@@ -1,29 +1,30 @@
 """Link arriving tracked bids to ledger bids, and keep each bidder's majority source current.
 
 Either side may be weeks late and no pair may be lost, so a stream-to-stream join could never evict its state.
-The bids seen so far are kept in Parquet instead, and each batch reads only the stretch of time it touches.
+The bids seen so far are kept in Parquet instead, sorted by time, and each batch reads only the stretches it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import BID_KEY
 from bidtrail.functions.times import clock_gap
 from bidtrail.incremental.keyed_table import KeyedTable
-from bidtrail.operators.attribution import infer_user_source
-from bidtrail.operators.keyed import first_per_key, lookup, stack
+from bidtrail.incremental.pruning import near
+from bidtrail.operators.attribution import with_majority
+from bidtrail.operators.keyed import first_per_key, stack
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 from bidtrail.streaming.bids import readable_bids
-from bidtrail.streaming.runner import append_once, catch_up
+from bidtrail.streaming.runner import append_once, catch_up, fold_once
 
-ARRIVED_BIDS = Table("arrived_bids", "Tracked and ledger bids, with the batch that brought them")
+ARRIVED_BIDS = Table("arrived_bids", "Tracked and ledger bids, with the batch that brought them", ("time",))
 BID_PAIRS = Table("bid_pairs", "Tracked and ledger bids that agree in lot, amount and time")
-BALLOTS = Table("source_ballots", "Per batch, the earliest tracked source of each paired ledger bid")
-USER_SOURCES = Table("user_sources", "Each bidder's majority traffic source")
+BALLOTS = Table("source_ballots", "Each ledger bid's earliest tracked source, whenever it changed", ("bid_time",))
+USER_SOURCES = Table("user_sources", "Each bidder's majority traffic source", ("user_id",))
 
 _TRACKED = [*BID_KEY, "ts", "session_id", "source"]
 _ENTERED = ["ledger_bid_id", "user_id", *BID_KEY, "bid_time"]
@@ -62,7 +63,8 @@ def keep_bid_pairs(warehouse: Warehouse, tracked: DataFrame, entered: DataFrame,
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = append_once(warehouse, ARRIVED_BIDS, batch, batch_id)
-        nearby = _around(warehouse.read(ARRIVED_BIDS), "time", new.select("time"), settings)
+        is_nearby = near("time", new.select("time"), settings.match_tolerance_seconds + 1)
+        nearby = warehouse.read(ARRIVED_BIDS).where(is_nearby)
         earlier = nearby.where(F.col("batch") < batch_id)
         pairs = stack(
             strict_pairs(new.where(is_tracked), nearby.where(~is_tracked), settings),
@@ -77,33 +79,49 @@ def keep_bid_pairs(warehouse: Warehouse, tracked: DataFrame, entered: DataFrame,
 def keep_user_sources(
     warehouse: Warehouse, tracked: DataFrame, entered_bids: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Recount the votes of the users whom a stream of tracked bids concerns; return all users' sources.
+    """Add the votes that a stream of tracked bids casts or changes; return all users' sources.
 
-    Each bid of the standing ledger casts one ballot, that of its earliest tracked event, so repeats do not count.
+    Each bid of the standing ledger casts one ballot, that of its earliest tracked event, so repeats do not count. A
+    batch looks up only the ballots of its own ledger bids, however many bids their users have placed before.
     """
     sources = KeyedTable(warehouse, USER_SOURCES, ["user_id"])
-    seniority = ["ts", "source"]
+
+    def gained(source: str) -> Column:
+        return F.col("ballot.source").eqNullSafe(source).cast("int") - F.col("replaced").eqNullSafe(source).cast("int")
+
+    def count_votes(votes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("partner_votes", "other_votes")]
+        totals = votes.groupBy("user_id").agg(*sums, F.min("first_ballot").alias("first_ballot"))
+        return with_majority(totals.withColumn("first_source", F.col("first_ballot.source")), settings)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # Events of the same second pair with the same ledger bids, so only the earliest can be a ballot.
-        batch = batch.where("source IS NOT NULL").withColumn("second", F.unix_seconds("ts"))
-        events = materialize(first_per_key(batch, [*BID_KEY, "second"], seniority), "events")
-        entered = _around(entered_bids.where("user_id IS NOT NULL"), "bid_time", events.select("ts"), settings)
-        cast = strict_pairs(events, entered, settings).select("user_id", "ledger_bid_id", *seniority)
-        voters = append_once(warehouse, BALLOTS, cast, batch_id).select("user_id").distinct()
-        ballots = lookup(warehouse.read(BALLOTS), voters, ["user_id"], "left_semi")
-        sources.merge(infer_user_source(first_per_key(ballots, ["ledger_bid_id"], seniority), settings, order=["ts"]))
-
-    catch_up(warehouse, {USER_SOURCES.name: tracked.writeStream.foreachBatch(update)})
-    return sources.read()
-
-
-def _around(rows: DataFrame, column: str, times: DataFrame, settings: Settings) -> DataFrame:
-    """The rows within reach of the span of ``times``. Literal bounds let the scan skip whole row groups."""
-    second = F.unix_seconds(times[0])
-    first, last = times.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        return rows.where("false")
-    reach = settings.match_tolerance_seconds + 1
-    bounds = [F.timestamp_seconds(F.lit(bound)) for bound in (first - reach, last + reach)]
-    return rows.where(F.col(column).between(*bounds))
+        ballots = append_once(warehouse, BALLOTS, _new_ballots(warehouse, batch, entered_bids, settings), batch_id)
+        votes = ballots.select(
+            "user_id",
+            gained(settings.partner_source).alias("partner_votes"),
+            gained(settings.other_source).alias("other_votes"),
+            F.col("ballot").alias("first_ballot"),
+        )
+        fold_once(sources, votes, count_votes, batch_id)
+
+    catch_up(warehouse, {USER_SOURCES.name: tracked.where("source IS NOT NULL").writeStream.foreachBatch(update)})
+    return sources.read().drop("first_ballot")
+
+
+def _new_ballots(warehouse: Warehouse, batch: DataFrame, entered_bids: DataFrame, settings: Settings) -> DataFrame:
+    """Each ``ballot`` that is the first or the earliest so far of its ledger bid, with the source it ``replaced``."""
+    seniority = ["ts", "source"]
+    # Events of the same second pair with the same ledger bids, so only the earliest can be a ballot.
+    events = first_per_key(batch.withColumn("second", F.unix_seconds("ts")), [*BID_KEY, "second"], seniority)
+    events = materialize(events, "events")
+    is_nearby = near("bid_time", events.select("ts"), settings.match_tolerance_seconds + 1)
+    pairs = strict_pairs(events, entered_bids.where("user_id IS NOT NULL").where(is_nearby), settings)
+    cast = pairs.select("ledger_bid_id", "user_id", "bid_time", F.struct(*seniority).alias("ballot"))
+    earlier = warehouse.read(BALLOTS).where(is_nearby) if warehouse.manifest(BALLOTS) else cast.where("false")
+    return (
+        stack(cast, earlier.withColumnRenamed("ballot", "earlier"))
+        .groupBy("ledger_bid_id", "user_id", "bid_time")
+        .agg(F.min("ballot").alias("ballot"), F.min("earlier").alias("earlier"))
+        .where("earlier IS NULL OR ballot < earlier")
+        .select(*cast.columns, F.col("earlier.source").alias("replaced"))
+    )

@@ -1,75 +1,62 @@
-"""Run streaming queries until they have caught up, and write their batches exactly once."""
+"""Run streaming queries until they have caught up, and write their batches exactly once.
+
+No query here has a watermark or keeps state in Spark. Files may arrive in any order, so nothing could ever be evicted;
+instead each micro-batch is summarised and merged with the part of a stored table that it touches.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from bidtrail.session import session_options
-from bidtrail.sources.files import Folder
+from bidtrail.incremental.keyed_table import KeyedTable
+from bidtrail.session import TIMESTAMP_STATISTICS, session_options
+from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
 
-STREAMING_OPTIONS = {
-    # State lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Session windows are otherwise shuffled event by event, which sends a hot session to a single task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Keeps the progress of a long catch-up for the check on dropped rows.
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
-}
-_INCOMPLETE = "incomplete_streams"
-
-
-class OutOfOrderError(RuntimeError):
-    """Files arrived so far out of load order that a watermark had already passed rows that were on time."""
-
-
-def checkpoint_folder(warehouse: Warehouse, name: str) -> str:
-    """Where a query keeps its progress and state: with its output, so that the two cannot drift apart."""
-    return f"{warehouse.root}/checkpoints/{name}"
-
 
 def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the named queries side by side over all files that have arrived since they last ran."""
-    queries = {}
+    queries = []
     try:
-        with session_options(warehouse.spark, STREAMING_OPTIONS):
+        with session_options(warehouse.spark, TIMESTAMP_STATISTICS):
             for name, writer in writers.items():
-                checkpoint = checkpoint_folder(warehouse, name)
-                queries[name] = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-            for query in queries.values():
+                # Progress is kept with the output, so that the two cannot drift apart.
+                checkpoint = f"{warehouse.root}/checkpoints/{name}"
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+            for query in queries:
                 query.awaitTermination()
     finally:
-        for query in queries.values():
+        for query in queries:
             query.stop()
-        incomplete = [name for name, query in queries.items() if _has_lost_rows(warehouse, name, query)]
-    if incomplete:
-        raise OutOfOrderError(f"rebuild {', '.join(incomplete)} in a new destination, in a single batch")
+
+
+def has_batch(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
+    """Whether an earlier attempt at this micro-batch has written the table already."""
+    return warehouse.notes(table).get("batch", -1) >= batch_id
 
 
 def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a micro-batch's rows with their ``batch`` number, unless an earlier attempt did; return them as stored."""
-    if warehouse.notes(table).get("batch", -1) < batch_id:
+    if not has_batch(warehouse, table, batch_id):
         warehouse.append(table, rows.withColumn("batch", F.lit(batch_id)), batch=batch_id)
     manifest = warehouse.manifest(table)
     last_write = warehouse.read(table, replace(manifest, folders=manifest.folders[-1:]))
     return last_write.where(F.col("batch") == batch_id).drop("batch")
 
 
-def _has_lost_rows(warehouse: Warehouse, name: str, query: StreamingQuery) -> bool:
-    """Whether a watermark dropped rows in this run or an earlier one. Spark forgets that, so it is written down."""
-    files = Folder(warehouse.spark, warehouse.root)
-    if name in files.names(_INCOMPLETE):
-        return True
-    states = [state for progress in query.recentProgress for state in progress.stateOperators]
-    dropped = sum(state.numRowsDroppedByWatermark for state in states)
-    if dropped:
-        files.create_text(f"{_INCOMPLETE}/{name}", f"The watermark dropped at least {dropped} rows.\n")
-    return dropped > 0
+def fold_once(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    """Add a micro-batch's ``rows`` to the table's totals, unless an earlier attempt did.
+
+    ``combine`` reduces ``rows``, and any number of its own results, to one row of the table per key.
+    """
+    if has_batch(table.warehouse, table.table, batch_id):
+        return
+    totals = materialize(combine(rows), "batch-totals")
+    if table.exists:
+        totals = combine(totals.unionByName(table.read_among(totals.select(*table.keys))))
+    table.merge(totals, batch=batch_id)

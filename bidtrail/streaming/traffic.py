@@ -1,35 +1,35 @@
 """Windowed views of the tracker's traffic: hourly counts, visits and click bursts.
 
-Whether a row is on time is decided from its own ``ts`` and ``loaded_at``, never from a watermark, so results do
-not depend on batch sizes. The watermark trails further behind and only bounds the state.
+Whether a row is on time is decided from its own ``ts`` and ``loaded_at``, never from what has arrived before it, so
+the results depend neither on batch sizes nor on the order of the files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.terms import is_partner, is_placed_bid, is_registration
 from bidtrail.incremental.keyed_table import KeyedTable
-from bidtrail.operators.keyed import stack
+from bidtrail.incremental.pruning import overlapping
+from bidtrail.operators.keyed import lookup, stack
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table, Warehouse
-from bidtrail.streaming.runner import catch_up, checkpoint_folder
+from bidtrail.streaming.runner import append_once, catch_up, fold_once, has_batch
 
 ALLOWED_DELAY_HOURS = 48
-# A day more than the allowed delay, for loads that land slightly out of order.
-WATERMARK_DELAY = f"{ALLOWED_DELAY_HOURS + 24} hours"
-VISIT_GAP = "30 minutes"
+VISIT_GAP_SECONDS = 30 * 60
 BURST_WINDOW, BURST_SLIDE, BURST_CLICKS = "10 minutes", "5 minutes", 30
 
-HOURLY_TRAFFIC = Table("hourly_traffic", "Clicks, registrations and bids per program and hour")
+HOURLY_TRAFFIC = Table("hourly_traffic", "Clicks, registrations and bids per program and hour", ("hour_start",))
 LATE_TRAFFIC = "late_traffic"
-CLOSED_VISITS = "closed_visits"
-OPEN_VISITS = Table("open_visits", "Visits that an event still on its way could extend")
-CLICK_BURSTS = Table("click_bursts", "The clicks so far in each window in which an address burst")
+VISITS = Table("visits", "Each browser's runs of events without a long pause", ("first_ts",))
+CLICK_WINDOWS = Table("click_windows", "The clicks so far of each address in each window", ("window_start",))
 BURST_ALERTS = Table("burst_alerts", "Each burst once, as it stood when it was first noticed")
 
+_SESSION = ["program_id", "session_id"]
+
 
 def is_on_time() -> Column:
     """Whether the row was loaded after it happened, and no more than the allowed delay later."""
@@ -41,80 +41,105 @@ def is_on_time() -> Column:
 def keep_hourly_traffic(warehouse: Warehouse, clicks: DataFrame, events: DataFrame, settings: Settings) -> DataFrame:
     """Update the stored hourly counts from both logs, setting aside what is not on time; return all hours."""
     kind = F.when(is_placed_bid(), "bid").when(is_registration(), "registration")
-    logs = [clicks.withColumn("kind", F.lit("click")), events.withColumn("kind", kind)]
-    logs = [log.dropna(subset=["program_id", "ts", "kind"]) for log in logs]
-    is_bid = F.col("kind") == "bid"
-    # A watermark per log makes the slower one decide when an hour is complete.
-    hours = (
-        stack(*[_on_time(log) for log in logs])
-        .groupBy("program_id", F.window("ts", "1 hour").alias("hour_start"))
-        .agg(
-            F.expr("count_if(kind = 'click') AS clicks"),
-            F.expr("count_if(kind = 'registration') AS registrations"),
-            F.count_if(is_bid).alias("bids"),
-            F.count_if(is_bid & is_partner("source", settings)).alias("partner_bids"),
-        )
-        .withColumn("hour_start", F.col("hour_start.start"))
-    )
-    table = KeyedTable(warehouse, HOURLY_TRAFFIC, ["program_id", "hour_start"])
-    late = stack(*logs).where(~is_on_time())
+    traffic = stack(clicks.withColumn("kind", F.lit("click")), events.withColumn("kind", kind))
+    traffic = traffic.dropna(subset=["program_id", "ts", "kind"])
+    counted = {
+        "clicks": F.col("kind") == "click",
+        "registrations": F.col("kind") == "registration",
+        "bids": F.col("kind") == "bid",
+        "partner_bids": (F.col("kind") == "bid") & is_partner("source", settings),
+    }
+    hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3_600) * 3_600).alias("hour_start")
+    ones = [_one_if(condition).alias(name) for name, condition in counted.items()]
+    hours = KeyedTable(warehouse, HOURLY_TRAFFIC, ["program_id", "hour_start"])
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hours.keys).agg(*[F.sum(name).alias(name) for name in counted])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fold_once(hours, batch, add_up, batch_id)
+
+    on_time, late = traffic.where(is_on_time()).select("program_id", hour_start, *ones), traffic.where(~is_on_time())
     writers = {
-        HOURLY_TRAFFIC.name: hours.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows)),
+        HOURLY_TRAFFIC.name: on_time.writeStream.foreachBatch(update),
         LATE_TRAFFIC: late.writeStream.format("parquet").option("path", f"{warehouse.root}/{LATE_TRAFFIC}"),
     }
     catch_up(warehouse, writers)
-    return table.read()
+    return hours.read()
 
 
 def keep_visits(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Append each visit once it can no longer change, store the open ones apart, and return both."""
-    entry = F.when(F.col("source").isNotNull(), F.struct("ts", "source"))
-    visits = (
-        _on_time(events.dropna(subset=["program_id", "session_id"]))
-        .groupBy("program_id", "session_id", F.session_window("ts", VISIT_GAP))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("event_count"),
-            F.count_if(is_placed_bid()).alias("bids"),
-            F.count_if(is_registration()).alias("registrations"),
-            F.min(entry).alias("entry"),
-        )
+    """Extend, join and add stored visits as events arrive; return all visits."""
+    visits = KeyedTable(warehouse, VISITS, [*_SESSION, "first_ts"])
+    usable = events.dropna(subset=_SESSION).where(is_on_time())
+    single_events = usable.select(
+        *_SESSION,
+        F.col("ts").alias("first_ts"),
+        F.col("ts").alias("last_ts"),
+        F.lit(1).alias("event_count"),
+        _one_if(is_placed_bid()).alias("bids"),
+        _one_if(is_registration()).alias("registrations"),
+        F.when(F.col("source").isNotNull(), F.struct("ts", "source")).alias("entry"),
     )
 
-    def published(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("entry_source", F.col("entry.source")).drop("session_window", "entry")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(warehouse, VISITS, batch_id):
+            return
+        # Events of one half hour are in one visit, so even the busiest browser leaves just 48 rows a day.
+        half_hour = F.floor(F.unix_seconds("first_ts") / VISIT_GAP_SECONDS)
+        parts, stored = materialize(_as_one_visit(batch.withColumn("visit", half_hour)), "visit-parts"), None
+        if visits.exists:
+            # A visit only ever grows, so its later versions are within reach whenever an earlier one is.
+            nearby = overlapping("first_ts", "last_ts", parts.select("first_ts", "last_ts"), VISIT_GAP_SECONDS)
+            stored = lookup(visits.read(nearby), parts.select(*_SESSION).distinct(), _SESSION, "left_semi")
+            parts = parts.unionByName(stored)
+        visits.exchange(stored, _joined_visits(parts), batch=batch_id)
 
-    folder, closed = f"{warehouse.root}/{CLOSED_VISITS}", published(visits)
-    catch_up(warehouse, {CLOSED_VISITS: closed.writeStream.format("parquet").option("path", folder)})
-    # The state of a minimum, maximum or count is its value so far, so state rows have the shape of ``visits``.
-    state = warehouse.spark.read.format("statestore").load(checkpoint_folder(warehouse, CLOSED_VISITS))
-    held = state.select(F.col("value").cast(visits.schema.simpleString())).select("value.*")
-    still_open = warehouse.replace(OPEN_VISITS, published(held))
-    return warehouse.spark.read.schema(closed.schema).parquet(folder).unionByName(still_open)
+    catch_up(warehouse, {VISITS.name: single_events.writeStream.foreachBatch(update)})
+    return visits.read().withColumn("entry_source", F.col("entry.source")).drop("entry")
 
 
 def keep_click_bursts(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     """Raise one alert as soon as an address bursts, keep its window's count current, and return all bursts."""
-    bursts = KeyedTable(warehouse, CLICK_BURSTS, ["client_ip", "window_start"])
-    changes = (
-        _on_time(clicks.where("client_ip IS NOT NULL"))
-        .groupBy("client_ip", F.window("ts", BURST_WINDOW, BURST_SLIDE).alias("window_start"))
-        .agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .where(F.col("clicks") >= BURST_CLICKS)
-        .withColumn("window_start", F.col("window_start.start"))
-    )
+    windows = KeyedTable(warehouse, CLICK_WINDOWS, ["client_ip", "window_start"])
+    usable = clicks.where("client_ip IS NOT NULL").where(is_on_time()).select("client_ip", "ts")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if has_batch(warehouse, CLICK_WINDOWS, batch_id):
+            return
+        counts = (
+            batch.groupBy("client_ip", F.window("ts", BURST_WINDOW, BURST_SLIDE).alias("window_start"))
+            .agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            .withColumns({"window_start": F.col("window_start.start"), "earlier": F.lit(0)})
+        )
+        counts = materialize(counts, "click-counts")
+        if windows.exists:
+            stored = windows.read_among(counts.select(*windows.keys)).withColumn("earlier", F.col("clicks"))
+            folds = {"clicks": F.sum, "first_ts": F.min, "last_ts": F.max, "earlier": F.sum}
+            counts = stack(counts, stored).groupBy(*windows.keys).agg(*[f(n).alias(n) for n, f in folds.items()])
+        begun = counts.where((F.col("earlier") < BURST_CLICKS) & (F.col("clicks") >= BURST_CLICKS))
+        append_once(warehouse, BURST_ALERTS, begun.drop("earlier"), batch_id)
+        windows.merge(counts.drop("earlier"), batch=batch_id)
+
+    catch_up(warehouse, {CLICK_WINDOWS.name: usable.writeStream.foreachBatch(update)})
+    # Counts only grow, so the many small ones can be left out before the versions are compared.
+    return windows.read(F.col("clicks") >= BURST_CLICKS)
+
+
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
 
-    def update(batch: DataFrame, _: int) -> None:
-        changed = unreported = materialize(batch, "bursts")
-        if warehouse.manifest(BURST_ALERTS):
-            unreported = changed.join(warehouse.read(BURST_ALERTS), bursts.keys, "left_anti")
-        warehouse.append(BURST_ALERTS, unreported)
-        bursts.merge(changed)
 
-    catch_up(warehouse, {CLICK_BURSTS.name: changes.writeStream.outputMode("update").foreachBatch(update)})
-    return bursts.read()
+def _as_one_visit(parts: DataFrame) -> DataFrame:
+    """One row for the parts of a session that have the same ``visit``."""
+    sums = [F.sum(name).alias(name) for name in ("event_count", "bids", "registrations")]
+    times = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    return parts.groupBy(*_SESSION, "visit").agg(*times, *sums, F.min("entry").alias("entry")).drop("visit")
 
 
-def _on_time(log: DataFrame) -> DataFrame:
-    return log.where(is_on_time()).withWatermark("ts", WATERMARK_DELAY)
+def _joined_visits(parts: DataFrame) -> DataFrame:
+    """Join the parts of visits that overlap, or lie no more than the gap apart."""
+    in_order = Window.partitionBy(*_SESSION).orderBy("first_ts")
+    latest = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.unix_micros("first_ts") - F.unix_micros(latest) > VISIT_GAP_SECONDS * 1_000_000
+    return _as_one_visit(parts.withColumn("is_new", is_new).withColumn("visit", F.count_if("is_new").over(in_order)))

@@ -1,19 +1,24 @@
 """Updates must end where a rebuild would, in any batches, with repeats and with stops in between."""
 
+import random
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from bidtrail import Study
+from bidtrail import PILOT, Study
+from bidtrail.cli import all_jobs
 from bidtrail.definitions import definition
 from bidtrail.incremental import bids, jobs, listings, settlement
 from bidtrail.incremental.keyed_table import KeyedTable
-from bidtrail.plans.tables import UPLIFT
+from bidtrail.incremental.pruning import near
+from bidtrail.plans.tables import TIERS, UPLIFT
 from bidtrail.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.failures import stopping_at
-from tests.frames import bid_event, frame
-from tests.tangled_tables import tangled_tables, write_tables
+from tests.frames import at, bid_event, frame
+from tests.tangled_tables import tangled_tables, write_rows, write_tables
 
 
 def loaded_before(moment, folder):
@@ -22,18 +27,40 @@ def loaded_before(moment, folder):
     return write_tables(tables, folder)
 
 
-def test_keyed_table_inserts_replaces_and_deletes_across_rewrites(spark):
-    table = KeyedTable(Warehouse(spark), Table("letters", ""), ["key"], max_folders=3)
+def test_keyed_table_inserts_replaces_and_deletes_across_rewrites(spark, monkeypatch):
+    monkeypatch.setattr("bidtrail.sources.warehouse.FOLDERS_PER_MERGE", 2)
+    table = KeyedTable(Warehouse(spark), Table("letters", "", ("key",)), ["key"])
     changes = [({1: "a", 2: "b", None: "n"}, []), ({1: "c"}, [2]), ({3: "d"}, [None]), ({2: "e"}, [9]), ({}, [1])]
     expected = {}
     for rows, deleted in changes:
-        keys = frame(spark, "key INT", [(key,) for key in deleted])
-        table.merge(frame(spark, "key INT, letter STRING", list(rows.items())), keys)
+        keys = frame(spark, "key INT", [(key,) for key in [*deleted, *rows]])
+        old = table.read_among(keys) if table.exists else None
+        table.exchange(old, frame(spark, "key INT, letter STRING", list(rows.items())))
         expected = {key: letter for key, letter in {**expected, **rows}.items() if key not in deleted}
         assert_same_rows(table.read(), expected.items())
         assert len(table.warehouse.manifest(table.table).folders) < 3
 
 
+def test_literal_ranges_cover_all_values_and_leave_out_the_wide_gaps(spark):
+    rng = random.Random(1)
+    values = [None, *(centre + rng.randrange(1000) for centre in (-10**7, 0, 10**8) for _ in range(300))]
+    scattered = [-(2**63), 2**63 - 1, *(rng.getrandbits(63) for _ in range(300))]
+    for numbers, outside in ((values, [(10**6,), (-(10**6),)]), (scattered, [(-(2**62),), (None,)]), ([], [(0,)])):
+        inside = [(number,) for number in numbers]
+        condition = near("n", frame(spark, "n BIGINT", inside), reach=5)
+        assert_same_rows(frame(spark, "n BIGINT", inside + outside).where(condition), inside)
+
+
+STATEFUL_JOBS = [name for name, job in all_jobs().items() if job.__module__ == jobs.__name__ or "stream_" in name]
+
+
+@pytest.mark.parametrize("job", STATEFUL_JOBS)
+def test_job_refuses_other_settings_than_it_was_started_with(spark, tangled, tmp_path, job):
+    Warehouse(spark, str(tmp_path)).pin_settings(job, PILOT.fingerprint)
+    with pytest.raises(ValueError, match="other settings"):
+        all_jobs()[job](spark, tangled, str(tmp_path), replace(PILOT, program_id="7002"))
+
+
 def test_listing_batches_may_swap_repeat_and_stop(spark, tangled):
     study = Study(spark, tangled)
     table = listings.listings_table(study.warehouse)
@@ -58,18 +85,34 @@ def test_listing_batches_may_swap_repeat_and_stop(spark, tangled):
 def test_clean_bids_equal_a_rebuild_after_every_load(spark, tangled, tmp_path):
     study = Study(spark, tangled)
     ends = [datetime(2025, 1, 1), datetime(2025, 3, 10), datetime(2025, 11, 2, 9, 30), datetime(2027, 1, 1)]
-    for number, end in enumerate(ends):
-        bids.apply_load(study, end.replace(tzinfo=UTC))
+    loaded_at = F.col("loaded_at")
+    for number, (start, end) in enumerate(zip([datetime(2000, 1, 1), *ends], ends)):
+        is_in_load = (loaded_at >= start.replace(tzinfo=UTC)) & (loaded_at < end.replace(tzinfo=UTC))
+        bids.apply_load(study, study.sources["event_log"].where(is_in_load))
         stored = bids.clean_bids_table(study.warehouse).read()
         assert_matches_sql(stored, definition("clean_bids"), loaded_before(end, tmp_path / str(number)))
 
-    version = study.warehouse.manifest(bids.CURRENT_CLEAN_BIDS).version
-    bids.apply_load(study, ends[1].replace(tzinfo=UTC))
-    assert study.warehouse.manifest(bids.CURRENT_CLEAN_BIDS).version == version
-    assert len(bids.applied_loads(study.warehouse)) == len(ends)
+    written = study.warehouse.read(bids.CURRENT_CLEAN_BIDS).count()
+    bids.apply_load(study, study.sources["event_log"].where(loaded_at < ends[1].replace(tzinfo=UTC)))
+    assert study.warehouse.read(bids.CURRENT_CLEAN_BIDS).count() == written
+
 
+def test_load_that_lands_in_two_files_with_a_run_between_loses_nothing(spark, tmp_path):
+    source, destination = tmp_path / "source", str(tmp_path / "tables")
+    for name in ("houses", "categories", "listings_archive", "listings_live"):
+        write_rows(name, [], source / f"{name}.parquet")
+    files = [[(1, at(300))], [(2, at(300)), (3, at(600)), (4, at(0))]]
+    for number, events in enumerate(files):
+        rows = [bid_event(lot, 100, loaded_at=loaded_at) for lot, loaded_at in events]
+        write_rows("event_log", rows, source / "event_log.parquet" / f"{number}.parquet")
+        stored = jobs.incremental_clean_bids(spark, str(source), destination, load_boundaries=())
+        assert_matches_sql(stored, definition("clean_bids"), str(source))
+    assert stored.count() == 4
+    assert set(jobs.incremental_clean_bids(spark, str(source), destination).inputFiles()) == set(stored.inputFiles())
 
-def test_lower_lot_id_moves_filled_bids_and_brings_back_what_they_displaced(spark, tmp_path):
+
+@pytest.mark.parametrize("stopped", [bids.CURRENT_CLEAN_BIDS, bids.BID_CANDIDATES], ids=lambda table: table.name)
+def test_lower_lot_id_moves_filled_bids_and_brings_back_what_they_displaced(spark, tmp_path, stopped):
     events = [
         bid_event(None, 100, 0, label="vase", session_id=1),
         bid_event(9, 100, 5, label="vase", session_id=2),
@@ -78,12 +121,12 @@ def test_lower_lot_id_moves_filled_bids_and_brings_back_what_they_displaced(spar
     ]
     source, destination = write_tables({"event_log": events}, tmp_path / "source"), str(tmp_path / "tables")
     study = Study(spark, source, destination)
-    bids.apply_load(study, datetime(2025, 7, 1, tzinfo=UTC))
-    with stopping_at(bids.CURRENT_CLEAN_BIDS, published=False):
-        jobs.incremental_clean_bids(spark, source, destination)
+    bids.apply_load(study, study.sources["event_log"].where("session_id < 4"))
     shown = ["lot_id", "amount", "session_id"]
     assert_same_rows(bids.clean_bids_table(study.warehouse).read().select(shown), [(9, 100, 1), (9, 200, 3)])
-    resumed = jobs.incremental_clean_bids(spark, source, destination)
+    with stopping_at(stopped, published=False):
+        bids.apply_load(study, study.sources["event_log"].where("session_id = 4"))
+    resumed = jobs.incremental_clean_bids(spark, source, destination, load_boundaries=())
     assert_same_rows(resumed.select(shown), [(7, 100, 1), (9, 100, 2), (7, 200, 3), (7, 300, 4)])
 
 
@@ -117,6 +160,8 @@ def test_restatement_lists_the_differences_between_two_rebuilds(spark, tangled,
 
     destination = str(tmp_path / "tables")
     assert expected
+    Study(spark, str(tmp_path / "earlier"), destination).store(Study.tiers)
     assert_same_rows(jobs.attribution_restatement(spark, tangled, destination), expected)
     assert_matches_sql(Warehouse(spark, destination).read(UPLIFT), definition("price_uplift"), tangled)
-    assert jobs.attribution_restatement(spark, tangled, destination).isEmpty()
+    assert_matches_sql(Warehouse(spark, destination).read(TIERS), definition("price_tiers"), tangled)
+    assert_same_rows(jobs.attribution_restatement(spark, tangled, destination), expected)

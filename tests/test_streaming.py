@@ -8,12 +8,13 @@ from datetime import timedelta
 import pytest
 
 from bidtrail.definitions import definition
+from bidtrail.incremental.jobs import incremental_clean_bids
 from bidtrail.sources.warehouse import Warehouse
 from bidtrail.streaming import bids, jobs, matching, traffic
-from bidtrail.streaming.runner import OutOfOrderError
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.failures import stopping_at
 from tests.frames import at, bid_event, source_row
+from tests.measuring import rows_read
 from tests.tangled_tables import tangled_tables, write_rows
 
 
@@ -43,25 +44,25 @@ def inbox(spark, tmp_path, configure):
     return Inbox(spark, tmp_path)
 
 
-# job, the tables it streams, whether they may arrive in any order, and the table at whose write it is stopped
+# job, the tables it streams, and the table at whose write it is stopped
 CASES = [
-    (jobs.stream_event_ingest, ["event_log"], True, None),
-    (jobs.stream_first_bids, ["event_log"], True, bids.FIRST_BIDS),
-    (jobs.stream_lot_leaders, ["event_log"], True, bids.LOT_LEADERS),
-    (jobs.stream_bid_matching, ["event_log", "entered_bids"], True, matching.BID_PAIRS),
-    (jobs.stream_user_source, ["event_log"], True, matching.USER_SOURCES),
-    (jobs.stream_hourly_traffic, ["event_log", "click_log"], False, traffic.HOURLY_TRAFFIC),
-    (jobs.stream_visits, ["event_log"], False, traffic.OPEN_VISITS),
-    (jobs.stream_click_bursts, ["click_log"], False, traffic.CLICK_BURSTS),
+    (jobs.stream_event_ingest, ["event_log"], None),
+    (jobs.stream_first_bids, ["event_log"], bids.FIRST_BIDS),
+    (jobs.stream_lot_leaders, ["event_log"], bids.LOT_LEADERS),
+    (jobs.stream_bid_matching, ["event_log", "entered_bids"], matching.BID_PAIRS),
+    (jobs.stream_user_source, ["event_log"], matching.USER_SOURCES),
+    (jobs.stream_hourly_traffic, ["event_log", "click_log"], traffic.HOURLY_TRAFFIC),
+    (jobs.stream_visits, ["event_log"], traffic.VISITS),
+    (jobs.stream_click_bursts, ["click_log"], traffic.CLICK_WINDOWS),
 ]
 
 
-@pytest.mark.parametrize(("job", "streamed", "any_order", "table"), CASES, ids=[case[0].__name__ for case in CASES])
-def test_stream_resumes_without_losing_or_doubling_rows(inbox, tangled, job, streamed, any_order, table):
+@pytest.mark.parametrize(("job", "streamed", "table"), CASES, ids=[case[0].__name__ for case in CASES])
+def test_stream_of_shuffled_files_resumes_without_losing_or_doubling_rows(inbox, tangled, job, streamed, table):
     tables = tangled_tables(seed=1)
     for name in {"houses", "entered_bids"} - set(streamed):
         inbox.deliver(name, tables[name])
-    for name in streamed if any_order else []:
+    for name in streamed:
         random.Random(1).shuffle(tables[name])
 
     def deliver_quarter(number):
@@ -124,10 +125,32 @@ def test_rows_that_are_not_on_time_are_set_aside(spark, inbox):
     assert_same_rows(late.select("kind", "ts"), [("click", at(3)), ("click", at(4))])
 
 
-def test_file_far_out_of_load_order_is_reported_rather_than_lost(inbox):
+def test_file_far_out_of_load_order_still_counts(inbox):
     month = 30 * 86_400
-    for seconds in (month, month, 0):
-        inbox.deliver("click_log", [click(seconds)])
-    for _ in range(2):
-        with pytest.raises(OutOfOrderError):
-            inbox.run(jobs.stream_click_bursts)
+    for seconds, count in ((0, 29), (month, 1), (month, 1), (0, 1)):
+        inbox.deliver("click_log", [click(seconds)] * count)
+    assert_same_rows(inbox.run(jobs.stream_click_bursts).select("clicks"), [(30,), (30,)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_lot_leaders, jobs.stream_bid_matching, jobs.stream_user_source, incremental_clean_bids],
+    ids=lambda job: job.__name__,
+)
+def test_small_load_reads_no_more_after_ten_times_the_history(spark, tmp_path, configure, job):
+    configure({"parquet.page.row.count.limit": "100", "spark.sql.maxMetadataStringLength": "5000"})
+
+    def stored_rows_read(history):
+        inbox = Inbox(spark, tmp_path / str(history))
+        for name in ("houses", "categories", "listings_archive", "listings_live"):
+            inbox.deliver(name, [])
+        inbox.deliver("entered_bids", [(lot, lot, lot, 100, at(60 * lot), "web") for lot in range(1, history + 1)])
+        inbox.deliver("event_log", [bid_event(lot, 100, 60 * lot + 0.5, source="other") for lot in range(1, history)])
+        job(spark, str(inbox.source), inbox.destination)
+        # One bid is new, and one is as late as a bid can be.
+        inbox.deliver("event_log", [bid_event(lot, 100, 60 * lot, source="partner") for lot in (1, history)])
+        with rows_read(spark) as counts:
+            job(spark, str(inbox.source), inbox.destination)
+        return sum(count for location, count in counts.items() if "entered_bids.parquet" not in location)
+
+    assert stored_rows_read(10_000) <= 1.2 * stored_rows_read(1_000)
