@@ -1,9 +1,12 @@
 """Recover tracked bids that match nothing because their amount or their lot id is garbled.
 
-A bid with one garbled field still agrees with its ledger bid in the other, and lies next to it in time. Its
-candidates are therefore its neighbours in the ledger, just before and just after, among the bids on the same lot
-and among those of the same amount. A classifier judges them. It learns from the strict matches, searched for in
-the same way, where the right answer is known.
+A bid with one garbled field still agrees with its ledger bid in the other, and lies close to it in time. Its
+candidates are therefore all ledger bids within a band of time that have its lot or its amount. A classifier judges
+them. Most bids that match nothing were simply refused by the house, so it must also be able to reject them all.
+
+It learns from the strict matches, each spoiled in one field in one of four ways. With the field *blanked* or
+*distorted*, the bid should find its ledger bid again. With a *neighbouring* value, as a refused bid has, or blanked
+and with its ledger bid *withheld*, it should find none.
 """
 
 from __future__ import annotations
@@ -12,39 +15,37 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidtrail.functions.parsing import url_lot_id
 from bidtrail.functions.terms import BID_KEY
 from bidtrail.functions.times import clock_gap
 from bidtrail.models.training import Fit, split_by_time
 from bidtrail.operators.keyed import first_per_key, lookup, stack
-from bidtrail.operators.running import with_preceding
-from bidtrail.session import concurrently
+from bidtrail.plans.study import Study
 from bidtrail.settings import Settings
 from bidtrail.sources.scratch import materialize
 
+# The kinds of ledger bid that are not placed in a browser.
+UNTRACKED_BID_TYPES = ("auto", "phone", "absentee")
+
 _TRACKED = [*BID_KEY, "ts", "session_id", "source"]
-_FEATURES = ["log_gap", "same_lot", "session_knows_user"]
+_FEATURES = ["log_gap", "same_lot", "session_knows_user", "is_unreadable", "similarity"]
+_SPOILS = ["blanked", "distorted", "neighbouring", "withheld"]
 _LEAST_PROBABILITY = 0.5
 
 
-def fit_bid_linkage(
-    tracked_bids: DataFrame, matched_bids: DataFrame, ledger_bids: DataFrame, settings: Settings
-) -> Fit:
-    """Link tracked bids that have no candidate to ledger bids that have no tracked bid, one to one."""
-    strict = matched_bids.where("match_type = 'strict'")
-    known = strict.selectExpr(*_TRACKED, "ledger_bid_id AS true_bid_id", "user_id AS true_user_id")
-    entered = ledger_bids.select(*BID_KEY).distinct()
-    orphans = lookup(tracked_bids.select(_TRACKED).distinct(), entered, BID_KEY, "left_anti")
-    claimed = matched_bids.where("has_ledger_match").select("ledger_bid_id")
-    unclaimed = ledger_bids.join(claimed, "ledger_bid_id", "left_anti")
-    pairs = concurrently(
-        tracked_bids.sparkSession,
-        lambda: _neighbours(known, ledger_bids),
-        lambda: _neighbours(orphans, unclaimed),
+def fit_bid_linkage(study: Study, band_seconds: int) -> Fit:
+    """Link tracked bids that are nowhere in the ledger to ledger bids that have no tracked bid, one to one."""
+    strict = study.matched_bids.where("match_type = 'strict'")
+    claimed = study.matched_bids.where("has_ledger_match").selectExpr("ledger_bid_id", "true AS is_claimed")
+    trackable = study.ledger_bids.where(~F.col("bid_type").isin(*UNTRACKED_BID_TYPES) | F.col("bid_type").isNull())
+    entries = trackable.join(claimed, "ledger_bid_id", "left")
+    pairs = _candidates(stack(_spoiled(strict), _orphans(study)), entries, band_seconds).where(
+        "IF(true_bid_id IS NULL, is_claimed IS NULL, spoil <> 'withheld' OR entry.ledger_bid_id <> true_bid_id)"
     )
-    examples = materialize(_examples(stack(*pairs), strict, settings), "examples")
+    examples = materialize(_examples(pairs, strict, study.settings), "examples")
 
     training = examples.where("split = 'train'")
     if training.select("label").distinct().count() < 2:
@@ -52,26 +53,68 @@ def fit_bid_linkage(
     regression = LogisticRegression(regParam=0.001, tol=1e-4)
     model = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]).fit(training)
     scored = model.transform(examples).withColumn("link_probability", vector_to_array("probability")[1])
-    return Fit(_links(scored), model, _test_metrics(scored.where("split = 'test'")))
+    searches = _spoiled(strict).where(split_by_time(F.lit(True), "ts", study.settings) == "test")
+    return Fit(_links(scored), model, _test_metrics(searches, scored.where("split = 'test'")))
 
 
-def _neighbours(bids: DataFrame, ledger_bids: DataFrame) -> DataFrame:
-    """Each bid up to four times, with the ledger ``entry`` next to it in one direction and one shared field."""
-    entries = ledger_bids.selectExpr(
-        *BID_KEY, "bid_time AS ts", "struct(ledger_bid_id, user_id, lot_id, amount, bid_time) AS entry"
+def _orphans(study: Study) -> DataFrame:
+    """Two searches, one per ``garbled`` field, for each bid whose lot and amount no ledger bid of any period has.
+
+    A lot id is unreadable unless the URL itself gives one that the ledger knows.
+    """
+    has_url_id = url_lot_id("url", study.settings.lot_id_pattern).isNotNull()
+    bids = study.tracked_bids.groupBy(*_TRACKED).agg(F.max(has_url_id).alias("has_url_id"))
+    bids = lookup(bids, study.sources["entered_bids"].select(*BID_KEY).distinct(), BID_KEY, "left_anti")
+    return lookup(bids, study.sources["inventory"].selectExpr("lot_id", "true AS is_known"), ["lot_id"]).selectExpr(
+        *_TRACKED,
+        "stack(2, 'amount', amount IS NULL, 'lot_id', is_known IS NULL OR NOT has_url_id) AS (garbled, is_unreadable)",
+    )
+
+
+def _spoiled(strict: DataFrame) -> DataFrame:
+    """One search per strict match. A hash of its ledger id picks the ``garbled`` field and the ``spoil``."""
+
+    def pick(options: list, seed: int) -> Column:
+        return F.array(*map(F.lit, options))[F.pmod(F.xxhash64("true_bid_id", F.lit(seed)), F.lit(len(options)))]
+
+    def spoiled(name: str) -> Column:
+        value, spoil = F.col(name), F.col("spoil")
+        # A stray sign, a lost decimal point or a lost last digit.
+        distorted = pick([*(F.try_multiply(value, F.lit(n)) for n in (-1, 100)), F.expr(f"{name} DIV 10")], 2)
+        return (
+            F.when(F.col("garbled") != name, value)
+            .when(spoil == "distorted", distorted)
+            .when(spoil == "neighbouring", F.try_add(value, F.lit(1)))
+        )
+
+    return (
+        strict.selectExpr(*_TRACKED, "ledger_bid_id AS true_bid_id", "user_id AS true_user_id")
+        .withColumns({"garbled": pick(BID_KEY, 0), "spoil": pick(_SPOILS, 1)})
+        .withColumns({name: spoiled(name) for name in BID_KEY})
+        .withColumn("is_unreadable", F.col("spoil").isin("blanked", "withheld"))
+        .withColumn("has_partner", F.col("spoil").isin("blanked", "distorted"))
     )
-    timelines = (
-        stack(bids, entries)
-        .selectExpr("*", "stack(2, 'amount', lot_id, 'lot_id', amount) AS (garbled, intact)")
-        .where("intact IS NOT NULL")
-        .selectExpr("*", "explode(array(1, -1)) AS direction")
-        .selectExpr("*", "direction * unix_micros(ts) AS position", "entry IS NULL AS is_tracked")
+
+
+def _candidates(searches: DataFrame, ledger_bids: DataFrame, band_seconds: int) -> DataFrame:
+    """Each search with every ledger ``entry`` in its band of time that agrees in the field that is not garbled.
+
+    The join key includes a time slot, so bids far apart are never compared, however many share a lot or an amount.
+    """
+    width = 2 * band_seconds + 1
+    second = F.unix_seconds("ts")
+    slots = F.sequence(F.floor((second - band_seconds) / width), F.floor((second + band_seconds) / width))
+    entries = ledger_bids.selectExpr(
+        "struct(ledger_bid_id, user_id, lot_id, amount, bid_time) AS entry",
+        "is_claimed",
+        f"floor(unix_seconds(bid_time) / {width}) AS slot",
+        "stack(2, 'amount', lot_id, 'lot_id', amount) AS (garbled, intact)",
     )
-    passed = {"passed": F.when(~F.col("is_tracked"), F.struct("position", "entry"))}
     return (
-        with_preceding(timelines, ["garbled", "intact", "direction"], ["position", "is_tracked"], greatest=passed)
-        .where("is_tracked AND passed IS NOT NULL")
-        .select(*bids.columns, "garbled", "passed.entry")
+        searches.withColumn("intact", F.expr("IF(garbled = 'amount', lot_id, amount)"))
+        .withColumn("slot", F.explode(slots))
+        .join(entries, ["garbled", "intact", "slot"])
+        .where(clock_gap("ts", "entry.bid_time") <= band_seconds)
     )
 
 
@@ -80,18 +123,29 @@ def _examples(pairs: DataFrame, strict: DataFrame, settings: Settings) -> DataFr
     # A strict match must not vouch for itself.
     other_shared_bids = F.expr("zeroifnull(shared_bids) - int(user_id <=> true_user_id)")
     gap = F.abs(F.unix_micros("ts") - F.unix_micros("entry.bid_time")) / 1e6
+    same_lot = F.col("garbled") == "amount"
+    similarity = F.when(same_lot, _similarity("amount")).otherwise(_similarity("lot_id"))
     pairs = pairs.withColumn("user_id", F.col("entry.user_id"))
     return lookup(pairs, habits, ["session_id", "user_id"]).withColumns(
         {
             "log_gap": F.log1p(gap),
-            "same_lot": F.col("garbled") == "amount",
+            "same_lot": same_lot,
             "session_knows_user": other_shared_bids > 0,
-            "label": F.expr("double(entry.ledger_bid_id = true_bid_id)"),
+            "similarity": F.when(F.col("is_unreadable"), 0.0).otherwise(similarity),
+            "label": F.expr("double(has_partner AND entry.ledger_bid_id = true_bid_id)"),
             "split": split_by_time(F.col("true_bid_id").isNotNull(), "ts", settings),
         }
     )
 
 
+def _similarity(name: str) -> Column:
+    """The share of digits kept, if one of the two values is the other cut short; else 0, as for 161 and 160."""
+    own, entered = (F.ltrim(F.col(column).cast("string"), F.lit("-")) for column in (name, f"entry.{name}"))
+    lengths = F.length(own), F.length(entered)
+    is_cut = own.startswith(entered) | entered.startswith(own)
+    return F.when(is_cut, F.least(*lengths) / F.greatest(*lengths)).otherwise(0.0)
+
+
 def _best(scored: DataFrame, keys: list[str]) -> DataFrame:
     likely = scored.where(F.col("link_probability") >= _LEAST_PROBABILITY)
     return first_per_key(likely, keys, [F.desc("link_probability"), "entry.ledger_bid_id", *_TRACKED])
@@ -112,13 +166,13 @@ def _links(scored: DataFrame) -> DataFrame:
     )
 
 
-def _test_metrics(scored: DataFrame) -> dict[str, float | None]:
-    """How often a held-out strict match is found again with one of its fields hidden."""
-    search = ["true_bid_id", "garbled"]
-    searches = scored.select(search).distinct().count()
-    proposed, right = _best(scored, search).selectExpr("count(*)", "count_if(label = 1)").first()
+def _test_metrics(searches: DataFrame, scored: DataFrame) -> dict[str, float | None]:
+    """How the held-out searches end. Half of them have no partner, and any link of theirs counts as wrong."""
+    total, findable = searches.selectExpr("count(*)", "count_if(has_partner)").first()
+    proposed, right = _best(scored, ["true_bid_id"]).selectExpr("count(*)", "count_if(label = 1)").first()
     return {
-        "test_rows": searches,
+        "test_rows": total,
+        "test_rows_without_partner": total - findable,
         "precision": right / proposed if proposed else None,
-        "recall": right / searches if searches else None,
+        "recall": right / findable if findable else None,
     }

@@ -281,6 +281,7 @@ def test_learned_links_agree_with_the_amounts_that_a_person_reads(tables):
     assert set(linked) <= {bid for (bid,) in tables.query("SELECT ledger_bid_id FROM untracked_ledger_bids")}
     report = tables.report("bid_linkage")
     assert report.precision >= 0.95 and report.recall >= 0.9
+    assert report.test_rows_without_partner >= 0.4 * report.test_rows
 
 
 def test_garbled_bids_find_their_ledger_bid_but_refused_and_resent_ones_do_not(spark, tmp_path):
@@ -291,12 +292,19 @@ def test_garbled_bids_find_their_ledger_bid_but_refused_and_resent_ones_do_not(s
         lot, amount = {55: (lot, "500 kr"), 66: (None, amount), 77: (999, amount)}.get(number, (lot, amount))
         events.append(bid_event(lot, amount, second, session_id=user))
     events.append(bid_event(6, "500 kr", 600 * 55 + 5, session_id=55 % 7))
+    # A refused bid beside an unclaimed one, a bid on a lot of last year, and a garbled bid beside an automatic one.
+    for number, (lot, amount, kind) in enumerate([(1, 9161, "web"), (11, 9160, "web"), (3, "9160 kr", "auto")], 1):
+        events.append(bid_event(lot, amount, -600 * number, session_id=1))
+        entered.append((1000 + number, 1, number, 9160, at(0.3 - 600 * number), kind))
+    entered.append((1004, 1, 11, 9160, at(-1200), "web"))
+    # Another bidder's untracked bid lies between a garbled bid and its true partner.
+    entered.append((1005, 99, 6, 555, at(600 * 55 + 0.29), "web"))
     events += [bid_event(3, 12_345, 600 * 400), bid_event(None, "undefined", 0, session_id=None), events[55]]
     tables = {
         "event_log": events,
         "entered_bids": [*entered, (-1, None, 1, None, at(-9999), None)],
-        "auctions": [(1, at(0), at(600 * 500))],
-        "inventory": [(lot, 1, None, None) for lot in range(1, 11)],
+        "auctions": [(1, at(0), at(600 * 500)), (2, None, at(-100 * 86_400))],
+        "inventory": [(lot, 1 + lot // 11, None, None) for lot in range(1, 12)],
     }
     links = jobs.learned_bid_linkage(spark, write_tables(tables, tmp_path))
     expected = [(55, "amount", at(600 * 55)), (66, "lot_id", at(600 * 66)), (77, "lot_id", at(600 * 77))]
