@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.operators.keyed import lookup, stack
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.files import Folder
+from bidtrail.sources.scratch import materialize, scratch_path
+
+# Most searches end sooner. For a longer one it pays to drop the components that no seed will ever reach.
+_HOPS_BEFORE_PRUNING = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,21 +37,37 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``member`` that reaches one of ``seeds``, the nearest ``seed`` and the ``hops`` to it.
 
     Members of one hub are a hop apart. Among equally near seeds the lowest wins. ``seeds`` has the one column
-    ``member``, without repeats. The search takes one pass per hop, over the links of non-seeds only.
+    ``member``, without repeats. The search takes one pass per hop, however many that needs. Each pass writes the
+    links of the members it has just reached, and those still open; the next reads nothing else.
     """
-    levels = [seeds.selectExpr("member", "member AS seed", "0 AS hops")]
-    open_links = materialize(lookup(links, seeds, ["member"], "left_anti"), "open-links")
-    while True:
-        leaving = lookup(links if len(levels) == 1 else open_links, levels[-1], ["member"], "inner")
-        hubs = leaving.groupBy("hub").agg(F.min("seed").alias("seed"))
-        reached = lookup(open_links, hubs, ["hub"], "inner").groupBy("member").agg(F.min("seed").alias("seed"))
-        # A neighbour of the last level that is not new belongs to that level or to the one before.
-        for known in levels[1:][-2:]:
-            reached = reached.join(known, "member", "left_anti")
-        level = materialize(reached.withColumn("hops", F.lit(len(levels))), "level")
-        if level.isEmpty():
-            return stack(*levels)
-        levels.append(level)
+    spark = links.sparkSession
+    folder = scratch_path(spark, "hops")
+    state = lookup(links, seeds.selectExpr("member", "member AS seed"), ["member"])
+    schema = state.schema
+    for hops in count():
+        state.withColumn("reached", F.expr("int(seed IS NOT NULL)")).write.parquet(
+            f"{folder}/hops={hops}", partitionBy="reached"
+        )
+        found = Folder(spark, folder).names(f"hops={hops}")
+        if len(found) < 2:
+            break
+        waiting, frontier = (spark.read.schema(schema).parquet(f"{folder}/hops={hops}/{name}") for name in found)
+        waiting = waiting.drop("seed")
+        if hops == _HOPS_BEFORE_PRUNING:
+            waiting = materialize(_connected_to(waiting, frontier.drop("seed")), "reachable-links")
+        hubs = frontier.groupBy("hub").agg(F.min("seed").alias("seed"))
+        reached = lookup(waiting, hubs, ["hub"], "inner").groupBy("member").agg(F.min("seed").alias("seed"))
+        state = lookup(waiting, reached, ["member"])
+    passes = spark.read.schema(f"{schema.toDDL()}, hops INT, reached INT").parquet(folder)
+    beyond = passes.where("hops > 0 AND reached = 1").select("member", "seed", "hops").distinct()
+    return stack(seeds.selectExpr("member", "member AS seed", "0 AS hops"), beyond)
+
+
+def _connected_to(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``links`` whose component includes a link of ``frontier``."""
+    components = connected_components(links.unionByName(frontier))
+    live = components.join(frontier.select("member").distinct(), "member").select("component").distinct()
+    return lookup(links, lookup(components, live, ["component"], "left_semi").select("member"), ["member"], "left_semi")
 
 
 def _parents(edges: DataFrame) -> DataFrame:
