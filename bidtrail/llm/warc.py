@@ -44,7 +44,6 @@ def write_warc(
     *,
     date: datetime | None = None,
     min_revisit_bytes: int = 100,
-    file_bytes: int = 1 << 28,
     gzip_level: int = 4,
     key: str = "page_id",
     url: str = "url",
@@ -57,7 +56,8 @@ def write_warc(
     key are responses too. A null key counts as the highest, and a record leaves out a null key or URL. White space
     and control characters in a URL are percent-encoded, so that it cannot forge a field.
 
-    All records carry ``date``, by default the time of the call. A task starts a new file after ``file_bytes``.
+    All records carry ``date``, by default the time of the call. Each task writes one file, so a retried task replaces
+    exactly what it wrote before, and Spark's partition sizes set the sizes of the files.
     """
     spark = pages.sparkSession
     folder = Folder(spark, folder).uri
@@ -74,14 +74,13 @@ def write_warc(
     )
     rows = lookup(rows, materialize(repeated.drop("copies"), "repeated-payloads"), ["digest"])
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, stamp) for batch in batches for page in batch.to_pylist())
         members = (zlib.compress(record, gzip_level, wbits=31) for record in records)
-        for serial, first in enumerate(members):
-            file = f"{folder}/part-{TaskContext.get().partitionId():05d}-{serial:04d}.warc.gz"
-            yield _write_file(file, chain([first], members), file_bytes)
+        if first := next(members, None):
+            yield _write_file(f"{folder}/part-{TaskContext.get().partitionId():05d}.warc.gz", chain([first], members))
 
-    return materialize(map_batches(rows, write_files, "file string, n_records long, n_bytes long"), "archives")
+    return materialize(map_batches(rows, write_file, "file string, n_records long, n_bytes long"), "archives")
 
 
 def read_warc(
@@ -143,13 +142,11 @@ def _record_id(page_id: int | None, digest: str, stamp: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{stamp}/{page_id}/{digest}').urn}>"
 
 
-def _write_file(file: str, members: Iterator[bytes], file_bytes: int) -> pa.RecordBatch:
+def _write_file(file: str, members: Iterator[bytes]) -> pa.RecordBatch:
     n_records = n_bytes = 0
     with storage.create(file) as stream:
         for member in members:
             n_records, n_bytes = n_records + 1, n_bytes + stream.write(member)
-            if n_bytes >= file_bytes:
-                break
     return pa.record_batch({"file": [file], "n_records": [n_records], "n_bytes": [n_bytes]})
 
 

@@ -80,8 +80,8 @@ def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path):
     url = "https://a.example/ö x\r\nWARC-Type: forged"
     pages = table(spark, PAGES, [(n, url if n else None, html) for n, html in responses + revisits], "digest payload")
     folder = str(tmp_path / "with space")
-    files = write_warc(pages, folder, file_bytes=1000).collect()
-    assert len(files) > 2 and sum(file.n_records for file in files) == pages.count()
+    files = write_warc(pages, folder).collect()
+    assert len(files) == 2 and sum(file.n_records for file in files) == pages.count()
 
     def expected(page_id, html, refers_to):
         payload = (html or "").encode()
