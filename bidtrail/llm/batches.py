@@ -6,12 +6,10 @@ import zipfile
 from collections.abc import Callable, Iterator
 from io import BytesIO
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +20,22 @@ from bidtrail.sources.scratch import scratch_path
 PIECE_BYTES = 1 << 20
 # Every row counts as at least this many bytes, which bounds the rows of a piece as well.
 _LEAST_ROW_BYTES = 1 << 10
-
-_supplied: WeakSet[SparkContext] = WeakSet()
+_ARCHIVE = "bidtrail-code.zip"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package = Path(__file__).parents[1]
     # A package that is not a folder came in an archive, which spark-submit has shipped already.
-    if spark.sparkContext in _supplied or not package.is_dir():
+    if not package.is_dir() or any(file.endswith(f"/{_ARCHIVE}") for file in spark.sparkContext.listFiles):
         return
     content = BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
     folder = scratch_path(spark, "code")
-    Folder(spark, folder).create_bytes("bidtrail-code.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/bidtrail-code.zip")
-    _supplied.add(spark.sparkContext)
+    Folder(spark, folder).create_bytes(_ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
 def readable(text: str) -> Column:

@@ -68,7 +68,7 @@ def write_token_files(
     storage.claim_folder(folder)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
+        if (first := next(batches, None)) is not None:
             encoder = _encoder(shared.value, end_id, by_word)
             yield _write_part(chain([first], batches), encoder, folder, TaskContext.get().partitionId())
 
@@ -162,18 +162,21 @@ def _encoder(definition: str, end_id: int, by_word: bool) -> _Encoder:
 def _write_part(batches: Iterator[pa.RecordBatch], encoder: _Encoder, folder: str, part: int) -> pa.RecordBatch:
     n_documents = n_keyless = n_tokens = 0
     stem = _stem(folder, part)
-    with storage.create(f"{stem}.bin") as ids, storage.create(f"{stem}.idx") as index:
-        with storage.create(f"{stem}.keys") as keys:
-            index.write(np.zeros(1, "<u8"))
-            for batch in batches:
-                for piece in text_slices(batch["text"], _PIECE_BYTES):
-                    content, offsets = encoder.encode(batch["text"][piece].cast(pa.string()))
-                    ids.write(content)
-                    index.write((n_tokens + offsets[1:]).astype("<u8"))
-                    n_tokens += int(offsets[-1])
-                keys.write(batch["key"].fill_null(0).to_numpy().astype("<i8"))
-                n_documents += len(batch)
-                n_keyless += batch["key"].null_count
+    with (
+        storage.create(f"{stem}.bin") as ids,
+        storage.create(f"{stem}.idx") as index,
+        storage.create(f"{stem}.keys") as keys,
+    ):
+        index.write(np.zeros(1, "<u8"))
+        for batch in batches:
+            for piece in text_slices(batch["text"], _PIECE_BYTES):
+                content, offsets = encoder.encode(batch["text"][piece].cast(pa.string()))
+                ids.write(content)
+                index.write((n_tokens + offsets[1:]).astype("<u8"))
+                n_tokens += int(offsets[-1])
+            keys.write(batch["key"].fill_null(0).to_numpy().astype("<i8"))
+            n_documents += len(batch)
+            n_keyless += batch["key"].null_count
     counts = {"n_documents": [n_documents], "n_keyless": [n_keyless], "n_tokens": [n_tokens]}
     return pa.record_batch({"part": [part], "id_bytes": [encoder.dtype.itemsize], **counts})
 
