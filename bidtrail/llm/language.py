@@ -116,11 +116,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text: str = "text"
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.65, text: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose language is identified with at least ``min_score``.
 
-    A model that has learned no language cannot judge, and rejects only the texts without a letter.
+    A toss-up between two languages scores 0.5. A model that has learned no language cannot judge, and rejects only the
+    texts without a letter.
     """
     if not model.languages:
         return docs.where(has_letter(text))
