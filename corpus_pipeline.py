@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, STANDARD_MIX, word_count("text"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Write every row to token files, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` there."""
-    return store_tokens(docs)
+    return store_tokens(docs, destination)
 
 
 STAGES = [
@@ -51,9 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read by the next."""
+def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read by the next.
+
+    The token files go into the new folder ``destination``. Without one they last only as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        options = {"destination": destination} if stage is write_tokens else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options), name)
     return docs
