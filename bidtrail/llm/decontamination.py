@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,8 @@ class _Windows:
         starts = spaces[first_words].astype(np.int32)
         lengths = (spaces[first_words + widths[item_of]] + 1 - starts).astype(np.int32)
         classes = np.digitize(lengths, _LENGTH_CLASSES)
-        members = [classes == number for number in np.unique(classes)]
+        is_wanted = _is_first_in_item(content, starts, lengths, offsets_of(n_windows))
+        members = [is_wanted & (classes == number) for number in np.unique(classes)]
         self._widths = widths
         self._searches = [(WuManber(content, starts[some], lengths[some]), item_of[some]) for some in members]
 
@@ -111,6 +113,17 @@ def _words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return content, spaces, np.searchsorted(spaces, offsets)
 
 
+def _is_first_in_item(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each distinct window of an item once, or a repetitive item would be compared over and over."""
+    text, is_first = content.tobytes(), np.zeros(len(starts), bool)
+    for first, stop in pairwise(offsets.tolist()):
+        seen: dict[bytes, int] = {}
+        for number, start, length in zip(count(first), starts[first:stop].tolist(), lengths[first:stop].tolist()):
+            seen.setdefault(text[start : start + length], number)
+        is_first[list(seen.values())] = True
+    return is_first
+
+
 def _shards(items: DataFrame, shard_bytes: int) -> list[DataFrame]:
     size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 8
     total = items.agg(F.sum(size)).first()[0] or 0

@@ -72,6 +72,11 @@ def test_items_without_an_id_still_hit_and_broken_bytes_are_words(spark):
     assert (found.n_words, found.hit_words, found.item_ids) == (2, [0], [None, "2"])
 
 
+def test_long_repetitive_item_meets_long_repetitive_document(spark):
+    docs, benchmark = table(spark, TEXTS, [(1, "ha " * 100_000)]), table(spark, ITEMS, [(1, "ha " * 100_000)])
+    assert find_contamination(docs, benchmark).first().hit_words == list(range(100_000))
+
+
 def test_clean_rows_stay_unchanged_and_tables_may_be_empty(spark):
     docs = table(spark, TEXTS, [(1, "quoted"), (2, "clean"), (3, None)], "contaminated row")
     benchmark = table(spark, ITEMS, [(1, "quoted")])
