@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidtrail.operators.keyed import lookup, stack
 from bidtrail.sources.files import Folder
-from bidtrail.sources.scratch import materialize, scratch_path
+from bidtrail.sources.scratch import Scratch, materialize, scratch_path
 
 # Most searches end sooner. For a longer one it pays to drop the components that no seed will ever reach.
 _HOPS_BEFORE_PRUNING = 6
@@ -25,9 +25,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     lowest = links.groupBy("hub").agg(F.min("member").alias("low"))
     edges = lookup(links, lowest, ["hub"], "inner").where("member > low").selectExpr("member AS high", "low")
-    edges = materialize(edges.distinct(), "edges")
+    scratch = Scratch()
+    edges = scratch.materialize(edges.distinct(), "edges")
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = scratch.materialize(_small_star(_large_star(edges)), "edges")
+        scratch.free(keep=1)
     roots = edges.selectExpr("high AS member", "low")
     members = links.select("member").distinct()
     return members.join(roots, "member", "left").selectExpr("member", "coalesce(low, member) AS component")

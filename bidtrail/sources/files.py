@@ -52,9 +52,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job in the meantime")
 
-    def create_temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        path = self._new_path(self._path, f"{prefix}-{uuid4().hex}")
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder within ``parent``. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/bidtrail-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._fs.delete(self._path, True)

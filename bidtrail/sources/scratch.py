@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidtrail.sources.files import Folder
+from bidtrail.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary_subfolder("bidtrail") + f"/{purpose}"
+    return f"{TemporaryFolder(spark, shared_folder(spark)).uri}/{purpose}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,7 +30,30 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Later readers also get column
     pruning and the true size of the table, on which Spark bases its choice of join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().materialize(rows, purpose)
+
+
+class Scratch:
+    """Written copies that are needed for only part of a run, such as one pass of a loop or one micro-batch."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free()
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once and continue from the written copy, until that is freed."""
+        spark = rows.sparkSession
+        self._folders.append(folder := TemporaryFolder(spark, shared_folder(spark)))
+        path = f"{folder.uri}/{purpose}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def free(self, keep: int = 0) -> None:
+        """Remove the copies made here, except the latest ``keep``."""
+        while len(self._folders) > keep:
+            self._folders.pop(0).remove()

@@ -13,9 +13,9 @@ from bidtrail.incremental.keyed_table import KeyedTable
 from bidtrail.operators.extract import placed_bids
 from bidtrail.operators.keyed import lookup
 from bidtrail.settings import Settings
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch
 from bidtrail.sources.warehouse import Table, Warehouse
-from bidtrail.streaming.runner import append_once, catch_up, fold_once
+from bidtrail.streaming.runner import append_once, catch_up, fold_once, per_batch
 
 FIRST_BIDS = Table("first_bids", "The earliest bid per program, lot and amount, with its copies", ("lot_id",))
 LOT_LEADERS = Table("lot_leaders", "Each lot's highest tracked bid, the runner-up and the partner's best", ("lot_id",))
@@ -51,13 +51,13 @@ def keep_lot_leaders(warehouse: Warehouse, bids: DataFrame, settings: Settings)
     """Update the stored standings from a stream of readable bids, logging each change; return them all."""
     leaders = KeyedTable(warehouse, LOT_LEADERS, _LOT)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_standing_per_amount(batch, settings), "standings")
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        arrived = scratch.materialize(_standing_per_amount(batch, settings), "standings")
         stored = leaders.read_among(arrived.select(*_LOT)) if leaders.exists else arrived.where("false")
         changed = _combine(stored.unionByName(arrived)).subtract(stored)
         leaders.merge(append_once(warehouse, LOT_LEADER_CHANGES, changed, batch_id))
 
-    catch_up(warehouse, {LOT_LEADERS.name: bids.writeStream.foreachBatch(update)})
+    catch_up(warehouse, {LOT_LEADERS.name: per_batch(bids, update)})
     return leaders.read()
 
 

@@ -16,10 +16,10 @@ from bidtrail.incremental.pruning import near
 from bidtrail.operators.attribution import with_majority
 from bidtrail.operators.keyed import first_per_key, stack
 from bidtrail.settings import Settings
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch
 from bidtrail.sources.warehouse import Table, Warehouse
 from bidtrail.streaming.bids import readable_bids
-from bidtrail.streaming.runner import append_once, catch_up, fold_once
+from bidtrail.streaming.runner import append_once, catch_up, fold_once, per_batch
 
 ARRIVED_BIDS = Table("arrived_bids", "Tracked and ledger bids, with the batch that brought them", ("time",))
 BID_PAIRS = Table("bid_pairs", "Tracked and ledger bids that agree in lot, amount and time")
@@ -28,6 +28,7 @@ USER_SOURCES = Table("user_sources", "Each bidder's majority traffic source", ("
 
 _TRACKED = [*BID_KEY, "ts", "session_id", "source"]
 _ENTERED = ["ledger_bid_id", "user_id", *BID_KEY, "bid_time"]
+_BALLOT = ["ts", "source"]
 
 
 def program_bids(events: DataFrame, settings: Settings) -> DataFrame:
@@ -94,8 +95,11 @@ def keep_user_sources(
         totals = votes.groupBy("user_id").agg(*sums, F.min("first_ballot").alias("first_ballot"))
         return with_majority(totals.withColumn("first_source", F.col("first_ballot.source")), settings)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        ballots = append_once(warehouse, BALLOTS, _new_ballots(warehouse, batch, entered_bids, settings), batch_id)
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        # Events of the same second pair with the same ledger bids, so only the earliest can be a ballot.
+        events = first_per_key(batch.withColumn("second", F.unix_seconds("ts")), [*BID_KEY, "second"], _BALLOT)
+        events = scratch.materialize(events, "events")
+        ballots = append_once(warehouse, BALLOTS, _new_ballots(warehouse, events, entered_bids, settings), batch_id)
         votes = ballots.select(
             "user_id",
             gained(settings.partner_source).alias("partner_votes"),
@@ -104,19 +108,15 @@ def keep_user_sources(
         )
         fold_once(sources, votes, count_votes, batch_id)
 
-    catch_up(warehouse, {USER_SOURCES.name: tracked.where("source IS NOT NULL").writeStream.foreachBatch(update)})
+    catch_up(warehouse, {USER_SOURCES.name: per_batch(tracked.where("source IS NOT NULL"), update)})
     return sources.read().drop("first_ballot")
 
 
-def _new_ballots(warehouse: Warehouse, batch: DataFrame, entered_bids: DataFrame, settings: Settings) -> DataFrame:
+def _new_ballots(warehouse: Warehouse, events: DataFrame, entered_bids: DataFrame, settings: Settings) -> DataFrame:
     """Each ``ballot`` that is the first or the earliest so far of its ledger bid, with the source it ``replaced``."""
-    seniority = ["ts", "source"]
-    # Events of the same second pair with the same ledger bids, so only the earliest can be a ballot.
-    events = first_per_key(batch.withColumn("second", F.unix_seconds("ts")), [*BID_KEY, "second"], seniority)
-    events = materialize(events, "events")
     is_nearby = near("bid_time", events.select("ts"), settings.match_tolerance_seconds + 1)
     pairs = strict_pairs(events, entered_bids.where("user_id IS NOT NULL").where(is_nearby), settings)
-    cast = pairs.select("ledger_bid_id", "user_id", "bid_time", F.struct(*seniority).alias("ballot"))
+    cast = pairs.select("ledger_bid_id", "user_id", "bid_time", F.struct(*_BALLOT).alias("ballot"))
     earlier = warehouse.read(BALLOTS).where(is_nearby) if warehouse.manifest(BALLOTS) else cast.where("false")
     return (
         stack(cast, earlier.withColumnRenamed("ballot", "earlier"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bidtrail.incremental.keyed_table import KeyedTable
 from bidtrail.session import TIMESTAMP_STATISTICS, session_options
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch
 from bidtrail.sources.warehouse import Table, Warehouse
 
 
@@ -35,6 +35,16 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
             query.stop()
 
 
+def per_batch(stream: DataFrame, update: Callable[[DataFrame, int, Scratch], None]) -> DataStreamWriter:
+    """A writer that calls ``update`` with each micro-batch, its number, and scratch space that lasts for the call."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with Scratch() as scratch:
+            update(batch, batch_id, scratch)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 def has_batch(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
     """Whether an earlier attempt at this micro-batch has written the table already."""
     return warehouse.notes(table).get("batch", -1) >= batch_id
@@ -56,7 +66,8 @@ def fold_once(table: KeyedTable, rows: DataFrame, combine: Callable[[DataFrame],
     """
     if has_batch(table.warehouse, table.table, batch_id):
         return
-    totals = materialize(combine(rows), "batch-totals")
-    if table.exists:
-        totals = combine(totals.unionByName(table.read_among(totals.select(*table.keys))))
-    table.merge(totals, batch=batch_id)
+    with Scratch() as scratch:
+        totals = scratch.materialize(combine(rows), "batch-totals")
+        if table.exists:
+            totals = combine(totals.unionByName(table.read_among(totals.select(*table.keys))))
+        table.merge(totals, batch=batch_id)

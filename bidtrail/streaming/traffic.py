@@ -14,9 +14,9 @@ from bidtrail.incremental.keyed_table import KeyedTable
 from bidtrail.incremental.pruning import overlapping
 from bidtrail.operators.keyed import lookup, stack
 from bidtrail.settings import Settings
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch
 from bidtrail.sources.warehouse import Table, Warehouse
-from bidtrail.streaming.runner import append_once, catch_up, fold_once, has_batch
+from bidtrail.streaming.runner import append_once, catch_up, fold_once, has_batch, per_batch
 
 ALLOWED_DELAY_HOURS = 48
 VISIT_GAP_SECONDS = 30 * 60
@@ -82,12 +82,12 @@ def keep_visits(warehouse: Warehouse, events: DataFrame) -> DataFrame:
         F.when(F.col("source").isNotNull(), F.struct("ts", "source")).alias("entry"),
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         if has_batch(warehouse, VISITS, batch_id):
             return
         # Events of one half hour are in one visit, so even the busiest browser leaves just 48 rows a day.
         half_hour = F.floor(F.unix_seconds("first_ts") / VISIT_GAP_SECONDS)
-        parts, stored = materialize(_as_one_visit(batch.withColumn("visit", half_hour)), "visit-parts"), None
+        parts, stored = scratch.materialize(_as_one_visit(batch.withColumn("visit", half_hour)), "visit-parts"), None
         if visits.exists:
             # A visit only ever grows, so its later versions are within reach whenever an earlier one is.
             nearby = overlapping("first_ts", "last_ts", parts.select("first_ts", "last_ts"), VISIT_GAP_SECONDS)
@@ -95,7 +95,7 @@ def keep_visits(warehouse: Warehouse, events: DataFrame) -> DataFrame:
             parts = parts.unionByName(stored)
         visits.exchange(stored, _joined_visits(parts), batch=batch_id)
 
-    catch_up(warehouse, {VISITS.name: single_events.writeStream.foreachBatch(update)})
+    catch_up(warehouse, {VISITS.name: per_batch(single_events, update)})
     return visits.read().withColumn("entry_source", F.col("entry.source")).drop("entry")
 
 
@@ -104,7 +104,7 @@ def keep_click_bursts(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
     windows = KeyedTable(warehouse, CLICK_WINDOWS, ["client_ip", "window_start"])
     usable = clicks.where("client_ip IS NOT NULL").where(is_on_time()).select("client_ip", "ts")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         if has_batch(warehouse, CLICK_WINDOWS, batch_id):
             return
         counts = (
@@ -112,7 +112,7 @@ def keep_click_bursts(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("clicks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
             .withColumns({"window_start": F.col("window_start.start"), "earlier": F.lit(0)})
         )
-        counts = materialize(counts, "click-counts")
+        counts = scratch.materialize(counts, "click-counts")
         if windows.exists:
             stored = windows.read_among(counts.select(*windows.keys)).withColumn("earlier", F.col("clicks"))
             folds = {"clicks": F.sum, "first_ts": F.min, "last_ts": F.max, "earlier": F.sum}
@@ -121,7 +121,7 @@ def keep_click_bursts(warehouse: Warehouse, clicks: DataFrame) -> DataFrame:
         append_once(warehouse, BURST_ALERTS, begun.drop("earlier"), batch_id)
         windows.merge(counts.drop("earlier"), batch=batch_id)
 
-    catch_up(warehouse, {CLICK_WINDOWS.name: usable.writeStream.foreachBatch(update)})
+    catch_up(warehouse, {CLICK_WINDOWS.name: per_batch(usable, update)})
     # Counts only grow, so the many small ones can be left out before the versions are compared.
     return windows.read(F.col("clicks") >= BURST_CLICKS)
 
