@@ -133,7 +133,7 @@ def train_language_model(
     labelled: DataFrame,
     *,
     sample_size: int = 1000,
-    max_languages: int = 256,
+    max_machines: int = 2000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     text: str = "text",
     label: str = "lang",
@@ -145,14 +145,13 @@ def train_language_model(
         labelled: Texts with their language.
         sample_size: The bound on the training sample: at most this many rows per language, and per side of a
             machine. They are chosen by a hash of ``key`` and text, so that reruns learn the same model.
-        max_languages: More distinct labels than this are refused. It bounds the model, which is broadcast.
+        max_machines: Labels that would need more machines are refused. This bounds the model, which is broadcast and
+            takes 64 KB per machine.
         families: The languages of each family. A label such as ``pt-BR`` belongs where ``pt`` does.
     """
     rows = labelled.select(F.col(label).cast("string").alias("language"), readable(text).alias("text"), F.col(key))
     sample = materialize(_sample(rows.toDF("language", "text", "key"), sample_size), "language-sample")
-    languages = sorted(row.language for row in sample.where("position = 1").select("language").take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"{label} has more than {max_languages} values")
+    languages = sorted(row.language for row in sample.where("position = 1").select("language").take(max_machines + 1))
 
     listed = {code: family for family, codes in families.items() for code in codes}
     names = [listed.get(language, listed.get(re.split("[-_]", language.lower())[0], "")) for language in languages]
@@ -160,6 +159,8 @@ def train_language_model(
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family_of[a] == family_of[b]]
     contests = [(np.flatnonzero(family_of == one), np.flatnonzero(family_of != one)) for one in np.unique(family_of)]
     contests += [([a], [b]) for a, b in pairs]
+    if len(contests) > max_machines:
+        raise ValueError(f"the values of {label} need more than {max_machines} machines; divide them into families")
     entries = [
         (number, languages[language], sign, max(1, sample_size // len(side)))
         for number, sides in enumerate(contests)

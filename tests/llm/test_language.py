@@ -82,7 +82,7 @@ def test_one_language_or_none_can_be_learned(spark):
 
 def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 5"):
-        train_language_model(table(spark, LABELLED, labelled(0, 1)), max_languages=5)
+        train_language_model(table(spark, LABELLED, labelled(0, 1)), max_machines=5)
 
 
 def test_job_is_accurate_on_its_held_out_fifth(spark, sample):
