@@ -20,11 +20,18 @@ from bidtrail.sources.scratch import scratch_path
 PIECE_BYTES = 1 << 20
 # Every row counts as at least this many bytes, which bounds the rows of a piece as well.
 _LEAST_ROW_BYTES = 1 << 10
+_BATCH_BYTES_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"
 _ARCHIVE = "bidtrail-code.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep the batches that they get small.
+
+    By default a batch holds up to 64 MB of text, of which the JVM and the Python worker each keep several copies
+    outside the heap. A session that has chosen its own limit keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     # A package that is not a folder came in an archive, which spark-submit has shipped already.
     if not package.is_dir() or any(file.endswith(f"/{_ARCHIVE}") for file in spark.sparkContext.listFiles):
@@ -62,7 +69,7 @@ def map_texts(
             for piece in text_slices(texts, piece_bytes):
                 yield compute(texts[piece].cast(pa.string()))
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(compute_pieces, result_type)(readable(text))
 
 
@@ -70,5 +77,5 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)

@@ -1,13 +1,24 @@
-"""Adding working columns to a caller's table without touching the columns it has."""
+"""Small tables of parameters, and working columns that leave a caller's own columns alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bidtrail.operators.keyed import lookup
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as part of the plan. ``createDataFrame`` would start Python workers of its own to unpack them."""
+    names = StructType.fromDDL(schema).names
+    listed = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, f"array<struct<{schema}>>")))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name that is no part of any column name of ``rows``."""
     name = f"_{stem}"

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtrail.llm.columns import literal_table
 from bidtrail.llm.decontamination import find_contamination
 from bidtrail.llm.jaccard import jaccard_classes
 from bidtrail.llm.language import identify_languages, train_language_model
@@ -109,7 +110,7 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each page's host and path, and the standard rule that decides it. A page that no rule fits is allowed."""
-    rules = spark.createDataFrame(STANDARD_URL_RULES, "host string, path string, verdict string")
+    rules = literal_table(spark, STANDARD_URL_RULES, "host string, path string, verdict string")
     index = build_rule_index(rules, scratch_path(spark, "url-rules"))
     return judge_urls(read_table(spark, source, "pages"), index).select("page_id", "host", "path", "rule", "verdict")
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.llm.arrays import sliding_integers, spaced_words, word_bytes
-from bidtrail.llm.batches import map_texts, readable, ship_package, text_slices
-from bidtrail.llm.columns import with_fields
+from bidtrail.llm.batches import map_texts, prepare_workers, readable, text_slices
+from bidtrail.llm.columns import literal_table, with_fields
 from bidtrail.operators.keyed import lookup
 from bidtrail.sources.scratch import materialize
 
@@ -182,8 +182,8 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 def _fit_contests(sample: DataFrame, entries: list[tuple[int, str, int, int]]) -> np.ndarray:
     spark = sample.sparkSession
-    ship_package(spark)
-    sides = spark.createDataFrame(entries, "contest int, language string, sign int, quota int")
+    prepare_workers(spark)
+    sides = literal_table(spark, entries, "contest int, language string, sign int, quota int")
     examples = sample.join(F.broadcast(sides), "language").where("position <= quota")
     machines = examples.groupBy("contest").applyInArrow(_fit_contest, "contest int, weights array<double>").toArrow()
     return pc.list_flatten(machines.sort_by("contest")["weights"]).to_numpy().reshape(-1, _FEATURES + 1).T.copy()

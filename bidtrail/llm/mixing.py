@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidtrail.llm.columns import unused_name, with_fields, with_match
+from bidtrail.llm.columns import literal_table, unused_name, with_fields, with_match
 from bidtrail.operators.running import with_preceding
 from bidtrail.sources.scratch import materialize
 
@@ -91,7 +91,7 @@ def source_rates(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _with_weight(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         listed = [(name, float(weight)) for name, weight in weights.items()]
-        table = sizes.sparkSession.createDataFrame(listed, "name string, weight double")
+        table = literal_table(sizes.sparkSession, listed, "name string, weight double")
         weighted = sizes.join(table, F.col("source").eqNullSafe(F.col("name")), "left")
     else:
         order = [F.asc_nulls_last("source")]

@@ -15,12 +15,13 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from bidtrail.sources.scratch import materialize
 
 _PARTS = "part long, id_bytes long, n_documents long, n_keyless long, n_tokens long"
 _PIECE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_BYTES, _ENCODED_BYTES_AT_ONCE = 16 << 20, 2 << 10
 _DOCUMENTS_AT_ONCE, _TOKENS_AT_ONCE = 1 << 16, 1 << 21
 
 
@@ -116,41 +117,43 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
+        self._end = pa.array([np.array([end_id], self.dtype).tobytes()])
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         probe = " It's  a\ttest ,\r\n\n12 of\x0bthem.\x0c "
-        if by_word and self._encode([probe]) != [b"".join(self._encode(probe.split()))]:
+        whole, *parts = self._encode(pa.array([probe, *probe.split()])).to_pylist()
+        if by_word and whole != b"".join(parts):
             raise ValueError("this tokenizer keeps white space, so its texts cannot be encoded word by word")
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the texts' ids, each text followed by the end id, and the texts' offsets in ids."""
         if self._by_word:
             words, offsets = split_words(texts)
-            units, order = self._recall(words.dictionary), words.indices.to_numpy()
+            units, places = self._recall(words.dictionary)
+            order = places[words.indices.to_numpy()]
         else:
-            units, order, offsets = self._encode(texts.to_pylist()), np.arange(len(texts)), np.arange(len(texts) + 1)
-        stream = pa.array([*units, self._end], pa.binary()).take(np.insert(order, offsets[1:], len(units)))
+            units, order, offsets = self._encode(texts), np.arange(len(texts)), np.arange(len(texts) + 1)
+        stream = pa.concat_arrays([units, self._end]).take(np.insert(order, offsets[1:], len(units)))
         content, positions = raw_bytes(stream)
         return content, positions[offsets + np.arange(len(offsets))] // self.dtype.itemsize
 
-    def _recall(self, distinct: pa.StringArray) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(missing, self._encode([words[number] for number in missing])):
-            encoded[number] = ids
+    def _recall(self, words: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The ids of the known words and of the new ones among ``words``, and the place of each word in them."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy(writable=True, zero_copy_only=False)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode(new_words)])
         # Frequent words turn up early, so a full memory is simply kept as it is.
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(((words[n], encoded[n]) for n in missing if len(words[n]) <= 32), room))
-        return encoded
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        return [
-            array(self.dtype.char, encoding.ids).tobytes()
-            for start in range(0, len(texts), 256)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
-        ]
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids, places
+
+    def _encode(self, texts: pa.StringArray) -> pa.BinaryArray:
+        # An encoding takes far more memory than its text, so only a few are held at a time.
+        few = bounded_slices(pc.binary_length(texts).to_numpy(), _ENCODED_BYTES_AT_ONCE)
+        batches = (self._tokenizer.encode_batch_fast(texts[some].to_pylist(), add_special_tokens=False) for some in few)
+        code = self.dtype.char
+        return pa.array([array(code, encoding.ids).tobytes() for batch in batches for encoding in batch], pa.binary())
 
 
 @lru_cache(maxsize=1)

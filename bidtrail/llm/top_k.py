@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.llm.arrays import from_lists
-from bidtrail.llm.batches import ship_package
+from bidtrail.llm.batches import prepare_workers
 
 # Candidates that share one set of sorted lists, and queries whose bounds against them are held at once.
 _SEGMENT_ROWS, _QUERIES_AT_ONCE = 4096, 128
@@ -55,7 +55,7 @@ def top_k(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     n_candidates = candidates.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, n_candidates // _SEGMENT_ROWS)
     n_candidate_blocks = max(math.ceil(n_candidates / candidate_block), busy_cores, 1)

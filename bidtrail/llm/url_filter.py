@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidtrail.llm import storage
-from bidtrail.llm.batches import readable, ship_package
+from bidtrail.llm.batches import prepare_workers, readable
 from bidtrail.llm.columns import with_fields
 from bidtrail.sources.files import Folder
 from bidtrail.sources.scratch import materialize
@@ -64,7 +64,7 @@ def build_rule_index(rules: DataFrame, folder: str, *, shard_rules: int = 2_000_
     files = Folder(spark, folder)
     folder, label = files.uri, uuid4().hex
     storage.claim_folder(folder)
-    ship_package(spark)
+    prepare_workers(spark)
     usable = rules.select(_lower_case(readable("host")), readable("path"), "verdict").toDF("host", "path", "verdict")
     usable = usable.where("host RLIKE '^[^/]+$' AND left(path, 1) IN ('', '/')")
     usable = usable.where(F.col("verdict").isin(ALLOW, BLOCK))
@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, *, default: str = ALLOW, url:
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     if not storage.is_mounted(index.folder):
         for name in filter(None, index.shards):
             spark.sparkContext.addFile(f"{index.folder}/{name}")
