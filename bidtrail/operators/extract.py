@@ -80,6 +80,10 @@ def backfill_lot_ids(bids: DataFrame) -> DataFrame:
 
 def extract_tracked_bids(event_log: DataFrame, settings: Settings) -> DataFrame:
     """The program's placed bids, repeats included, each with the lot id of its URL or else of its label."""
+    cores = event_log.sparkSession.sparkContext.defaultParallelism
+    if 2 * event_log.rdd.getNumPartitions() <= cores:
+        # Parsing and writing cost more than scanning, so a log of few splits is first dealt to the idle cores.
+        event_log = event_log.repartition(cores, "ts")
     # The backfill reads its input three times. Writing the parsed bids down keeps it to one pass over the log.
     return backfill_lot_ids(materialize(extract_placed_bids(event_log, settings), "placed-bids"))
 

@@ -129,7 +129,8 @@ class Study:
 
     @step(tables.CLEAN_BIDS, shared=True)
     def clean_bids(self) -> DataFrame:
-        return prepare.clean_bids(self.tracked_bids, self.listings, self.houses)
+        bids, listings = concurrently(self.spark, lambda: self.tracked_bids, lambda: self.listings)
+        return prepare.clean_bids(bids, listings, self.houses)
 
     @step(tables.LOTS, shared=True)
     def lots(self) -> DataFrame:
@@ -142,7 +143,8 @@ class Study:
     @step()
     def linked_bids(self) -> DataFrame:
         """All rows of ``lot_bids``, with the ledger bid of those that have one."""
-        return matching.match_bids(self.lot_bids, self.ledger_bids, self.settings)
+        bids = concurrently(self.spark, lambda: self.lot_bids, lambda: self.ledger_bids)
+        return matching.match_bids(*bids, self.settings)
 
     @step(shared=True)
     def matched_bids(self) -> DataFrame:

@@ -25,6 +25,12 @@ RECOMMENDED_OPTIONS = {
     # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     **TIMESTAMP_STATISTICS,
+    # Parquet is written at a few megabytes a second, so even a small table is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort, hash table and broadcast starts by clearing one page, of up to 64 MB by default.
+    "spark.buffer.pageSize": "4m",
+    # With isolation, executors look up each name in generated code through a remote class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A refresh compiles more stages than the default cache of generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs several JVM round trips each.
