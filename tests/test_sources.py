@@ -21,7 +21,7 @@ from bidtrail.sources.files import Folder
 from bidtrail.sources.jdbc import Database
 from bidtrail.sources.parquet import SourceTables
 from bidtrail.sources.schemas import LEDGER_TABLES
-from bidtrail.sources.scratch import materialize, scratch_path, shared_folder
+from bidtrail.sources.scratch import Scratch, materialize, scratch_path, shared_folder
 from bidtrail.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.frames import frame
@@ -211,3 +211,15 @@ def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_scratch_frees_only_its_own_copies(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting = materialize(spark.range(1), "lasting")
+    with Scratch() as scratch:
+        earlier, later = (scratch.materialize(spark.range(1), "pass") for _ in range(2))
+        scratch.free(keep=1)
+        assert (exists(earlier), exists(later)) == (False, True)
+    assert (exists(later), exists(lasting)) == (False, True)
