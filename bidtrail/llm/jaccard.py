@@ -4,11 +4,11 @@ No pair of documents ever becomes a row, because a group of n copies has n² of
 
 1. Equal texts are one *node*, which knows its number of copies.
 2. Nodes meet in *buckets*, one per band hash. A node's *home* is the lowest node it meets, so similar nodes mostly
-   have the same home.
+   have the same home. Nodes whose sets are close to their home's are known to belong together.
 3. Each home is cut into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*, as does a block
    with itself. A node's set is sent to each tile in which it meets another node: usually one, not one per band.
-4. Each pair lies in exactly one tile. A tile verifies its pairs and returns one row per node, with the number of
-   its links and the lowest node they lead to. Connected components join the tiles' findings.
+4. Every other pair lies in exactly one tile. A tile verifies its pairs and returns one row per node, with the number
+   of its links and the lowest node they lead to. Connected components join the tiles' findings.
 """
 
 from __future__ import annotations
@@ -47,8 +47,8 @@ def jaccard_classes(
     rows that a chain of links connects, and ``class_id`` is its lowest key; null only if no member has a key. A text
     that is null or has no words links to nothing and is a class of its own.
 
-    Counting links takes a comparison of every two distinct texts that share a band. That work is spread over tiles
-    of about twice ``block_size`` texts. ``drop_near_duplicates`` needs no counts and skips most of it.
+    In a loose group, counting links takes a comparison of every two distinct texts that share a band. That work is
+    spread over tiles of about twice ``block_size`` texts. ``drop_near_duplicates`` needs no counts and skips more.
     """
     rows = _identified(docs, key, text)
     members = _members(rows, similarity, block_size, count_links=True)
@@ -101,7 +101,7 @@ def _members(rows: DataFrame, similarity: Similarity, block_size: int, *, count_
         sketches.where("size(buckets) > 0")
         .groupBy("fingerprint")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
-        # The numbers only have to be distinct. They are fixed by being written, and no result depends on them.
+        # The numbers only have to be distinct. They are fixed by being written.
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = materialize(nodes, "nodes")
@@ -131,21 +131,24 @@ def _candidates(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
     texts = _join_identities(rows.drop("row"), meeting, "left_semi").drop("id").dropDuplicates(["fingerprint"])
     ngrams = map_texts(rows.sparkSession, "text", similarity.ngram_sets, "array<long>")
     sets = meeting.join(texts, "fingerprint").select("node", "copies", "home", "buckets", ngrams.alias("ngrams"))
-    return materialize(sets.withColumn("n_ngrams", F.size("ngrams")), "candidates")
+    return materialize(sets, "candidates")
 
 
 def _verified_links(candidates: DataFrame, threshold: float, block_size: int, count_links: bool) -> DataFrame:
     """Rows of a linked ``node``, the ``lowest`` node it is known to reach, and a part of its ``links``.
 
-    If links are not counted, every node is first compared with its home. Those similar to it are *settled*: they are
-    in one class and need not be compared with each other, so a huge group of near copies takes linear work.
+    Every node is first compared with its home. Those close to it are *settled* and need not be compared with each
+    other, so a huge group of close copies takes linear work. For classes, being similar to the home is close enough.
+    For counts it takes half the allowed distance: by the triangle inequality, all such nodes are then linked.
     """
-    outline = candidates.select("node", "home", "buckets", "n_ngrams", F.lit(False).alias("is_settled"))
-    if not count_links:
-        homes = candidates.selectExpr("node AS home", "ngrams AS home_ngrams")
-        is_settled = (F.col("node") == F.col("home")) | (_jaccard("ngrams", "home_ngrams") >= threshold)
-        compared = lookup(candidates, homes, ["home"], "inner").withColumn("is_settled", is_settled)
-        outline = materialize(compared.select(outline.columns), "settled")
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    is_settled = (F.col("node") == F.col("home")) | (_jaccard("ngrams", "home_ngrams") >= closeness)
+    outline = lookup(candidates, candidates.selectExpr("node AS home", "ngrams AS home_ngrams"), ["home"], "inner")
+    outline = outline.withColumns({"is_settled": is_settled, "n_ngrams": F.size("ngrams")})
+    outline = materialize(outline.drop("ngrams", "home_ngrams"), "settled")
+    settled = outline.where("is_settled")
+    implied = lookup(settled, settled.groupBy("home").agg(F.sum("copies").alias("total")), ["home"], "inner")
+    implied = implied.selectExpr("node", "home AS lowest", "total - copies AS links")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
@@ -154,7 +157,7 @@ def _verified_links(candidates: DataFrame, threshold: float, block_size: int, co
     sent = sent.select("node", "copies", "buckets", "ngrams", "block", F.explode("partners").alias("partner"))
     tiles = sent.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
     verified = tiles.groupBy("first", "second").applyInArrow(verify, "node long, lowest long, links long")
-    return materialize(stack(verified, outline.where("is_settled").selectExpr("node", "home AS lowest")), "links")
+    return materialize(stack(verified, implied), "links")
 
 
 def _partner_blocks(outline: DataFrame, block_size: int) -> DataFrame:

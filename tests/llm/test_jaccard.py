@@ -82,6 +82,14 @@ def test_one_unchanged_row_of_each_class_stays(spark, configure, monkeypatch, bl
     assert_same_rows(kept, [(*doc, "extra", "extra", "extra") for doc in keepers])
 
 
+def test_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiled, partner_blocks = [], jaccard._partner_blocks
+    monkeypatch.setattr(jaccard, "_partner_blocks", lambda *given: tiled.append(partner_blocks(*given)) or tiled[0])
+    docs = [(number, f"{prose(1, 100)} copy{number % 1500}") for number in range(2000)]
+    assert_same_rows(jaccard_classes(table(spark, TEXTS, docs)), [(number, 0, 1999) for number in range(2000)])
+    assert tiled[0].isEmpty()
+
+
 def test_empty_table_has_no_classes(spark):
     assert jaccard_classes(table(spark, TEXTS, [])).collect() == []
 
