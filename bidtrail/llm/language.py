@@ -185,6 +185,8 @@ def _fit_contests(sample: DataFrame, entries: list[tuple[int, str, int, int]]) -
     prepare_workers(spark)
     sides = literal_table(spark, entries, "contest int, language string, sign int, quota int")
     examples = sample.join(F.broadcast(sides), "language").where("position <= quota")
+    # Hashing would put some contests into one task and leave other tasks empty.
+    examples = examples.repartitionById(len({entry[0] for entry in entries}) or 1, "contest")
     machines = examples.groupBy("contest").applyInArrow(_fit_contest, "contest int, weights array<double>").toArrow()
     return pc.list_flatten(machines.sort_by("contest")["weights"]).to_numpy().reshape(-1, _FEATURES + 1).T.copy()
 
