@@ -82,9 +82,15 @@ def test_one_unchanged_row_of_each_class_stays(spark, configure, monkeypatch, bl
     assert_same_rows(kept, [(*doc, "extra", "extra", "extra") for doc in keepers])
 
 
-def test_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    tiled, partner_blocks = [], jaccard._partner_blocks
-    monkeypatch.setattr(jaccard, "_partner_blocks", lambda *given: tiled.append(partner_blocks(*given)) or tiled[0])
+@pytest.fixture
+def tiled(monkeypatch):
+    """After a join, a list of one table: a row for each set that was sent to a tile."""
+    tables, partner_blocks = [], jaccard._partner_blocks
+    monkeypatch.setattr(jaccard, "_partner_blocks", lambda *given: tables.append(partner_blocks(*given)) or tables[0])
+    return tables
+
+
+def test_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, tiled):
     docs = [(number, f"{prose(1, 100)} copy{number % 1500}") for number in range(2000)]
     assert_same_rows(jaccard_classes(table(spark, TEXTS, docs)), [(number, 0, 1999) for number in range(2000)])
     assert tiled[0].isEmpty()
