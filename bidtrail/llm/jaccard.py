@@ -4,7 +4,7 @@ No pair of documents ever becomes a row, because a group of n copies has n² of
 
 1. Equal texts are one *node*, which knows its number of copies.
 2. Nodes meet in *buckets*, one per band hash. A node's *home* is the lowest node it meets, so similar nodes mostly
-   have the same home. Nodes whose sets are close to their home's are known to belong together.
+   have the same home. Nodes whose sets are close to the middle of their home are known to belong together.
 3. Each home is cut into *blocks* of bounded size. Two blocks that meet in a bucket form a *tile*, as does a block
    with itself. A node's set is sent to each tile in which it meets another node: usually one, not one per band.
 4. Every other pair lies in exactly one tile. A tile verifies its pairs and returns one row per node, with the number
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.llm.arrays import from_lists
@@ -31,6 +31,8 @@ _IDENTITY = ["id", "fingerprint"]
 # Identities take 24 bytes. Up to this many are broadcast, so that no text is shuffled to be kept or dropped.
 _MAX_BROADCAST_IDENTITIES = 1_000_000
 _BLOCK_NGRAMS = 1 << 20
+# This many nodes of a home vote on its consensus. A poor consensus costs comparisons, but never a link.
+_VOTERS = 7
 
 
 def jaccard_classes(
@@ -137,18 +139,20 @@ def _candidates(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
 def _verified_links(candidates: DataFrame, threshold: float, block_size: int, count_links: bool) -> DataFrame:
     """Rows of a linked ``node``, the ``lowest`` node it is known to reach, and a part of its ``links``.
 
-    Every node is first compared with its home. Those close to it are *settled* and need not be compared with each
-    other, so a huge group of close copies takes linear work. For classes, being similar to the home is close enough.
-    For counts it takes half the allowed distance: by the triangle inequality, all such nodes are then linked.
+    Every node is first compared with one set, the pivot of its home. Those close to it are *settled* and need not be
+    compared with each other, so a huge group of close copies takes linear work. For counts, the pivot is the home's
+    consensus and close is half the allowed distance: by the triangle inequality, all such nodes are linked. For
+    classes, it is enough to be linked to the home's most typical node.
     """
-    closeness = (1 + threshold) / 2 if count_links else threshold
-    is_settled = (F.col("node") == F.col("home")) | (_jaccard("ngrams", "home_ngrams") >= closeness)
-    outline = lookup(candidates, candidates.selectExpr("node AS home", "ngrams AS home_ngrams"), ["home"], "inner")
-    outline = outline.withColumns({"is_settled": is_settled, "n_ngrams": F.size("ngrams")})
-    outline = materialize(outline.drop("ngrams", "home_ngrams"), "settled")
+    pivots, closeness = _consensus(candidates), (1 + threshold) / 2
+    if not count_links:
+        pivots, closeness = _nearest_sets(candidates, pivots), threshold
+    measures = {"is_settled": _jaccard("ngrams", "pivot") >= closeness, "n_ngrams": F.size("ngrams")}
+    outline = lookup(candidates, pivots, ["home"], "inner").withColumns(measures)
+    outline = materialize(outline.drop("ngrams", "pivot"), "settled")
     settled = outline.where("is_settled")
-    implied = lookup(settled, settled.groupBy("home").agg(F.sum("copies").alias("total")), ["home"], "inner")
-    implied = implied.selectExpr("node", "home AS lowest", "total - copies AS links")
+    totals = settled.groupBy("home").agg(F.min("node").alias("lowest"), F.sum("copies").alias("total"))
+    implied = lookup(settled, totals, ["home"], "inner").selectExpr("node", "lowest", "total - copies AS links")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
@@ -157,7 +161,24 @@ def _verified_links(candidates: DataFrame, threshold: float, block_size: int, co
     sent = sent.select("node", "copies", "buckets", "ngrams", "block", "partner")
     tiles = sent.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
     verified = tiles.groupBy("first", "second").applyInArrow(verify, "node long, lowest long, links long")
-    return materialize(stack(verified, implied), "links")
+    return materialize(stack(verified, implied.where("links > 0")), "links")
+
+
+def _consensus(candidates: DataFrame) -> DataFrame:
+    """Each ``home`` with the ``pivot`` of the n-grams that most of its voters hold: the text without their edits."""
+    position = F.row_number().over(Window.partitionBy("home").orderBy("node"))
+    voters = candidates.select("home", "ngrams", position.alias("position")).where(F.col("position") <= _VOTERS)
+    votes = F.sort_array(F.flatten(F.collect_list("ngrams"))).alias("votes")
+    # In sorted votes, a majority is a run that is longer than half the number of voters.
+    majority = F.expr("array_distinct(filter(votes, (vote, i) -> vote = get(votes, i + int(n_voters DIV 2))))")
+    return voters.groupBy("home").agg(votes, F.count("*").alias("n_voters")).select("home", majority.alias("pivot"))
+
+
+def _nearest_sets(candidates: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Each ``home`` with, as its new ``pivot``, the set of its node that is most similar to the given one."""
+    nearest = F.max_by("ngrams", F.struct("similarity", "node")).alias("pivot")
+    compared = lookup(candidates, pivots, ["home"], "inner").withColumn("similarity", _jaccard("ngrams", "pivot"))
+    return compared.groupBy("home").agg(nearest)
 
 
 def _partner_blocks(outline: DataFrame, block_size: int) -> DataFrame:

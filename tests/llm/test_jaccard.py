@@ -96,6 +96,21 @@ def test_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, til
     assert tiled[0].isEmpty()
 
 
+def test_copies_with_scattered_edits_are_counted_through_their_consensus(spark, tiled):
+    rng = random.Random(3)
+    docs = [(number, edited(prose(1, 130), rng, 1)) for number in range(300)]
+    assert_same_rows(jaccard_classes(table(spark, TEXTS, docs), block_size=7), brute_force(docs))
+    assert tiled[0].isEmpty()
+
+
+def test_copies_that_only_their_original_links_are_dropped_without_comparing_their_pairs(spark, tiled):
+    rng, original = random.Random(4), prose(1, 130)
+    docs = [*((number, edited(original, rng, 2)) for number in range(300)), (300, original)]
+    kept = drop_near_duplicates(table(spark, TEXTS, docs), Similarity(recall=1 - 1e-12), block_size=7)
+    assert_same_rows(kept, docs[:1])
+    assert tiled[0].isEmpty()
+
+
 def test_empty_table_has_no_classes(spark):
     assert jaccard_classes(table(spark, TEXTS, [])).collect() == []
 
