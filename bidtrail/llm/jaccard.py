@@ -158,7 +158,7 @@ def _verified_links(candidates: DataFrame, threshold: float, block_size: int, co
         return _verify_tile(tile, threshold)
 
     sent = candidates.join(_partner_blocks(outline, block_size), "node")
-    sent = sent.select("node", "copies", "buckets", "ngrams", "block", "partner")
+    sent = sent.select("node", "copies", "buckets", "ngrams", "block", F.explode("partners").alias("partner"))
     tiles = sent.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
     verified = tiles.groupBy("first", "second").applyInArrow(verify, "node long, lowest long, links long")
     return materialize(stack(verified, implied.where("links > 0")), "links")
@@ -182,10 +182,10 @@ def _nearest_sets(candidates: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _partner_blocks(outline: DataFrame, block_size: int) -> DataFrame:
-    """One row for each ``node``, with its ``block``, and each ``partner`` block that it is to be compared with.
+    """Each ``node`` that is to be compared with others, its ``block``, and the blocks of those ``partners``.
 
     Partners are worked out once for all of a bucket's nodes that are settled at one home, and once for all its
-    unsettled ones. A settled group therefore never goes through its own blocks, however many those are.
+    unsettled ones. A settled group thus goes through its own blocks once per bucket, not once per node.
     """
     group = ["home", "is_settled"]
     load = F.greatest(F.col("n_ngrams") / _BLOCK_NGRAMS, F.lit(1 / block_size))
@@ -196,11 +196,15 @@ def _partner_blocks(outline: DataFrame, block_size: int) -> DataFrame:
 
     side = ["bucket", "settled_at"]
     entries = placed.select("node", "block", "settled_at", F.explode("buckets").alias("bucket"))
-    present = materialize(entries.select(*side, "block").distinct(), "bucket-blocks")
-    others = present.toDF("bucket", "partner_settled_at", "partner")
-    undecided = lookup(others, present.select(*side).distinct(), ["bucket"], "inner")
-    undecided = undecided.where("(settled_at = partner_settled_at) IS NOT TRUE").select(*side, "partner")
-    return lookup(entries, undecided, side, "inner", nulls_match=True).select("node", "block", "partner").distinct()
+    present = entries.groupBy("bucket").agg(F.collect_set(F.struct("block", "settled_at")).alias("present"))
+    undecided = F.expr("filter(present, other -> (other.settled_at = settled_at) IS NOT TRUE).block")
+    sides = present.withColumn("settled_at", F.explode(F.array_distinct("present.settled_at")))
+    return (
+        lookup(entries, sides.select(*side, undecided.alias("undecided")), side, "inner", nulls_match=True)
+        .groupBy("node", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("undecided"))).alias("partners"))
+        .where("size(partners) > 0")
+    )
 
 
 def _jaccard(one: str, other: str) -> Column:

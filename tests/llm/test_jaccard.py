@@ -84,7 +84,7 @@ def test_one_unchanged_row_of_each_class_stays(spark, configure, monkeypatch, bl
 
 @pytest.fixture
 def tiled(monkeypatch):
-    """After a join, a list of one table: a row for each set that was sent to a tile."""
+    """After a join, a list of one table: the nodes whose sets were sent to tiles."""
     tables, partner_blocks = [], jaccard._partner_blocks
     monkeypatch.setattr(jaccard, "_partner_blocks", lambda *given: tables.append(partner_blocks(*given)) or tables[0])
     return tables
