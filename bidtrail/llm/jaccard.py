@@ -23,7 +23,7 @@ from bidtrail.llm.batches import map_texts, readable
 from bidtrail.llm.minhash import Similarity, intersection_sizes
 from bidtrail.operators.graph import connected_components
 from bidtrail.operators.keyed import first_per_key, lookup, stack
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch, materialize
 
 NEAR_COPIES = Similarity()
 
@@ -107,7 +107,9 @@ def _members(rows: DataFrame, similarity: Similarity, block_size: int, *, count_
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = materialize(nodes, "nodes")
-    links = _verified_links(_candidates(nodes, rows, similarity), similarity.threshold, block_size, count_links)
+    with Scratch() as scratch:
+        candidates = scratch.materialize(_candidates(nodes, rows, similarity), "candidates")
+        links = _verified_links(candidates, similarity.threshold, block_size, count_links)
 
     components = connected_components(links.selectExpr("node AS member", "lowest AS hub"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -132,8 +134,7 @@ def _candidates(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> Da
     meeting = materialize(meeting.join(nodes.drop("buckets"), "node"), "meeting")
     texts = _join_identities(rows.drop("row"), meeting, "left_semi").drop("id").dropDuplicates(["fingerprint"])
     ngrams = map_texts(rows.sparkSession, "text", similarity.ngram_sets, "array<long>")
-    sets = meeting.join(texts, "fingerprint").select("node", "copies", "home", "buckets", ngrams.alias("ngrams"))
-    return materialize(sets, "candidates")
+    return meeting.join(texts, "fingerprint").select("node", "copies", "home", "buckets", ngrams.alias("ngrams"))
 
 
 def _verified_links(candidates: DataFrame, threshold: float, block_size: int, count_links: bool) -> DataFrame:

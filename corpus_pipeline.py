@@ -14,7 +14,7 @@ from bidtrail.llm.jaccard import drop_near_duplicates
 from bidtrail.llm.jobs import STANDARD_MIX, read_table, store_tokens
 from bidtrail.llm.language import drop_unidentified, train_language_model
 from bidtrail.llm.mixing import mix, word_count
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read by the next.
 
+    A result is freed once the next is written, so the run holds two copies of the corpus at most.
     The token files go into the new folder ``destination``. Without one they last only as long as the application.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch()
     for name, stage in STAGES:
         options = {"destination": destination} if stage is write_tokens else {}
-        docs = materialize(stage(spark, docs, sf_dir, **options), name)
+        docs = scratch.materialize(stage(spark, docs, sf_dir, **options), name)
+        scratch.free(keep=1)
     return docs
