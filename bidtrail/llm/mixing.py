@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidtrail.llm.columns import literal_table, unused_name, with_fields, with_match
+from bidtrail.operators.keyed import lookup
 from bidtrail.operators.running import with_preceding
-from bidtrail.sources.scratch import materialize
+from bidtrail.sources.scratch import Scratch, materialize
 
 _DRAWS = 1 << 53
 
@@ -26,17 +27,24 @@ class Recipe:
         max_repeats: No source gives more than this multiple of its size. What it cannot give is shared among the
             others by weight; if they cannot give it either, the mix is smaller.
         seed: Chooses the documents that get the fractional copy.
+        tolerance: A source whose fractional copies miss its target by more than this share of it is drawn again.
+        attempts: How often a source is drawn at most, before its nearest draw is taken. With 1, the documents are
+            drawn independently of each other, and a source of a few dozen can miss its target by half.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     share: float = 1.0
     max_repeats: float = 3.0
     seed: int = 0
+    tolerance: float = 0.02
+    attempts: int = 32
 
     def __post_init__(self) -> None:
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not values or min(*values, self.share, self.max_repeats) < 0:
-            raise ValueError("a recipe needs weights, and no negative weight, share or max_repeats")
+        if not values or min(*values, self.share, self.max_repeats, self.tolerance) < 0:
+            raise ValueError("a recipe needs weights, and no negative weight, share, max_repeats or tolerance")
+        if self.attempts < 1:
+            raise ValueError("attempts must be at least 1")
 
 
 def word_count(text: str) -> Column:
@@ -60,6 +68,10 @@ def plan_mix(
     A document gets floor(rate) copies, and one more if a hash of seed and ``key``, read as a fraction, is below
     the rest of the rate. Reruns and retried tasks therefore agree, however the rows are partitioned.
 
+    Each source's draw is then checked against its target and, if it misses, repeated with another hash. A source of
+    many documents passes at once. In a small one, the check shifts the chances of the documents that are large enough
+    to decide the total.
+
     ``size`` counts a document's tokens; null counts as 0. Null is a source like any other, and a source of size 0
     has rate 0. Repeated rows each count and share one draw. A row without a key draws by its size.
     """
@@ -104,15 +116,35 @@ def _with_weight(sizes: DataFrame, weights: Mapping[str | None, float] | Sequenc
 def _with_plan(docs: DataFrame, recipe: Recipe, size: Column, source: str, key: str) -> tuple[DataFrame, str]:
     """``docs`` with the plan in one struct, and the name of that column."""
     size, origin = F.zeroifnull(size).cast("long"), F.col(source).cast("string")
-    sizes = docs.groupBy(origin.alias("source")).agg(F.sum(size).alias("source_size"))
-    # Written down, the rates have a known size: Spark broadcasts them if they are few, and the texts stay in place.
-    rates = materialize(source_rates(sizes, recipe), "rates")
+    ticket = F.xxhash64(F.lit(recipe.seed), key, F.when(F.col(key).isNull(), size))
+    with Scratch() as scratch:
+        tickets = scratch.materialize(docs.select(origin, size, ticket).toDF("source", "size", "ticket"), "tickets")
+        sizes = tickets.groupBy("source").agg(F.sum("size").alias("source_size"))
+        # Written down, the rates have a known size: Spark broadcasts them if they are few, and the texts stay in place.
+        rates = materialize(_with_attempt(source_rates(sizes, recipe), tickets, recipe), "rates")
 
     name = unused_name(docs, "plan")
     of_source = F.col(name)
-    draw = F.pmod(F.xxhash64(F.lit(recipe.seed), key, F.when(F.col(key).isNull(), size)), F.lit(_DRAWS)) / _DRAWS
-    whole = F.floor(of_source["rate"])
-    copies = (whole + (draw < of_source["rate"] - whole).cast("int")).cast("int")
+    copies = _copies(of_source["rate"], ticket, of_source["attempt"])
     fields = [of_source[field].alias(field) for field in ("source_size", "target", "rate")]
     plan = F.struct(size.alias("size"), *fields, copies.alias("copies"))
     return with_match(docs, name, origin, rates, "source").withColumn(name, plan), name
+
+
+def _with_attempt(rates: DataFrame, tickets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's first ``attempt`` within the tolerance, or else its nearest. One pass adds up all of them."""
+    target = F.col("target")
+
+    def miss(attempt: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("ticket"), F.lit(attempt)))
+        return F.greatest(F.abs(taken - target), target * float(recipe.tolerance))
+
+    rated = lookup(tickets, rates, ["source"], "inner", nulls_match=True)
+    tried = rated.groupBy(rates.columns).agg(F.array(*map(miss, range(1, recipe.attempts + 1))).alias("misses"))
+    return tried.selectExpr(*rates.columns, "int(array_position(misses, array_min(misses))) AS attempt")
+
+
+def _copies(rate: Column, ticket: Column, attempt: Column) -> Column:
+    """floor(rate), and one more with the rest of the rate as its probability."""
+    draw = F.pmod(F.xxhash64(ticket, attempt), F.lit(_DRAWS)) / _DRAWS
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")

@@ -1,6 +1,7 @@
 """Source mixing against repeated resharing, and the statistics of its fractional copies."""
 
 from collections import Counter
+from dataclasses import replace
 from itertools import cycle
 
 import pytest
@@ -54,6 +55,27 @@ def test_documents_are_repeated_by_the_rate_and_reruns_agree(spark):
     assert Counter(mix(docs.repartition(5), recipe, F.lit(1)).collect()) == copies
 
 
+def test_only_sources_that_miss_their_target_are_drawn_again(spark):
+    sources = "IF(id < 600, nullif(string(id % 12), '0'), 'large') AS source"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", sources, "1 + pmod(hash(id), 400) AS n")
+    sizes = dict(docs.groupBy("source").sum("n").collect())
+    recipe = Recipe(sizes, share=1.4)
+    once, checked = (
+        dict(plan_mix(docs, each, F.col("n")).groupBy("source").agg(F.expr("sum(size * copies / target)")).collect())
+        for each in (replace(recipe, attempts=1), recipe)
+    )
+    passed = {source: share for source, share in once.items() if abs(share - 1) <= recipe.tolerance}
+    assert "large" in passed and len(passed) < len(sizes)
+    assert {source: checked[source] for source in passed} == pytest.approx(passed)
+    assert checked == pytest.approx(dict.fromkeys(sizes, 1), abs=recipe.tolerance)
+
+
+def test_target_out_of_reach_gets_the_nearest_draw(spark):
+    docs = table(spark, SIZED, [(1, "a", 100), (2, "a", 10)], "ticket attempt misses")
+    planned = plan_mix(docs, Recipe([1], share=0.4), F.col("n"))
+    assert_same_rows(planned.select("doc_id", "copies"), [(1, 0), (2, 1)])
+
+
 def test_odd_rows_are_sized_and_pass_through_unchanged(spark):
     rows = [(None if number % 3 == 0 else number, text, None) for number, text in enumerate(ODD_TEXTS)] * 2
     docs = table(spark, f"{TEXTS}, source string", rows, "size copies _plan _copy _key _lookup__key")
@@ -74,6 +96,12 @@ def test_senseless_weights_are_refused(weights):
         Recipe(weights)
 
 
+@pytest.mark.parametrize("options", [{"attempts": 0}, {"tolerance": -0.1}])
+def test_senseless_checks_are_refused(options):
+    with pytest.raises(ValueError):
+        Recipe([1], **options)
+
+
 def test_job_meets_the_targets_without_python(spark, sample):
     sizes = Counter()
     for doc in supplied(sample, "documents"):
@@ -82,6 +110,7 @@ def test_job_meets_the_targets_without_python(spark, sample):
     for row in (rows := result.collect()):
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken == row.copies * row.size and abs(row.copies - row.target / row.source_size) < 1
-    assert sum(row.taken for row in rows) == pytest.approx(sizes.total(), rel=0.1)
+    taken = {source: sum(row.taken for row in rows if row.source == source) for source in sizes}
+    assert taken == pytest.approx(targets, rel=0.05)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
