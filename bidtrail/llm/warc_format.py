@@ -15,6 +15,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+# A line that is neither a field nor continues one. In a sound header, the first such line is blank.
+_NO_FIELD = re.compile(rb"\r\n(?![ \t])[^:\r\n]*+\r\n")
 _REQUIRED_FIELDS = {"warc-record-id", "warc-type", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 1 << 24
 _STEP_BYTES, _BUFFER_BYTES = 1 << 13, 1 << 22
@@ -143,11 +145,13 @@ def _header(source: _Source, start: int) -> tuple[dict[str, str], int]:
     head = source.read(start, _STEP_BYTES)
     if not _VERSION_LINE.match(head):
         raise _Damage("no version line")
-    while (length := head.find(_BLANK_LINE)) < 0:
+    while not (closing := _NO_FIELD.search(head)):
         if start + len(head) == source.size or len(head) >= _MAX_HEADER_BYTES:
             raise _Damage("truncated record")
         head = source.read(start, 2 * len(head))
-    fields = {}
+    if closing[0] != _BLANK_LINE:
+        raise _Damage("malformed header")
+    fields, length = {}, closing.start()
     # A line that starts with white space continues the one before.
     for line in re.sub(r"\r\n[ \t]+", " ", head[:length].decode(errors="replace")).split("\r\n")[1:]:
         name, colon, value = line.partition(":")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bidtrail.llm import definitions, jobs
+from bidtrail.llm import definitions, jobs, warc_format
 from bidtrail.llm.warc import read_warc, write_warc
 from bidtrail.llm.warc_format import Gap, Record, encode_record, salvage
 from tests.comparison import assert_same_rows
@@ -66,6 +66,15 @@ def test_gap_names_the_failed_check(damaged, problem):
     assert (gap, later.block) == (Gap(0, len(damaged), problem), b"later")
 
 
+def test_cut_header_is_given_up_without_reading_to_the_next_blank_line(monkeypatch):
+    lengths, read = [], warc_format._Source.read
+    monkeypatch.setattr(warc_format._Source, "read", lambda source, at, n: lengths.append(n) or read(source, at, n))
+    stumps = b"WARC/1.1\r\n" * 5000
+    gap, later = entries_of(stumps + record(2, b"later"))
+    assert (gap, later.block) == (Gap(0, len(stumps), "malformed header"), b"later")
+    assert max(lengths) < len(stumps) / 5
+
+
 def test_other_writers_conventions_are_read():
     digest = base64.b32encode(hashlib.sha1(b"x").digest())
     head = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Date: 2025\r\nWARC-Record-ID:\r\n <a>\r\nContent-Length:1\r\n"
