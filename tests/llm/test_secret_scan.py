@@ -23,7 +23,7 @@ def made_up(seed, length, alphabet=string.ascii_letters + string.digits):
 
 def fixed_findings(doc_id, text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,12 @@ def test_fixed_patterns_equal_plain_regular_expressions(spark, sample, tmp_path)
         assert hashlib.sha256(fixed.encode()).hexdigest() == row.base_sha256
 
 
+def test_assignment_spans_its_name_and_tells_where_the_value_starts(spark):
+    docs = table(spark, TEXTS, [(1, f'😀 Token = "{"0f" * 8}" secret=too_short')])
+    spans = [(s.kind, s.start, s.value_start, s.end) for s in find_secrets(docs).first().secrets]
+    assert spans == [("assign", 2, 11, 27), ("hex", 11, 11, 27)]
+
+
 def test_generated_strings_are_reported_in_sensitive_places_only(spark):
     places = [
         'signing_key = "{}"',
