@@ -1,10 +1,10 @@
-"""Count the rows that a block of code reads from files, by Spark's event log."""
+"""Count the rows that a block of code reads from files or shuffles, by Spark's event log."""
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,6 +16,26 @@ from bidtrail.sources.scratch import scratch_path
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[Counter[str]]:
     """Once the block has ended, the rows that its Parquet scans returned, by the location they read."""
+    counts: Counter[str] = Counter()
+    with _logged(spark) as events:
+        yield counts
+    locations = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
+    for event in events:
+        for metric in event["Task Info"]["Accumulables"] if event["Event"] == "SparkListenerTaskEnd" else []:
+            if metric["ID"] in locations:
+                counts[locations[metric["ID"]]] += int(metric["Update"])
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the action writes to all its shuffles together."""
+    with _logged(spark) as events:
+        action()
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+@contextmanager
+def _logged(spark: SparkSession) -> Iterator[list[dict]]:
     folder, context, jvm = Path(scratch_path(spark, "events").removeprefix("file:")), spark._jsc.sc(), spark._jvm
     folder.mkdir()
     options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -24,20 +44,14 @@ def rows_read(spark: SparkSession) -> Iterator[Counter[str]]:
     )
     log.start()
     context.addSparkListener(log)
-    counts: Counter[str] = Counter()
+    events: list[dict] = []
     try:
-        yield counts
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-
-    events = [json.loads(line) for line in (folder / "log").read_text().splitlines()]
-    locations = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
-    for event in events:
-        for metric in event["Task Info"]["Accumulables"] if event["Event"] == "SparkListenerTaskEnd" else []:
-            if metric["ID"] in locations:
-                counts[locations[metric["ID"]]] += int(metric["Update"])
+    events += map(json.loads, (folder / "log").read_text().splitlines())
 
 
 def _scans(node: dict) -> Iterator[tuple[int, str]]:
