@@ -42,3 +42,7 @@ def test_lookup_in_ranges_equals_a_join_and_spreads_hot_keys(spark, configure):
 
 def test_bids_are_attached_and_clustered_in_one_shuffle(shuffles_per_row):
     assert shuffles_per_row(Study.lot_bids, "lots", "clean_bids") < 2
+
+
+def test_bids_are_attributed_and_clustered_in_one_shuffle_beside_their_totals(shuffles_per_row):
+    assert shuffles_per_row(Study.attributed_bids, "filled_bids") < 3
