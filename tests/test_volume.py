@@ -5,9 +5,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from bidtrail import Study
+from bidtrail import PILOT, Study
+from bidtrail.definitions import definition
+from bidtrail.operators import matching
 from bidtrail.operators.ranges import hot_keys, lookup_in_ranges
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.frames import frame
 from tests.measuring import rows_shuffled
 
@@ -46,3 +48,16 @@ def test_bids_are_attached_and_clustered_in_one_shuffle(shuffles_per_row):
 
 def test_bids_are_attributed_and_clustered_in_one_shuffle_beside_their_totals(shuffles_per_row):
     assert shuffles_per_row(Study.attributed_bids, "filled_bids") < 3
+
+
+def test_crowded_amounts_are_matched_like_all_others(spark, refreshed, tangled, monkeypatch):
+    study = Study(spark, tangled, refreshed(tangled).warehouse.root)
+    monkeypatch.setattr(matching, "CANDIDATES_PER_ROW", 1)
+    assert_matches_sql(study.matched_bids, definition("match_bids"), tangled)
+
+
+def test_matching_keeps_the_bids_of_a_lot_side_by_side(refreshed, tangled, configure):
+    study = refreshed(tangled)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lots = matching.match_bids(study.lot_bids, study.ledger_bids, PILOT).toArrow()["lot_id"].to_pylist()
+    assert lots == sorted(lots)
