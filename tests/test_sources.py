@@ -223,3 +223,10 @@ def test_scratch_frees_only_its_own_copies(spark):
         scratch.free(keep=1)
         assert (exists(earlier), exists(later)) == (False, True)
     assert (exists(later), exists(lasting)) == (False, True)
+
+
+def test_tables_and_scratch_copies_are_compressed_with_zstandard(spark):
+    rows = spark.range(3, numPartitions=1)
+    for written in (Warehouse(spark).replace(NUMBERS, rows), materialize(rows, "numbers")):
+        (name,) = written.inputFiles()
+        assert pq.read_metadata(name.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
-from bidtrail.operators import matching
+from bidtrail.operators import extract, matching
 from bidtrail.operators.ranges import hot_keys, lookup_in_ranges
+from bidtrail.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.frames import frame
+from tests.frames import bid_event, frame
 from tests.measuring import rows_shuffled
 
 LITTLE_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
@@ -61,3 +62,9 @@ def test_matching_keeps_the_bids_of_a_lot_side_by_side(refreshed, tangled, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lots = matching.match_bids(study.lot_bids, study.ledger_bids, PILOT).toArrow()["lot_id"].to_pylist()
     assert lots == sorted(lots)
+
+
+def test_extracted_bids_of_a_lot_lie_side_by_side(spark):
+    events = frame(spark, SCHEMAS["event_log"], [bid_event(1 + n % 3, n, n) for n in range(3_000)])
+    lots = extract.extract_tracked_bids(events, PILOT).toArrow()["lot_id"].to_pylist()
+    assert sum(one != other for one, other in pairwise(lots)) < 3 * max(spark.sparkContext.defaultParallelism, 2)
