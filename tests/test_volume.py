@@ -68,3 +68,7 @@ def test_extracted_bids_of_a_lot_lie_side_by_side(spark):
     events = frame(spark, SCHEMAS["event_log"], [bid_event(1 + n % 3, n, n) for n in range(3_000)])
     lots = extract.extract_tracked_bids(events, PILOT).toArrow()["lot_id"].to_pylist()
     assert sum(one != other for one, other in pairwise(lots)) < 3 * max(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_clean_bids_are_listed_and_clustered_in_one_shuffle_after_deduplication(shuffles_per_row):
+    assert shuffles_per_row(Study.clean_bids, "tracked_bids", "listings", "houses") < 3
