@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
-from bidtrail.operators import extract, matching
+from bidtrail.operators import extract, matching, outcomes
 from bidtrail.operators.ranges import hot_keys, lookup_in_ranges
 from bidtrail.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -72,3 +72,7 @@ def test_extracted_bids_of_a_lot_lie_side_by_side(spark):
 
 def test_clean_bids_are_listed_and_clustered_in_one_shuffle_after_deduplication(shuffles_per_row):
     assert shuffles_per_row(Study.clean_bids, "tracked_bids", "listings", "houses") < 3
+
+
+def test_outcomes_are_cleaned_and_clustered_in_one_shuffle(shuffles_per_row):
+    assert shuffles_per_row(Study.outcomes, "attributed_bids") < 2
