@@ -7,6 +7,9 @@ them. Most bids that match nothing were simply refused by the house, so it must
 It learns from the strict matches, each spoiled in one field in one of four ways. With the field *blanked* or
 *distorted*, the bid should find its ledger bid again. With a *neighbouring* value, as a refused bid has, or blanked
 and with its ledger bid *withheld*, it should find none.
+
+The candidates grow with the square of the bids per minute. They are therefore judged in the task that finds them, and
+only the features to learn from and the likely links are written down.
 """
 
 from __future__ import annotations
@@ -15,13 +18,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidtrail.functions.parsing import url_lot_id
 from bidtrail.functions.terms import BID_KEY
-from bidtrail.functions.times import clock_gap
-from bidtrail.models.training import Fit, split_by_time
+from bidtrail.functions.times import clock_gap, midnight
+from bidtrail.models.training import Fit, first_test_day, split_by_time
 from bidtrail.operators.keyed import first_per_key, lookup, stack
 from bidtrail.plans.study import Study
 from bidtrail.settings import Settings
@@ -29,9 +32,13 @@ from bidtrail.sources.scratch import materialize
 
 # The kinds of ledger bid that are not placed in a browser.
 UNTRACKED_BID_TYPES = ("auto", "phone", "absentee")
+# A search carries the users of its session along, up to this many. Those of a busier session are looked up by a join.
+USERS_PER_SEARCH = 16
 
 _TRACKED = [*BID_KEY, "ts", "session_id", "source"]
 _FEATURES = ["log_gap", "same_lot", "session_knows_user", "is_unreadable", "similarity"]
+_SCORED = [*_TRACKED, "garbled", "entry", "user_id", "true_bid_id", "split", "label", "link_probability"]
+_HABIT = ["session_id", "user_id"]
 _SPOILS = ["blanked", "distorted", "neighbouring", "withheld"]
 _LEAST_PROBABILITY = 0.5
 
@@ -42,17 +49,29 @@ def fit_bid_linkage(study: Study, band_seconds: int) -> Fit:
     claimed = study.matched_bids.where("has_ledger_match").selectExpr("ledger_bid_id", "true AS is_claimed")
     trackable = study.ledger_bids.where(~F.col("bid_type").isin(*UNTRACKED_BID_TYPES) | F.col("bid_type").isNull())
     entries = trackable.join(claimed, "ledger_bid_id", "left")
-    pairs = _candidates(stack(_spoiled(strict), _orphans(study)), entries, band_seconds).where(
-        "IF(true_bid_id IS NULL, is_claimed IS NULL, spoil <> 'withheld' OR entry.ledger_bid_id <> true_bid_id)"
-    )
-    examples = materialize(_examples(pairs, strict, study.settings), "examples")
+    habits = strict.dropna(subset=_HABIT).groupBy(_HABIT).agg(F.count("*").alias("shared_bids"))
+    habits = materialize(habits, "habits")
+    sessions = materialize(_session_users(habits), "sessions")
+    split = split_by_time(F.col("true_bid_id").isNotNull(), "ts", study.settings)
+    all_searches = stack(_spoiled(strict), _orphans(study)).withColumn("split", split)
+
+    def examples(is_wanted: str, is_in_reach: Column) -> DataFrame:
+        wanted = lookup(all_searches.where(is_wanted), sessions, ["session_id"])
+        pairs = _candidates(wanted, entries.where(is_in_reach), band_seconds).where(
+            "IF(true_bid_id IS NULL, is_claimed IS NULL, spoil <> 'withheld' OR entry.ledger_bid_id <> true_bid_id)"
+        )
+        return _examples(pairs, habits)
 
-    training = examples.where("split = 'train'")
+    into_test = F.unix_seconds("bid_time") - F.unix_seconds(midnight(first_test_day(study.settings)))
+    training = examples("split = 'train'", into_test <= band_seconds).select(*_FEATURES, "label")
+    training = materialize(training, "training")
+    unseen = examples("split <> 'train'", (into_test >= -band_seconds) | F.col("is_claimed").isNull())
     if training.select("label").distinct().count() < 2:
-        return Fit(_links(examples.withColumn("link_probability", F.lit(0.0))), None, {})
+        return Fit(_links(unseen.withColumn("link_probability", F.lit(0.0))), None, {})
     regression = LogisticRegression(regParam=0.001, tol=1e-4)
     model = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]).fit(training)
-    scored = model.transform(examples).withColumn("link_probability", vector_to_array("probability")[1])
+    scored = model.transform(unseen).withColumn("link_probability", vector_to_array("probability")[1])
+    scored = materialize(_likely(scored).select(_SCORED), "likely-links")
     searches = _spoiled(strict).where(split_by_time(F.lit(True), "ts", study.settings) == "test")
     return Fit(_links(scored), model, _test_metrics(searches, scored.where("split = 'test'")))
 
@@ -118,22 +137,34 @@ def _candidates(searches: DataFrame, ledger_bids: DataFrame, band_seconds: int)
     )
 
 
-def _examples(pairs: DataFrame, strict: DataFrame, settings: Settings) -> DataFrame:
-    habits = strict.groupBy("session_id", "user_id").agg(F.count("*").alias("shared_bids"))
+def _session_users(habits: DataFrame) -> DataFrame:
+    """Each session with the map ``bids_by_user``, unless it ``is_busy`` with more users than a search can carry."""
+    place = F.row_number().over(Window.partitionBy("session_id").orderBy("user_id"))
+    is_busy = F.count("*") > USERS_PER_SEARCH
+    bids_by_user = F.map_from_entries(F.collect_list(F.struct("user_id", "shared_bids")))
+    return (
+        habits.withColumn("place", place)
+        .where(F.col("place") <= USERS_PER_SEARCH + 1)
+        .groupBy("session_id")
+        .agg(is_busy.alias("is_busy"), F.when(~is_busy, bids_by_user).alias("bids_by_user"))
+    )
+
+
+def _examples(pairs: DataFrame, habits: DataFrame) -> DataFrame:
     # A strict match must not vouch for itself.
     other_shared_bids = F.expr("zeroifnull(shared_bids) - int(user_id <=> true_user_id)")
     gap = F.abs(F.unix_micros("ts") - F.unix_micros("entry.bid_time")) / 1e6
     same_lot = F.col("garbled") == "amount"
     similarity = F.when(same_lot, _similarity("amount")).otherwise(_similarity("lot_id"))
     pairs = pairs.withColumn("user_id", F.col("entry.user_id"))
-    return lookup(pairs, habits, ["session_id", "user_id"]).withColumns(
+    carried = pairs.where("is_busy IS NOT TRUE").withColumn("shared_bids", F.try_element_at("bids_by_user", "user_id"))
+    return carried.unionByName(lookup(pairs.where("is_busy"), habits, _HABIT)).withColumns(
         {
             "log_gap": F.log1p(gap),
             "same_lot": same_lot,
             "session_knows_user": other_shared_bids > 0,
             "similarity": F.when(F.col("is_unreadable"), 0.0).otherwise(similarity),
             "label": F.expr("double(has_partner AND entry.ledger_bid_id = true_bid_id)"),
-            "split": split_by_time(F.col("true_bid_id").isNotNull(), "ts", settings),
         }
     )
 
@@ -146,9 +177,12 @@ def _similarity(name: str) -> Column:
     return F.when(is_cut, F.least(*lengths) / F.greatest(*lengths)).otherwise(0.0)
 
 
+def _likely(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("link_probability") >= _LEAST_PROBABILITY)
+
+
 def _best(scored: DataFrame, keys: list[str]) -> DataFrame:
-    likely = scored.where(F.col("link_probability") >= _LEAST_PROBABILITY)
-    return first_per_key(likely, keys, [F.desc("link_probability"), "entry.ledger_bid_id", *_TRACKED])
+    return first_per_key(_likely(scored), keys, [F.desc("link_probability"), "entry.ledger_bid_id", *_TRACKED])
 
 
 def _links(scored: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
+from bidtrail.models import linkage
 from bidtrail.operators import extract, matching, outcomes
 from bidtrail.operators.ranges import hot_keys, lookup_in_ranges
 from bidtrail.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.frames import bid_event, frame
+from tests.frames import at, bid_event, frame
 from tests.measuring import rows_shuffled
+from tests.tangled_tables import write_tables
 
 LITTLE_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
@@ -74,5 +76,23 @@ def test_clean_bids_are_listed_and_clustered_in_one_shuffle_after_deduplication(
     assert shuffles_per_row(Study.clean_bids, "tracked_bids", "listings", "houses") < 3
 
 
+def test_linkage_does_not_shuffle_the_pairs_of_a_busy_minute(spark, tmp_path, configure, monkeypatch):
+    # 400 bids of one amount within 100 seconds are all candidates for each other. One has lost its lot.
+    tables = {
+        "event_log": [bid_event(None if n == 7 else n, 500, n / 4, session_id=n % 50) for n in range(1, 401)],
+        "entered_bids": [(n, n % 50, n, 500, at(n / 4), "web") for n in range(1, 401)],
+        "auctions": [(1, at(0), at(600))],
+        "inventory": [(n, 1, None, None) for n in range(1, 401)],
+    }
+    study, fits = Study(spark, write_tables(tables, tmp_path)), []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert study.matched_bids.count() == 399
+    assert rows_shuffled(spark, lambda: fits.append(linkage.fit_bid_linkage(study, 120))) < 50 * 400
+
+    monkeypatch.setattr(linkage, "USERS_PER_SEARCH", 0)
+    carried, joined = (fit.model.stages[-1] for fit in (*fits, linkage.fit_bid_linkage(study, 120)))
+    assert list(joined.coefficients) == pytest.approx(list(carried.coefficients))
+
+
 def test_outcomes_are_cleaned_and_clustered_in_one_shuffle(shuffles_per_row):
     assert shuffles_per_row(Study.outcomes, "attributed_bids") < 2
