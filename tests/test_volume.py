@@ -76,6 +76,13 @@ def test_clean_bids_are_listed_and_clustered_in_one_shuffle_after_deduplication(
     assert shuffles_per_row(Study.clean_bids, "tracked_bids", "listings", "houses") < 3
 
 
+def test_flagging_shuffles_only_lot_totals_and_the_bids_in_doubt(spark, refreshed, sample, configure):
+    bids = refreshed(sample).attributed_bids
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    flagged = outcomes.flag_winners(bids)
+    assert rows_shuffled(spark, flagged.toArrow) < flagged.count() / 2
+
+
 def test_linkage_does_not_shuffle_the_pairs_of_a_busy_minute(spark, tmp_path, configure, monkeypatch):
     # 400 bids of one amount within 100 seconds are all candidates for each other. One has lost its lot.
     tables = {
