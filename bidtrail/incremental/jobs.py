@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from bidtrail.functions.times import midnight
 from bidtrail.incremental import bids, listings, restatement, settlement
 from bidtrail.plans.study import Study
-from bidtrail.session import concurrently
 from bidtrail.settings import PILOT, Settings
 from bidtrail.sources.parquet import SourceTables
 
@@ -94,12 +93,11 @@ def attribution_restatement(
     destination holds is renewed with the uplift. Earlier lists stay in the table of restatements.
     """
     study = _open("attribution_restatement", spark, source, destination, settings)
-
-    def store_reported() -> None:
-        if not study.is_stored(Study.uplift):
-            study.store(Study.uplift, restatement.study_as_of(study, reported_on).uplift)
-
-    fresh, _ = concurrently(spark, lambda: restatement.study_as_of(study), store_reported)
+    if study.is_stored(Study.uplift):
+        (fresh,) = restatement.studies_as_of(study, None)
+    else:
+        reported, fresh = restatement.studies_as_of(study, reported_on, None)
+        study.store(Study.uplift, reported.uplift)
     return restatement.restate(study, fresh, f"{reported_on:%Y-%m}")
 
 

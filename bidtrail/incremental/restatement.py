@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from bidtrail.functions.times import within
 from bidtrail.plans import refresh
 from bidtrail.plans.study import Study
 from bidtrail.plans.tables import UPLIFT
+from bidtrail.session import concurrently
 from bidtrail.sources.scratch import materialize
 from bidtrail.sources.warehouse import Table
 
@@ -26,14 +28,34 @@ RESTATEMENTS = Table(
 )
 
 _COMPARED = ["user_source", "uplift", "price_tier"]
+# Columns that have no bearing on the uplift from that result on.
+_DESCRIPTIVE = {
+    Study.ledger_bids: ("auction_id", "end_date"),
+    Study.lots: ("auction_id", "start_date", "end_date", "lot_end_date", "ledger_category"),
+    Study.clean_bids: ("category_name",),
+    Study.filled_bids: ("url", "house_id", "is_client", "currency", "bid_type", "has_ledger_match"),
+}
 
 
-def study_as_of(study: Study, loaded_before: date | None = None) -> Study:
-    """The study derived anew up to its uplift, from only the events loaded before the given day."""
-    events = study.sources["event_log"].where(within("loaded_at", None, loaded_before))
-    fresh = Study(study.spark, ChainMap({"event_log": events}, study.sources), settings=study.settings)
-    fresh.uplift = materialize(fresh.uplift, "uplift")
-    return fresh
+def studies_as_of(study: Study, *days: date | None) -> list[Study]:
+    """The study derived anew up to its uplift, for each day from only the events loaded before it; for None, from all.
+
+    The ledger is the same for all days, and is extracted once.
+    """
+    tables = refresh.tables_of(refresh.RAW, refresh.PROCESSED, refresh.ANALYTICS)
+    has_others = any(study.warehouse.manifest(table) for table in tables if table != UPLIFT)
+    options = {"settings": study.settings, "omitted": () if has_others else _DESCRIPTIVE}
+    common = Study(study.spark, study.sources, **options)
+    lots, ledger_bids = concurrently(study.spark, lambda: common.lots, lambda: common.ledger_bids)
+
+    def as_of(day: date | None) -> Study:
+        events = study.sources["event_log"].where(within("loaded_at", None, day))
+        fresh = Study(study.spark, ChainMap({"event_log": events}, study.sources), **options)
+        fresh.lots, fresh.ledger_bids = lots, ledger_bids
+        fresh.uplift = materialize(fresh.uplift, "uplift")
+        return fresh
+
+    return concurrently(study.spark, *[partial(as_of, day) for day in days])
 
 
 def restate(study: Study, fresh: Study, first_open_month: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
+from bidtrail.incremental.jobs import attribution_restatement
 from bidtrail.models import linkage
 from bidtrail.operators import extract, matching, outcomes
 from bidtrail.operators.ranges import hot_keys, lookup_in_ranges
 from bidtrail.sources.schemas import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.frames import at, bid_event, frame
-from tests.measuring import rows_shuffled
+from tests.measuring import rows_read, rows_shuffled
 from tests.tangled_tables import write_tables
 
 LITTLE_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
@@ -49,6 +51,14 @@ def test_bids_are_attached_and_clustered_in_one_shuffle(shuffles_per_row):
     assert shuffles_per_row(Study.lot_bids, "lots", "clean_bids") < 2
 
 
+def test_restatement_extracts_the_ledger_once(spark, tangled, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    with rows_read(spark) as counts:
+        attribution_restatement(spark, tangled)
+    of_ledger = sum(count for location, count in counts.items() if "entered_bids.parquet" in location)
+    assert of_ledger == pq.read_metadata(f"{tangled}/entered_bids.parquet").num_rows
+
+
 def test_bids_are_attributed_and_clustered_in_one_shuffle_beside_their_totals(shuffles_per_row):
     assert shuffles_per_row(Study.attributed_bids, "filled_bids") < 3
 
