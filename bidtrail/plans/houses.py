@@ -16,6 +16,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidtrail.functions.terms import is_bid_event, is_registration
 from bidtrail.operators.keyed import stack
 from bidtrail.plans.refresh import refresh
 from bidtrail.plans.study import Study
@@ -24,7 +25,7 @@ from bidtrail.settings import Settings
 from bidtrail.sources.files import Folder
 from bidtrail.sources.parquet import Source, source_tables
 from bidtrail.sources.schemas import LEDGER_TABLES
-from bidtrail.sources.scratch import scratch_path
+from bidtrail.sources.scratch import PARQUET_CODEC, scratch_path
 from bidtrail.sources.warehouse import Table, Warehouse
 
 _PROGRAMS = "programs"
@@ -45,7 +46,7 @@ def refresh_houses(spark: SparkSession, source: Source, destination: str, houses
         raise ValueError("each program may be given only once")
     shared = source_tables(spark, source)
     if len(houses) > 1:
-        events = shared["event_log"].where("category IN ('bid', 'registration')")
+        events = shared["event_log"].where(is_bid_event() | is_registration())
         logs = {"event_log": events, "click_log": shared["click_log"]}
         divided = concurrently(spark, *[partial(_by_program, log, programs) for log in logs.values()])
         shared = ChainMap(dict(zip(logs, divided)), shared)
@@ -83,5 +84,6 @@ def _by_program(log: DataFrame, programs: Sequence[str]) -> DataFrame:
     """The programs' rows, written once into a folder each, so that no house has to read the whole log."""
     spark = log.sparkSession
     path = scratch_path(spark, "log-by-program")
-    log.where(F.col("program_id").isin(*programs)).write.partitionBy("program_id").parquet(path)
+    rows = log.where(F.col("program_id").isin(*programs))
+    rows.write.partitionBy("program_id").parquet(path, compression=PARQUET_CODEC)
     return spark.read.schema(log.schema).parquet(path)

@@ -8,11 +8,12 @@ import pytest
 from bidtrail import PILOT, Study
 from bidtrail.definitions import definition
 from bidtrail.plans import jobs
-from bidtrail.plans.houses import House, across_houses
+from bidtrail.plans.houses import House, across_houses, refresh_houses
 from bidtrail.plans.tables import CLEAN_BIDS, DASHBOARD, LISTING_EXTRACTS
 from bidtrail.sources.warehouse import Table, Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.failures import stopping_at
+from tests.frames import bid_event
 from tests.tangled_tables import tangled_tables, write_tables
 from tests.test_worked_reports import example_tables
 
@@ -86,3 +87,14 @@ def test_each_house_gets_the_funnel_it_would_have_alone_and_is_rerun_alone(spark
 def test_malformed_or_repeated_houses_are_refused(spark, tangled, houses):
     with pytest.raises(ValueError):
         jobs.multi_house_attribution(spark, tangled, houses=houses)
+
+
+def test_divided_log_holds_only_the_events_that_a_house_reads(spark, tmp_path, monkeypatch):
+    read = [("bid", "placed"), ("registration", "completed")]
+    kinds = [*read, ("bid", "started"), ("registration", "started")]
+    source = write_tables({"event_log": [bid_event(1, 5, category=c, action=a) for c, a in kinds]}, tmp_path)
+    studies = []
+    monkeypatch.setattr("bidtrail.plans.houses.refresh", studies.append)
+    houses = [House(replace(PILOT, program_id=program), source) for program in ("7001", "7002")]
+    refresh_houses(spark, source, str(tmp_path / "tables"), houses)
+    assert_same_rows(studies[0].sources["event_log"].select("category", "action"), read)
